@@ -1,8 +1,9 @@
-"""Check-ins set against opening hours and against reviews."""
+"""Check-ins set against opening hours, categories and reviews."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from starkiln.functions.cleaning import tidy_category_names
 from starkiln.functions.times import is_open_at, month_start, opening_span
 from starkiln.operators.joins import lookup
 from starkiln.operators.summaries import union_all
@@ -43,3 +44,52 @@ def business_month_activity(star: Star, checkins: DataFrame) -> DataFrame:
         )
         .join(star.businesses(), "business_id")
     )
+
+
+def category_peak_hours(star: Star, checkins: DataFrame) -> DataFrame:
+    """The hour of the week in which each trimmed category has most check-ins; of equal hours, the earliest.
+
+    Visits are counted per business and hour first, so at most 168 rows of a business meet its categories.
+    """
+    hour_of_week = ["weekday", "hour"]
+    busiest_first = F.struct(-F.col("checkins"), *hour_of_week)
+    return (
+        visits(checkins)
+        .groupBy("business_id", (F.weekday("visited_at") + 1).alias("weekday"), F.hour("visited_at").alias("hour"))
+        .count()
+        .join(star.businesses("category_names"), "business_id")
+        .withColumn("category_name", F.explode(tidy_category_names("category_names")))
+        .groupBy("category_name", *hour_of_week)
+        .agg(F.sum("count").alias("checkins"))
+        .groupBy("category_name")
+        .agg(
+            F.sum("checkins").alias("checkin_count"),
+            *(F.min_by(name, busiest_first).alias(f"peak_{name}") for name in hour_of_week),
+            F.max("checkins").alias("peak_checkins"),
+        )
+    )
+
+
+def checkins_around_reviews(star: Star, checkins: DataFrame, days: int = 30) -> DataFrame:
+    """Per star rating: the mean check-ins at a known business in the `days` before a review, and after it.
+
+    The review's own day counts for neither. Reviews are never joined to visits: both become daily totals
+    on one timeline per business, whose length the calendar bounds, and a window slides along it.
+    """
+    reviewed = star.reviews().dropna(subset=["date", "stars"]).select("business_id", "date", "stars")
+    visited = visits(checkins).withColumnRenamed("visited_at", "date")
+    timeline = (
+        union_all([reviewed, visited])
+        .groupBy("business_id", F.unix_date(F.to_date("date")).alias("day"), "stars")
+        .agg(F.count("stars").alias("reviews"), F.count_if(F.isnull("stars")).alias("checkins"))
+        .join(star.businesses(), "business_id")
+    )
+    by_day = Window.partitionBy("business_id").orderBy("day")
+    frames = {"checkins_before": by_day.rangeBetween(-days, -1), "checkins_after": by_day.rangeBetween(1, days)}
+    means = [(F.sum(F.col(name) * F.col("reviews")) / F.sum("reviews")).alias(name) for name in frames]
+    return (
+        timeline.withColumns({name: F.zeroifnull(F.sum("checkins").over(frame)) for name, frame in frames.items()})
+        .where(F.isnotnull("stars"))
+        .groupBy("stars")
+        .agg(F.sum("reviews").alias("number_of_reviews"), *means)
+    )

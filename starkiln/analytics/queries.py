@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkiln.analytics import activity, breakdowns, trends, unweighted, vocabulary
+from starkiln.analytics import activity, breakdowns, members, peers, trends, unweighted, vocabulary
 from starkiln.sources.raw import Sources
 from starkiln.sources.stores import FolderStore
 from starkiln.warehouse.star import LiveStar
@@ -48,6 +48,21 @@ def approx_elite_reach_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     return breakdowns.elite_reach_cube(LiveStar.from_folder(spark, source_dir))
 
 
+def chain_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every chain of businesses with its outlets, its states and the spread of their ratings."""
+    return peers.chain_ratings(LiveStar.from_folder(spark, source_dir))
+
+
+def neighbourhood_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each business's rating beside the mean rating of the businesses around it."""
+    return peers.neighbourhood_ratings(LiveStar.from_folder(spark, source_dir))
+
+
+def elite_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """By first elite year, how many members are still elite and still writing in each later year."""
+    return members.cohort_retention(LiveStar.from_folder(spark, source_dir))
+
+
 def business_rating_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every business's rating by month, over twelve months and to date."""
     return trends.business_rating_trend(LiveStar.from_folder(spark, source_dir))
@@ -71,6 +86,18 @@ def business_month_activity(spark: SparkSession, source_dir: str, target_dir: st
     return FolderStore.or_scratch(spark, target_dir).write(activity.MONTH_ACTIVITY, rows)
 
 
+def category_peak_hours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The busiest hour of the week of every category, by check-ins."""
+    star = LiveStar.from_folder(spark, source_dir)
+    return activity.category_peak_hours(star, star.sources.checkins)
+
+
+def checkins_around_reviews(spark: SparkSession, source_dir: str) -> DataFrame:
+    """By stars, the mean check-ins in the thirty days before and after an elite review."""
+    star = LiveStar.from_folder(spark, source_dir)
+    return activity.checkins_around_reviews(star, star.sources.checkins)
+
+
 def review_word_ratings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every word of the reviews with its uses and the mean stars that go with it."""
     return vocabulary.word_ratings(LiveStar.from_folder(spark, source_dir))

@@ -1,4 +1,4 @@
-"""Every query that runs on a folder of source tables, by name."""
+"""Every query that runs on a folder of source tables, and every streaming job, by name."""
 
 import inspect
 from collections.abc import Callable
@@ -12,8 +12,18 @@ from starkiln.models import queries as models
 from starkiln.plans import queries as plans
 from starkiln.quality import queries as quality
 from starkiln.reports import queries as reports
+from starkiln.streaming import checkins, dimensions, ratings
 from starkiln.warehouse import queries as warehouse
 
+# Each job with the source table that it reads as a stream.
+STREAMS = {
+    "reviews": ("reviews", dimensions.maintain_reviews),
+    "services": ("business_feed", dimensions.maintain_services),
+    "state_ratings": ("reviews", ratings.maintain_state_ratings),
+    "monthly_ratings": ("reviews", ratings.maintain_monthly_ratings),
+    "daily_checkins": ("checkins", checkins.maintain_daily_checkins),
+}
+
 
 def queries_of(*modules: ModuleType) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that the modules define, in the order of their definition."""

@@ -1,9 +1,11 @@
-"""Strict JSON parsing on Spark's variant type.
+"""Strict JSON parsing on Spark's variant type, and rows written as JSON.
 
 `from_json` is too forgiving to judge a feed by: it takes single quotes and quoted numbers, and it
 cannot tell a missing field from a mistyped one.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -59,3 +61,9 @@ def is_not_number(value: Column, *, integer: bool) -> Column:
     """True if a value is given, not null, and other than a JSON number (a 64-bit integer if asked)."""
     allowed = "VOID|BIGINT" if integer else "VOID|BIGINT|DECIMAL|DOUBLE"
     return F.schema_of_variant(value).rlike(rf"\A(?:{allowed})").eqNullSafe(False)
+
+
+def row_as_json(columns: Sequence[str]) -> Column:
+    """The columns as one JSON object that loses nothing: nulls are spelled out, and times keep microseconds."""
+    options = {"ignoreNullFields": "false", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    return F.to_json(F.struct(*columns), options)

@@ -9,11 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.merges import listings, reviews
+from starkiln.merges import listings, reviews, warehouse
 from starkiln.sources.feed import split_feed
 from starkiln.sources.raw import Sources
 from starkiln.sources.stores import write_all
 from starkiln.sources.versioned import VersionedStore
+from starkiln.warehouse.layout import AMENITY_IDS
+from starkiln.warehouse.reviews import loaded_before
 from starkiln.warehouse.star import LiveStar
 
 
@@ -74,9 +76,21 @@ def merge_fact_tendency(
 ) -> DataFrame:
     """Apply the reviews loaded since `cutoff` to the fact as it stood then, and tell which rows they touched."""
     sources, store = _open(spark, source_dir, target_dir)
-    is_earlier = reviews.loaded_before(cutoff)
+    is_earlier = loaded_before(cutoff)
     if "tendency" not in store:
         reviews.start_facts(store, sources.replacing(reviews=sources.reviews.where(is_earlier)))
     reviews.merge_into_facts(store, sources.replacing(reviews=sources.reviews.where(~is_earlier)))
     measures = ("average_stars", "useful_reviews", "elite_average_stars", "elite_count")
     return store.read("tendency").select("business_id", *measures, F.isnotnull("refreshed_in").alias("touched"))
+
+
+def merge_warehouse_increment(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, cutoff: str = "2024-01-01"
+) -> DataFrame:
+    """Apply the feed and the reviews loaded since `cutoff` to the whole star in one commit, and show its fact."""
+    sources, store = _open(spark, source_dir, target_dir)
+    is_earlier = loaded_before(cutoff)
+    if "tendency" not in store:
+        warehouse.start_warehouse(store, sources.replacing(reviews=sources.reviews.where(is_earlier)))
+    warehouse.merge_increment(store, sources.replacing(reviews=sources.reviews.where(~is_earlier)))
+    return store.read("tendency").drop(*AMENITY_IDS.values(), "refreshed_in")

@@ -2,17 +2,18 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import lookup, matching
+from starkiln.operators.joins import lookup
 from starkiln.operators.merging import MergeRule
+from starkiln.operators.narrowing import matching
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.versioned import Upsert, VersionedStore
 from starkiln.warehouse import fact
 from starkiln.warehouse.layout import TABLES
-from starkiln.warehouse.reviews import elite_members, kept_reviews, weighted_members
+from starkiln.warehouse.reviews import elite_members, kept_reviews, loaded_before, weighted_members
 
 LATEST_LOAD = MergeRule(key=["review_id"], newest_by=["loaded_at"], lowest=["first_batch"], highest=["last_batch"])
 
@@ -22,10 +23,6 @@ LATEST_REFRESH = MergeRule(key=["business_id"], newest_by=["refreshed_in"])
 LAST_BATCH = "review/last_batch"
 
 
-def loaded_before(time: str) -> Column:
-    return F.col("loaded_at") < F.lit(time).cast("timestamp_ntz")
-
-
 def review_rows(extract: DataFrame, elite_years: DataFrame) -> DataFrame:
     """The review dimension's rows for an extract, with the `loaded_at` that later merges compare."""
     return kept_reviews(extract, elite_members(elite_years)).select(*TABLES["review"].names, "loaded_at")

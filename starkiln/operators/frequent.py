@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.session import shuffle_partitions
+
 # The smallest share that Spark's frequent-items summary supports, with a factor of two in hand.
 MAX_ONE_IN = 5000
 
@@ -16,7 +18,7 @@ def heavy_keys(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     if not 1 <= one_in <= MAX_ONE_IN:
         raise ValueError(f"one_in must be from 1 to {MAX_ONE_IN}, not {one_in}")
     values = rows.select(F.col(column).alias("value"))
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows))
+    cores = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
     summary = values.coalesce(cores).freqItems(["value"], 0.5 / one_in)
     candidates = summary.select(F.explode("value_freqItems").alias("candidate"))
 
@@ -28,10 +30,3 @@ def heavy_keys(rows: DataFrame, column: str, one_in: int) -> DataFrame:
     ).select("total", F.inline("groups"))
     is_heavy = F.isnotnull("candidate") & (F.col("row_count") * one_in >= F.col("total"))
     return with_total.where(is_heavy).select(F.col("candidate").alias(column), "row_count", "total")
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The number of partitions with which the session starts a shuffle."""
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or settings.get("spark.sql.shuffle.partitions"))

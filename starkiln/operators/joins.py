@@ -5,20 +5,15 @@ hot keys are salted here: adaptive execution splits a skewed join only if both s
 shuffle, which is not so when one of them is an aggregate.
 """
 
-import functools
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.frequent import MAX_ONE_IN, heavy_keys, shuffle_partitions
+from starkiln.operators.frequent import MAX_ONE_IN, heavy_keys
+from starkiln.session import shuffle_partitions
 from starkiln.sources.scratch import stage
 
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
-# The Bloom filter of `narrowed`: 16 MB of bits, which turn away 99% of strangers at ten million keys.
-SIEVE_WORDS = 1 << 21
-SIEVE_BITS_PER_KEY = 5
-
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
@@ -51,7 +46,7 @@ class Salting:
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self.columns = [key, "_salt"]
-        self._pieces_of_all = min(2 * shuffle_partitions(rows), MAX_ONE_IN)
+        self._pieces_of_all = min(2 * shuffle_partitions(rows.sparkSession), MAX_ONE_IN)
         pieces = F.ceil(F.col("row_count") * self._pieces_of_all / F.col("total"))
         hot = heavy_keys(rows, key, self._pieces_of_all).select(key, pieces.alias("_pieces"))
         # At most MAX_ONE_IN rows. Staged so that both sides of a join go by the same list.
@@ -97,37 +92,3 @@ class RepeatedLookup:
         if self._salting is None:
             return self._rows.join(F.broadcast(table), self._key)
         return self._salting.join(self._rows, table)
-
-
-def matching(rows: DataFrame, keys: DataFrame, key: str, *, skewed: bool = False) -> DataFrame:
-    """The rows of a stored table whose `key` occurs in `keys`, without shuffling the bulk that doesn't.
-
-    Set `skewed` if a key can have many rows.
-    """
-    keys = keys.select(key)
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    likely = narrowed(rows, keys, key)
-    return lookup(likely, keys, key, "left_semi") if skewed else likely.join(keys, key, "left_semi")
-
-
-def narrowed(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """All rows whose `key` occurs in `keys`, and of a large table few others.
-
-    This readies a large table for a join with a small batch. The batch's keys are condensed into a Bloom
-    filter of fixed size, which is applied during the scan. Both key columns must have the same type.
-    """
-    if fits_broadcast(rows):
-        return rows
-    word, bits = _sieve_place(F.xxhash64(key))
-    sieve = keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
-    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
-    return rows.join(F.broadcast(sieve), passes, "left_semi")
-
-
-def _sieve_place(digest: Column) -> tuple[Column, Column]:
-    """The 64-bit word of the Bloom filter that a hash falls into, and the bits that it sets there."""
-    positions = [F.shiftright(digest, 6 * index).bitwiseAND(63) for index in range(SIEVE_BITS_PER_KEY)]
-    bits = [F.call_function("shiftleft", F.lit(1).cast("long"), position.cast("int")) for position in positions]
-    word = F.shiftrightunsigned(digest, 6 * SIEVE_BITS_PER_KEY) % SIEVE_WORDS
-    return word, functools.reduce(lambda left, right: left.bitwiseOR(right), bits)

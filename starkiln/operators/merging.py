@@ -12,6 +12,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.operators.joins import fits_broadcast
+from starkiln.operators.narrowing import sift
+
 
 @dataclass(frozen=True)
 class MergeRule:
@@ -31,6 +34,7 @@ class MergeRule:
     deleted: str | None = None
 
     def apply(self, rows: DataFrame) -> DataFrame:
+        """One row per key."""
         recency = F.struct(*self.newest_by)
 
         def combined(name: str) -> Column:
@@ -48,12 +52,20 @@ class MergeRule:
             merged = merged.where(functools.reduce(operator.or_, (F.col(name) != 0 for name in self.summed)))
         return merged.select(*rows.columns)
 
+    def apply_changes(self, table: DataFrame, changes: DataFrame) -> DataFrame:
+        """`apply` for a table with one row per key and its changes. The bulk that these miss isn't shuffled."""
+        if fits_broadcast(table):
+            return self.apply(table.unionByName(changes))
+        affected, unaffected = sift(table, changes, self.key[0])
+        return unaffected.unionByName(self.apply(affected.unionByName(changes)))
+
     def without_deleted(self, merged: DataFrame) -> DataFrame:
+        """The merged rows as readers see them."""
         return merged.where(~F.col(self.deleted).eqNullSafe(True)).drop(self.deleted) if self.deleted else merged
 
 
 def latest_per_key(rows: DataFrame, key: Sequence[str], newest_by: Sequence[str]) -> DataFrame:
-    """The row of each key that is greatest in `newest_by`, whose columns must not be null.
+    """The row of each key that is greatest in `newest_by`: one non-null column, or several with nulls first.
 
     Each column has its own aggregate, so Spark neither reads nor shuffles those that go unused.
     """

@@ -17,10 +17,16 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
 def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
     """A few Python rows as a literal of the query plan, which unlike `createDataFrame` starts no workers."""
     columns = StructType.fromDDL(schema)
-    as_json = json.dumps([dict(zip(columns.names, row)) for row in rows])
+    as_json = json.dumps([dict(zip(columns.names, row, strict=True)) for row in rows])
     return spark.range(1, numPartitions=1).select(F.inline(F.from_json(F.lit(as_json), ArrayType(columns))))
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """No rows, in a form that lets Spark drop every join and union with them from the plan."""
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(1).select(nulls).where(F.lit(False))
+
+
 def labels(spark: SparkSession, column: str, values: Sequence[str]) -> DataFrame:
     """One row per value. Added to the input of an aggregate, it keeps groups without data in the result."""
     return small_table(spark, f"{column} string", ([value] for value in values))

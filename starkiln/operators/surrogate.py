@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import matching
+from starkiln.operators.narrowing import matching
 
 SLOT_BITS = 12
 

@@ -22,7 +22,8 @@ def ingest_feed(feed: DataFrame, target: TableStore) -> DataFrame:
 
     Returns every line's `status` as read back, with the main fields of those that are 'ok'.
     """
-    landed = write_all(target, dict(zip((FEED_LISTINGS, FEED_QUARANTINE), split_feed(feed))))
+    listings, bad_lines = split_feed(feed)
+    landed = write_all(target, {FEED_LISTINGS: listings, FEED_QUARANTINE: bad_lines})
     good = landed[FEED_LISTINGS].select(
         F.col("source_line_id").alias("line_id"),
         F.lit("ok").alias("status"),

@@ -11,13 +11,11 @@ from starkiln.sources.raw import Sources
 from starkiln.sources.stores import TableStore, conform
 from starkiln.sources.versioned import VersionedStore
 from starkiln.warehouse import fact
-from starkiln.warehouse.layout import TABLES
+from starkiln.warehouse.layout import LISTING_TABLES, TABLES
 from starkiln.warehouse.reviews import weighted_members
 from starkiln.warehouse.star import LiveStar
 from starkiln.warehouse.storage import to_stored_values
 
-LISTING_TABLES = ("category", "business", "business_category", "service", "accessibility", "restaurant")
-
 # The tables of a wave are written at the same time, and a wave starts when the one before is complete.
 WAVES = (LISTING_TABLES, ("review",), ("elite", "tendency"))
 

@@ -1,11 +1,12 @@
 """Loads that let nothing broken through."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.operators.summaries import row_counts
 from starkiln.plans.load import write_tables
 from starkiln.quality.checks import bad_rows
+from starkiln.quality.repair import conforming_sources
 from starkiln.sources.raw import Sources
 from starkiln.sources.stores import FolderStore, TableStore, write_all
 from starkiln.sources.versioned import VersionedStore
@@ -13,11 +14,12 @@ from starkiln.warehouse.star import StoredStar
 from starkiln.warehouse.storage import to_storage_types
 
 BAD_ROWS = "bad_rows"
+SET_ASIDE = "set_aside"
 
 
-def quarantine_of(warehouse: VersionedStore) -> FolderStore:
-    """Where the last attempt to publish to the warehouse left the rows that it objected to."""
-    return FolderStore(warehouse.spark, f"{warehouse.root}/quarantine")
+def quarantine_of(spark: SparkSession, root: str) -> FolderStore:
+    """Where the last attempt to publish under `root` left the rows that it objected to."""
+    return FolderStore(spark, f"{root}/quarantine")
 
 
 def validated_publish(sources: Sources, root: str) -> DataFrame:
@@ -29,7 +31,7 @@ def validated_publish(sources: Sources, root: str) -> DataFrame:
     """
     release = VersionedStore(sources.spark, root)
     staged = write_tables(sources, release)
-    bad = quarantine_of(release).write(BAD_ROWS, bad_rows(StoredStar(release)))
+    bad = quarantine_of(sources.spark, root).write(BAD_ROWS, bad_rows(StoredStar(release)))
     published = bad.isEmpty()
     if published:
         release.commit()
@@ -38,10 +40,17 @@ def validated_publish(sources: Sources, root: str) -> DataFrame:
     return summary.withColumn("published", F.lit(published))
 
 
+def repaired_publish(sources: Sources, root: str) -> DataFrame:
+    """`validated_publish` without the source rows that would block it, which go to `SET_ASIDE` instead."""
+    conforming, set_aside = conforming_sources(sources)
+    quarantine_of(sources.spark, root).write(SET_ASIDE, set_aside)
+    return validated_publish(conforming, root)
+
+
 def publish_in_storage_types(rows: DataFrame, target: TableStore, name: str) -> DataFrame:
     """Overwrite a table with any rows in storage types, and read it back.
 
     Rows that don't fit are never cut: they go whole to the table `<name>_quarantine`.
     """
-    tables = dict(zip((name, f"{name}_quarantine"), to_storage_types(rows)))
-    return write_all(target, tables)[name]
+    fitting, too_wide = to_storage_types(rows)
+    return write_all(target, {name: fitting, f"{name}_quarantine": too_wide})[name]

@@ -33,6 +33,12 @@ def warehouse_validated_publish(spark: SparkSession, source_dir: str, target_dir
     return publish.validated_publish(Sources.from_folder(spark, source_dir), root)
 
 
+def warehouse_repaired_publish(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Set aside the source rows that would break a key or a width, then build, test and publish the rest."""
+    root = target_dir or scratch_path(spark, "warehouse")
+    return publish.repaired_publish(Sources.from_folder(spark, source_dir), root)
+
+
 def publish_storage_types(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the main fields of the listings in the warehouse's types, setting aside rows that don't fit."""
     rows = listings.project(Sources.from_folder(spark, source_dir).businesses, *TYPED_LISTING_COLUMNS)

@@ -3,13 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.functions.json_text import row_as_json
 from starkiln.operators.joins import lookup
 from starkiln.operators.summaries import labels, union_all, value_for
 from starkiln.quality.constraints import FOREIGN_KEYS, PRIMARY_KEYS, primary_key_name
 from starkiln.sources.scratch import stage_and_measure
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import Star
-from starkiln.warehouse.storage import width_tests
+from starkiln.warehouse.storage import any_of, width_tests
 
 
 def primary_keys(star: Star) -> DataFrame:
@@ -90,7 +91,6 @@ def bad_rows(star: Star) -> DataFrame:
 
 
 def _bad_rows_of(table: str, rows: DataFrame, offenders: dict[str, DataFrame]) -> DataFrame:
-    record = F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "false"})
     broken = [F.when(_has_null_key(table), primary_key_name(table))]
     broken += [F.when(test, f"WIDTH_{column.upper()}") for column, test in width_tests(rows).items()]
 
@@ -106,12 +106,12 @@ def _bad_rows_of(table: str, rows: DataFrame, offenders: dict[str, DataFrame]) -
 
     broken_rules = F.sort_array(F.array_compact(F.array(*broken)))
     return marked.where(F.coalesce(*broken).isNotNull()).select(
-        F.lit(table).alias("table_name"), broken_rules.alias("broken_rules"), record.alias("record")
+        F.lit(table).alias("table_name"), broken_rules.alias("broken_rules"), row_as_json(rows.columns).alias("record")
     )
 
 
 def _has_null_key(table: str) -> Column:
-    return F.array_contains(F.array(*map(F.isnull, PRIMARY_KEYS[table])), True)
+    return any_of(map(F.isnull, PRIMARY_KEYS[table]))
 
 
 def _key_text(table: str) -> Column:

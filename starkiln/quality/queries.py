@@ -2,9 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starkiln.quality import checks, listing_audits, review_audits
+from starkiln.quality import checks, listing_audits, releases, review_audits
+from starkiln.sources.feed import current_listings
 from starkiln.sources.raw import Sources
+from starkiln.sources.scratch import stage
 from starkiln.sources.stores import FolderStore
+from starkiln.warehouse.reviews import loaded_before
 from starkiln.warehouse.star import LiveStar
 
 
@@ -39,6 +42,24 @@ def audit_declared_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     return review_audits.declared_totals(Sources.from_folder(spark, source_dir))
 
 
+def audit_review_revisions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which columns differ between the first and the last version of revised reviews."""
+    return review_audits.revisions(Sources.from_folder(spark, source_dir))
+
+
+def audit_load_delay(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How long after their date review rows arrive, to tell how long a past period keeps changing."""
+    return review_audits.load_delay(Sources.from_folder(spark, source_dir))
+
+
+def audit_release_changes(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
+    """What the feed and the reviews loaded since `cutoff` would change in each warehouse table."""
+    sources = Sources.from_folder(spark, source_dir)
+    before = sources.replacing(reviews=sources.reviews.where(loaded_before(cutoff)))
+    after = sources.replacing(businesses=stage(current_listings(sources.businesses, sources.business_feed), "listings"))
+    return releases.release_changes(LiveStar(before), LiveStar(after))
+
+
 def audit_attribute_values(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every raw spelling of every business attribute, and whether the load understands it."""
     return listing_audits.attribute_values(Sources.from_folder(spark, source_dir))

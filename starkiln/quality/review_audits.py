@@ -17,6 +17,9 @@ REVIEW_QUARANTINE = "review_quarantine"
 # Source rows that agree in these columns are copies of each other.
 VERSION = ["review_id", "loaded_at"]
 
+# Each band of delay, and the most calendar days from a review's date to its extraction that it covers.
+DELAY_BANDS = {"before_date": -1, "next_day": 1, "within_week": 7, "within_month": 31, "within_year": 366}
+
 LENGTH_PER_MILLES = (500, 900, 990, 999)
 RANK_ERROR_ONE_IN = 20_000
 
@@ -108,6 +111,35 @@ def declared_totals(sources: Sources) -> DataFrame:
     )
 
 
+def revisions(sources: Sources) -> DataFrame:
+    """Per column: the reviews with several versions, and those whose last differs there from their first.
+
+    Columns are compared by digests of fixed width, so no text is shuffled and the rows need no sorting.
+    """
+    columns = [name for name in sources.reviews.columns if name not in VERSION]
+    digests = sources.reviews.select(*VERSION, *(F.xxhash64(name).alias(name) for name in columns))
+    reviews = digests.groupBy("review_id").agg(
+        (F.min("loaded_at") < F.max("loaded_at")).alias("is_revised"),
+        *((F.min_by(name, "loaded_at") != F.max_by(name, "loaded_at")).alias(name) for name in columns),
+    )
+    changed = [F.count_if(name).alias(name) for name in columns]
+    totals = reviews.agg(F.count_if("is_revised").alias("revised_reviews"), *changed)
+    by_column = totals.unpivot("revised_reviews", columns, "column_name", "changed_reviews")
+    return by_column.select("column_name", "revised_reviews", "changed_reviews")
+
+
+def load_delay(sources: Sources) -> DataFrame:
+    """Raw review rows by the year of their date and the `delay` until they were extracted.
+
+    The delay is one of `DELAY_BANDS`, or else 'later', or 'undated' for rows without a date.
+    """
+    days = F.datediff("loaded_at", "date")
+    bands = [F.when(days <= most_days, band) for band, most_days in DELAY_BANDS.items()]
+    delay = F.coalesce(*bands, F.when(days.isNull(), "undated").otherwise("later"))
+    by_delay = sources.reviews.groupBy(F.year("date").alias("year"), delay.alias("delay"))
+    return by_delay.agg(F.count("*").alias("row_count"), F.max(days).alias("longest_days"))
+
+
 def dominant_keys(sources: Sources, one_in: int = 500) -> DataFrame:
     """The businesses and authors on at least one in `one_in` of the raw review rows."""
     return union_all(

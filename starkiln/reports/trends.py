@@ -11,7 +11,7 @@ def monthly_rating(star: Star, business_name: str) -> DataFrame:
     """The mean stars per month, to two decimals, of every business that bears the name."""
     named = star.businesses("name").where(F.col("name") == F.lit(business_name))
     months = (
-        star.reviews()
+        star.reviews_around(named)
         .groupBy("business_id", F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(F.round(F.avg("stars"), 2).alias("average_rating"))
     )

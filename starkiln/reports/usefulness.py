@@ -8,19 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.means import weighted_mean
-from starkiln.warehouse import fact
+from starkiln.warehouse.fact import VOTE_KINDS
 from starkiln.warehouse.star import Star
 
 SUMMARY_VIEW = "business_review_summary"
 
-VOTES = {"useful": 1, "not_useful": 0}
-
 
 def elite_useful_rating(star: Star) -> DataFrame:
     """Per known state: the mean business rating, weighted by reviews, and the stars of either kind of review."""
-    by_votes = [
-        (F.sum(f"{kind}_stars") / F.sum(f"{kind}_rated")).alias(f"elite_{kind}_rating") for kind in VOTES
-    ]
+    by_votes = [(F.sum(f"{kind}_stars") / F.sum(f"{kind}_rated")).alias(f"elite_{kind}_rating") for kind in VOTE_KINDS]
     return (
         _business_totals(star)
         .where(F.isnotnull("state"))
@@ -47,7 +43,7 @@ def review_summary(star: Star) -> DataFrame:
         .groupBy("state")
         .agg(
             F.sum(volume).alias("business_review_rows"),
-            *(F.sum(f"{kind}_reviews").alias(f"elite_{kind}_reviews") for kind in VOTES),
+            *(F.sum(f"{kind}_reviews").alias(f"elite_{kind}_reviews") for kind in VOTE_KINDS),
             F.sum("reviews").alias("total_reviews"),
         )
         .fillna(0)
@@ -61,14 +57,4 @@ def review_summary_view(star: Star) -> DataFrame:
 
 
 def _business_totals(star: Star) -> DataFrame:
-    """Every business with its state and the weighted sums of its reviews, from one pass over them."""
-    totals = [fact.rating().alias("rating"), F.sum("weight").alias("reviews")]
-    for kind, votes in VOTES.items():
-        weight = F.when(F.col("has_account") & (F.col("useful") == votes), F.col("weight"))
-        totals += [
-            F.sum(weight).alias(f"{kind}_reviews"),
-            F.sum(weight * F.col("stars")).alias(f"{kind}_stars"),
-            F.sum(F.when(F.isnotnull("stars"), weight)).alias(f"{kind}_rated"),
-        ]
-    per_business = star.weighted_reviews().groupBy("business_id").agg(*totals)
-    return star.businesses("state", "review_count").join(per_business, "business_id", "left")
+    return star.businesses("state", "review_count").join(star.vote_totals(), "business_id", "left")

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, NumericType
 
 from starkiln.functions import json_text
+from starkiln.operators.merging import latest_per_key
+from starkiln.operators.summaries import union_all
 from starkiln.sources.schemas import BUSINESS_FEED, BUSINESSES
 from starkiln.sources.scratch import stage
 
@@ -62,3 +64,9 @@ def split_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         "listing.*", F.col("exported_at").alias("source_exported_at"), F.col("line_id").alias("source_line_id")
     )
     return listings, parsed.where(~is_good).select(*BUSINESS_FEED.names, "status")
+
+
+def current_listings(snapshot: DataFrame, feed: DataFrame) -> DataFrame:
+    """A new snapshot: each business as its latest good line has it, or as before if it has none."""
+    listings, _ = split_feed(feed)
+    return latest_per_key(union_all([snapshot, listings]), ["business_id"], LINE_ORDER).select(*BUSINESSES.names)

@@ -1,5 +1,8 @@
 """Tables in a relational database. The address and the credentials always come from the caller."""
 
+import datetime
+import os
+import tomllib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -41,6 +44,18 @@ class JdbcStore:
     tables: Mapping[str, JdbcTable] = field(default_factory=dict)
     text_width: int | None = None
 
+    @classmethod
+    def from_file(cls, spark: SparkSession, path: str) -> "JdbcStore":
+        """The database that a TOML file describes, with this class's fields as its keys.
+
+        Secrets stay out of the file: under `options_from_environment` it names the variables that hold them.
+        """
+        with open(path, "rb") as file:
+            settings = tomllib.load(file)
+        secrets = {option: os.environ[name] for option, name in settings.get("options_from_environment", {}).items()}
+        tables = {name: JdbcTable(**{"name": name, **table}) for name, table in settings.get("tables", {}).items()}
+        return cls(spark, settings["url"], settings.get("options", {}) | secrets, tables, settings.get("text_width"))
+
     def table(self, name: str) -> JdbcTable:
         return self.tables.get(name, JdbcTable(name))
 
@@ -84,6 +99,8 @@ class JdbcStore:
         low, high = self._reader().option("query", bounds).load().first()
         if low is None:
             return {}
+        if not isinstance(low, datetime.date):
+            low, high = int(low), int(high)
         return {
             "partitionColumn": table.split_by,
             "lowerBound": str(low),

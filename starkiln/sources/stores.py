@@ -8,11 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from starkiln.session import run_concurrently
+from starkiln.session import run_concurrently, shuffle_partitions
 from starkiln.sources.scratch import scratch_path
 
 
 class TableStore(Protocol):
+    """What a job needs of the place that it reads from or writes to."""
+
     spark: SparkSession
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
@@ -71,13 +73,13 @@ class CatalogStore:
     """Tables in a database of Spark's catalog.
 
     The tables named in `bucket_by` are bucketed and sorted by the given column. That is Spark's
-    counterpart of an index on a join key: tables bucketed alike are joined without a shuffle.
+    counterpart of an index on a join key: tables bucketed alike are joined without a shuffle. There are
+    as many buckets as the session has shuffle partitions.
     """
 
     spark: SparkSession
     database: str
     bucket_by: Mapping[str, str] = field(default_factory=dict)
-    buckets: int = 64
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         return conform(self.spark.table(f"{self.database}.{name}"), schema)
@@ -85,6 +87,7 @@ class CatalogStore:
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         writer = rows.write
         if column := self.bucket_by.get(name):
-            writer = rows.repartition(self.buckets, column).write.bucketBy(self.buckets, column).sortBy(column)
+            buckets = shuffle_partitions(self.spark)
+            writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
         writer.saveAsTable(f"{self.database}.{name}", format="parquet", mode="overwrite")
         return self.read(name)

@@ -1,60 +1,94 @@
-"""Parquet tables that change atomically, for jobs that publish, merge or stream.
+"""Plain Parquet folders that are switched atomically, for jobs that publish, merge or stream.
 
-    <root>/<table>/<part>/       Parquet folders, written once and never changed
+    <root>/<table>/<part>/       a full load or a batch of changed rows, written once and never changed
     <root>/_versions/<n>.json    the parts that make up each table in version n, and the jobs' progress
 
-A commit creates the next version file. Until then readers see none of the new parts, so a job that
-stops leaves the earlier version whole. An upsert writes only its own rows, as one more part, and
-reading merges the parts by the table's rule.
+A commit creates the next version file. Until then readers see none of the new parts, so a job that stops
+leaves the earlier version whole. An upsert writes only its own rows, and reading combines them with the
+earlier ones in a Spark aggregate.
 """
 
 import json
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
-from starkiln.operators.joins import matching
 from starkiln.operators.merging import MergeRule
+from starkiln.operators.narrowing import matching
+from starkiln.operators.summaries import empty_table
 from starkiln.sources import files
 from starkiln.sources.scratch import scratch_path
 from starkiln.sources.stores import conform
 
-# This many parts of one generation are folded into one part of the next. The number of parts, and the
-# times that a row is rewritten, then grow with the logarithm of the number of upserts.
+# This many parts that cover equally many upserts are folded into one. A stream then piles up neither
+# folders nor rewrites: both grow with the logarithm of its number of batches.
 PARTS_PER_FOLD = 8
 
-# The generation of a table's full contents, which only `compact` rewrites.
-BASE = -1
+
+class ConcurrentCommit(RuntimeError):
+    """Another job has committed to the store since it was opened."""
+
+
+class Part(NamedTuple):
+    """A Parquet folder below the root, and the number of upserts that it covers: none for a full load."""
+
+    path: str
+    upserts: int
 
 
 @dataclass(frozen=True)
-class _Table:
+class Table:
+    """A table's entry in a version file. Each part holds a key at most once, and `rule` combines parts."""
+
     schema: StructType
-    parts: tuple[tuple[str, int], ...] = ()
+    parts: tuple[Part, ...] = ()
     rule: MergeRule | None = None
 
-    def merged(self, rows: DataFrame) -> DataFrame:
-        return self.rule.apply(rows) if self.rule and len(self.parts) > 1 else rows
-
-    def contents(self, rows: DataFrame) -> DataFrame:
-        return self.rule.without_deleted(self.merged(rows)) if self.rule else rows
+    def with_parts(self, *parts: Part) -> "Table":
+        return replace(self, parts=parts)
 
     def to_json(self) -> dict:
         return {"schema": self.schema.jsonValue(), "parts": self.parts, "rule": self.rule and asdict(self.rule)}
 
     @classmethod
-    def from_json(cls, saved: dict) -> "_Table":
-        rule = saved["rule"] and MergeRule(**saved["rule"])
-        return cls(StructType.fromJson(saved["schema"]), tuple(map(tuple, saved["parts"])), rule)
+    def from_json(cls, saved: dict) -> "Table":
+        parts = tuple(Part(*part) for part in saved["parts"])
+        return cls(StructType.fromJson(saved["schema"]), parts, saved["rule"] and MergeRule(**saved["rule"]))
 
 
-class ConcurrentCommit(RuntimeError):
-    """Another job has committed to the store since it was opened."""
+@dataclass(frozen=True)
+class Upsert:
+    """What an upsert wrote and what it met, for jobs that pass the difference on to other tables."""
+
+    scan: Callable[[Table], DataFrame]
+    before: Table
+    part: Part
+
+    def incoming(self) -> DataFrame:
+        """The upserted rows, read back."""
+        return self.scan(self.before.with_parts(self.part))
+
+    def previous(self) -> DataFrame:
+        """The rows that the table held until then for the same values of its first key column."""
+        rule = self.before.rule
+        return rule.without_deleted(rule.apply(matching(self.scan(self.before), self.incoming(), rule.key[0])))
+
+    def changes(self) -> DataFrame:
+        """Under a rule where the newest row wins: the rows that won (`sign` 1) and that they replaced (-1)."""
+        rule = self.before.rule
+        signed = self.incoming().withColumn("sign", F.lit(1))
+        if not self.before.parts:
+            return signed
+        both = signed.unionByName(self.previous().withColumn("sign", F.lit(-1)))
+        held_wins_ties = F.struct(*rule.newest_by, -F.col("sign"))
+        winner = F.max_by("sign", held_wins_ties).over(Window.partitionBy(*rule.key))
+        return both.withColumn("_winner", winner).where(F.col("_winner") == 1).drop("_winner")
 
 
 class VersionedStore:
@@ -69,7 +103,7 @@ class VersionedStore:
         self.version = self._latest_version() if version is None else version
         saved = json.loads(files.read_text(spark, self._version_file(self.version))) if self.version else {}
         self.progress: dict[str, int] = saved.get("progress", {})
-        self._tables = {name: _Table.from_json(table) for name, table in saved.get("tables", {}).items()}
+        self._tables = {name: Table.from_json(table) for name, table in saved.get("tables", {}).items()}
         self._commit_lock = threading.Lock()
 
     @classmethod
@@ -80,54 +114,59 @@ class VersionedStore:
     def __contains__(self, name: str) -> bool:
         return name in self._tables
 
+    def __iter__(self) -> Iterator[str]:
+        return iter(list(self._tables))
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         table = self._table(name)
-        return conform(table.contents(self._scan(table)), schema)
+        if table.rule is None:
+            return conform(self._scan(table), schema)
+        first, *later = table.parts
+        if not later:
+            rows = self._scan(table)
+        elif first.upserts:
+            rows = table.rule.apply(self._scan(table))
+        else:
+            rows = table.rule.apply_changes(self._scan(table.with_parts(first)), self._scan(table.with_parts(*later)))
+        return conform(table.rule.without_deleted(rows), schema)
 
     def read_unmerged(self, name: str) -> DataFrame:
-        """The rows of all parts, replaced ones included. Unlike `read`, this needs no shuffle."""
+        """The rows of all parts, replaced ones included. Unlike `read`, this never needs a shuffle."""
         return self._scan(self._table(name))
 
     def read_matching(self, name: str, keys: DataFrame, key: str) -> DataFrame:
         """The rows whose `key`, a key column of the table, occurs in `keys`. Only those are merged."""
         table = self._table(name)
-        return table.contents(matching(self._scan(table), keys, key))
-
-    def create(self, name: str, schema: StructType) -> None:
-        """Start the table without rows, unless it exists."""
-        self._tables.setdefault(name, _Table(schema))
+        rows = matching(self._scan(table), keys, key)
+        return table.rule.without_deleted(table.rule.apply(rows)) if table.rule else rows
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        self._tables[name] = _Table(rows.schema, (self._write_part(name, rows, BASE),))
+        self._tables[name] = Table(rows.schema, (self._write_part(name, rows, upserts=0),))
         return self.read(name)
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        self.upsert(name, rows, None)
-
-    def upsert(self, name: str, rows: DataFrame, rule: MergeRule | None) -> "Upsert":
-        """Merge in rows that are distinct in the rule's key.
+    def upsert(self, name: str, rows: DataFrame, rule: MergeRule) -> Upsert:
+        """Merge in rows that are distinct in the rule's key, starting the table if it is new.
 
         They take on the table's types. Columns that only they have are added, as nulls in older rows.
         """
-        self.create(name, rows.schema)
-        before = self._tables[name]
-        added = [StructField(new.name, new.dataType) for new in rows.schema if new.name not in before.schema.names]
-        before = replace(before, schema=StructType([*before.schema, *added]), rule=rule)
+        held = self._tables.get(name, Table(rows.schema))
+        added = [StructField(new.name, new.dataType) for new in rows.schema if new.name not in held.schema.names]
+        before = Table(StructType([*held.schema, *added]), held.parts, rule)
         given = StructType([column for column in before.schema if column.name in rows.columns])
-        part = self._write_part(name, conform(rows, given), 0)
-        self._tables[name] = self._folded(name, replace(before, parts=(*before.parts, part)))
-        return Upsert(self, before, replace(before, parts=(part,)))
+        part = self._write_part(name, conform(rows, given), upserts=1)
+        self._tables[name] = self._folded(name, before.with_parts(*before.parts, part))
+        return Upsert(self._scan, before, part)
 
     def compact(self, name: str) -> None:
-        """Rewrite the table as one part, so that reading it needs no merge."""
-        self.write(name, self.read(name))
+        """Rewrite a table that has had upserts as one full load, so that reading it needs no merge."""
+        if self._table(name).rule:
+            self.write(name, self.read(name))
 
     def commit(self, progress: Mapping[str, int] | None = None) -> None:
         """Publish all changes so far as one version, together with these notes of progress."""
         with self._commit_lock:
             progress = {**self.progress, **(progress or {})}
-            tables = {name: table.to_json() for name, table in self._tables.copy().items()}
-            saved = json.dumps({"tables": tables, "progress": progress})
+            saved = json.dumps({"tables": {name: self._tables[name].to_json() for name in self}, "progress": progress})
             try:
                 files.create_text(self.spark, self._version_file(self.version + 1), saved)
             except FileExistsError as taken:
@@ -137,10 +176,8 @@ class VersionedStore:
 
     def unused_parts(self) -> list[str]:
         """The folders that this version doesn't need, for a retention policy to expire. Nothing is deleted."""
-        used = {path for table in self._tables.values() for path, _ in table.parts}
-        found = {
-            f"{name}/{part}" for name in self._tables for part in files.list_names(self.spark, f"{self.root}/{name}")
-        }
+        used = {part.path for table in self._tables.values() for part in table.parts}
+        found = {f"{name}/{part}" for name in self for part in files.list_names(self.spark, f"{self.root}/{name}")}
         return [f"{self.root}/{path}" for path in sorted(found - used)]
 
     def _version_file(self, version: int) -> str:
@@ -150,53 +187,25 @@ class VersionedStore:
         names = files.list_names(self.spark, f"{self.root}/_versions")
         return max((int(name.removesuffix(".json")) for name in names if name.endswith(".json")), default=0)
 
-    def _table(self, name: str) -> _Table:
+    def _table(self, name: str) -> Table:
         if name not in self._tables:
             raise KeyError(f"version {self.version} of {self.root} has no table {name!r}")
         return self._tables[name]
 
-    def _write_part(self, name: str, rows: DataFrame, generation: int) -> tuple[str, int]:
-        path = f"{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{path}")
-        return path, generation
+    def _write_part(self, name: str, rows: DataFrame, upserts: int) -> Part:
+        part = Part(f"{name}/{uuid.uuid4().hex}", upserts)
+        rows.write.parquet(f"{self.root}/{part.path}")
+        return part
 
-    def _scan(self, table: _Table) -> DataFrame:
+    def _scan(self, table: Table) -> DataFrame:
         if not table.parts:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in table.schema]
-            return self.spark.range(1).select(nulls).where(F.lit(False))
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{path}" for path, _ in table.parts))
-
-    def _folded(self, name: str, table: _Table) -> _Table:
-        generation = table.parts[-1][1]
-        youngest = replace(table, parts=tuple(part for part in table.parts if part[1] == generation))
-        if len(youngest.parts) < PARTS_PER_FOLD:
-            return table
-        folded = self._write_part(name, youngest.merged(self._scan(youngest)), generation + 1)
-        return self._folded(name, replace(table, parts=(*table.parts[: -len(youngest.parts)], folded)))
-
-
-@dataclass(frozen=True)
-class Upsert:
-    """What an upsert wrote and what it met, for jobs that pass the difference on to other tables."""
-
-    _store: VersionedStore
-    _before: _Table
-    _written: _Table
-
-    def incoming(self) -> DataFrame:
-        """The upserted rows, read back."""
-        return self._store._scan(self._written)
+            return empty_table(self.spark, table.schema)
+        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{part.path}" for part in table.parts))
 
-    def previous(self) -> DataFrame:
-        """The rows that the table held until then for the same values of its first key column."""
-        held = matching(self._store._scan(self._before), self.incoming(), self._before.rule.key[0])
-        return self._before.contents(held)
-
-    def changes(self) -> DataFrame:
-        """Under a rule where the newest row wins: the rows that won (`sign` 1) and that they replaced (-1)."""
-        rule = self._before.rule
-        signed = self.incoming().withColumn("sign", F.lit(1))
-        both = signed.unionByName(self.previous().withColumn("sign", F.lit(-1)))
-        held_wins_ties = F.struct(*rule.newest_by, -F.col("sign"))
-        winner = F.max_by("sign", held_wins_ties).over(Window.partitionBy(*rule.key))
-        return both.withColumn("_winner", winner).where(F.col("_winner") == 1).drop("_winner")
+    def _folded(self, name: str, table: Table) -> Table:
+        older, youngest = table.parts[:-PARTS_PER_FOLD], table.parts[-PARTS_PER_FOLD:]
+        if len(youngest) < PARTS_PER_FOLD or youngest[0].upserts != youngest[-1].upserts:
+            return table
+        rows = table.rule.apply(self._scan(table.with_parts(*youngest)))
+        folded = self._write_part(name, rows, upserts=sum(part.upserts for part in youngest))
+        return self._folded(name, table.with_parts(*older, folded))

@@ -14,6 +14,7 @@ from pathlib import Path
 SHARED_DEFINITIONS = (
     "sources/sql/feed_lines.sql",
     "sources/sql/latest_lines.sql",
+    "sources/sql/current_listings.sql",
     "warehouse/sql/category_links.sql",
     "warehouse/sql/tidy_links.sql",
     "warehouse/sql/dim_business.sql",

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starkiln.operators.joins import narrowed
 from starkiln.operators.merging import MergeRule
+from starkiln.operators.narrowing import narrowed
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.versioned import VersionedStore

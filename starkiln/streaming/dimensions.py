@@ -5,7 +5,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.merges.listings import accept_feed, merge_amenities
 from starkiln.merges.reviews import merge_reviews
-from starkiln.operators.joins import narrowed
+from starkiln.operators.narrowing import narrowed
 from starkiln.sources.raw import Sources
 from starkiln.sources.versioned import VersionedStore
 from starkiln.streaming.runner import start_job

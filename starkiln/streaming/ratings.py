@@ -12,8 +12,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starkiln.functions.means import UNITS_PER_ONE, as_stored, in_units
 from starkiln.functions.times import month_start
 from starkiln.merges.reviews import LATEST_LOAD
-from starkiln.operators.joins import narrowed
 from starkiln.operators.merging import MergeRule
+from starkiln.operators.narrowing import narrowed
 from starkiln.operators.summaries import union_all
 from starkiln.sources.raw import Sources
 from starkiln.sources.versioned import VersionedStore

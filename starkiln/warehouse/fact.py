@@ -16,6 +16,9 @@ from starkiln.operators.surrogate import with_surrogate_id
 from starkiln.warehouse import listings
 from starkiln.warehouse.layout import AMENITY_IDS, TABLES
 
+# The two kinds of review that the dashboard compares, and the exact number of "useful" votes of each.
+VOTE_KINDS = {"useful": 1, "not_useful": 0}
+
 
 def average_stars() -> Column:
     """Aggregate of weighted reviews: their weighted mean stars."""
@@ -68,3 +71,20 @@ def tendency(spine: DataFrame, weighted_reviews: DataFrame) -> DataFrame:
     once_per_category = F.col("useful_reviews") * F.greatest("category_count", F.lit(1))
     finished = joined.withColumn("useful_reviews", once_per_category).fillna({"elite_count": 0})
     return finished.select(*TABLES["tendency"].names)
+
+
+def vote_totals(weighted_reviews: DataFrame) -> DataFrame:
+    """Per reviewed business: its `rating`, the total weight of its `reviews`, and three sums per vote kind.
+
+    These are `<kind>_reviews` (the weight), `<kind>_rated` (the weight of those with stars) and
+    `<kind>_stars`, all over authors who still have an account.
+    """
+    totals = [rating().alias("rating"), F.sum("weight").alias("reviews")]
+    for kind, votes in VOTE_KINDS.items():
+        weight = F.when(F.col("has_account") & (F.col("useful") == votes), F.col("weight"))
+        totals += [
+            F.sum(weight).alias(f"{kind}_reviews"),
+            F.sum(F.when(F.isnotnull("stars"), weight)).alias(f"{kind}_rated"),
+            F.sum(weight * F.col("stars")).alias(f"{kind}_stars"),
+        ]
+    return weighted_reviews.groupBy("business_id").agg(*totals)

@@ -32,6 +32,13 @@ RESTAURANT_FLAGS = {
 # The dimensions with one row per business and an id of their own, which the fact refers to.
 AMENITY_IDS = {"service": "service_id", "restaurant": "restaurant_id", "accessibility": "accessibility_id"}
 
+# The tables that come from listings alone.
+LISTING_TABLES = ("category", "business", "business_category", "service", "accessibility", "restaurant")
+
+# Bucketed by these columns, tables meet in reports without a shuffle. Reviews are left out, because one
+# business can have enough of them to swamp its bucket.
+BUCKET_COLUMNS = dict.fromkeys(("business", "business_category", *AMENITY_IDS, "tendency"), "business_id")
+
 TABLES = {
     "category": struct_of(category_id=LongType(), category_name=StringType()),
     "business": struct_of(

@@ -4,8 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions import cleaning
+from starkiln.functions.times import opening_span
 from starkiln.operators.joins import lookup
 from starkiln.operators.surrogate import with_surrogate_id
+from starkiln.sources.schemas import WEEKDAYS
 from starkiln.warehouse.layout import (
     ACCESSIBILITY_FLAGS,
     AMENITY_IDS,
@@ -47,6 +49,20 @@ def business(listings: DataFrame) -> DataFrame:
     return project(listings, *TABLES["business"].names)
 
 
+def opening_hours(listings: DataFrame) -> DataFrame:
+    """One row per business and `weekday` (1 is Monday), with its hours as numbers instead of text.
+
+    `status` is 'valid', 'invalid' or 'not_given'. Valid hours have the minutes since that day's midnight at
+    which the business `opens` and `closes`; the latter exceeds a day's minutes if it closes on the next.
+    """
+    week = F.array(*(f"hours.{day}" for day in WEEKDAYS))
+    days = listings.select("business_id", F.posexplode(week).alias("day", "hours"))
+    status = F.when(F.isnull("hours"), "not_given").when(F.isnull("span"), "invalid").otherwise("valid")
+    return days.withColumn("span", opening_span("hours")).select(
+        "business_id", (F.col("day") + 1).alias("weekday"), status.alias("status"), "span.opens", "span.closes"
+    )
+
+
 def amenity_columns(table: str) -> list[str]:
     """The columns of the service, accessibility or restaurant dimension apart from its id."""
     return [name for name in TABLES[table].names if name != AMENITY_IDS[table]]

@@ -7,6 +7,7 @@ returns the table as read back.
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.operators.joins import lookup
+from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.stores import FolderStore
 from starkiln.warehouse import listings
@@ -23,6 +24,12 @@ def dim_business(spark: SparkSession, source_dir: str, target_dir: str | None =
     return _build(spark, source_dir, target_dir, "business")
 
 
+def dim_opening_hours(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Each business's hours per weekday in minutes, with invalid hours kept apart from missing ones."""
+    rows = listings.opening_hours(Sources.from_folder(spark, source_dir).businesses)
+    return FolderStore.or_scratch(spark, target_dir).write("opening_hours", rows)
+
+
 def dim_category(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Every distinct category name with a surrogate id."""
     return _build(spark, source_dir, target_dir, "category")

@@ -54,19 +54,25 @@ def has_storable_text() -> Column:
     return shorter_than("text", MAX_TEXT_LENGTH)
 
 
+def loaded_before(time: str) -> Column:
+    """Whether a review row was extracted before a time such as '2024-01-01'."""
+    return F.col("loaded_at") < F.lit(time).cast("timestamp_ntz")
+
+
 def latest_by_members(reviews: DataFrame, members: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """Of the rows written by `members`, the last loaded of each review, with its author's columns."""
     by_members = lookup(reviews, members, "user_id", skewed_like=skewed_like)
     return latest_per_key(by_members, ["review_id"], ["loaded_at"])
 
 
-def kept_reviews(reviews: DataFrame, members: DataFrame) -> DataFrame:
+def kept_reviews(reviews: DataFrame, members: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
     """The reviews that the warehouse keeps, once each and with letter-only text.
 
     Rows are screened before the latest is chosen, so a review keeps its last acceptable version when a
     later one is too long or names another author. Only the chosen rows have their text cleaned.
     """
-    latest = latest_by_members(reviews.where(has_storable_text()), members, skewed_like=reviews)
+    storable = reviews.where(has_storable_text())
+    latest = latest_by_members(storable, members, skewed_like=reviews if skewed_like is None else skewed_like)
     return latest.withColumn("text", letters_only("text"))
 
 

@@ -5,6 +5,7 @@ tables that hold those columns, and a live one takes them all from a single pass
 """
 
 import functools
+import threading
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from pyspark.sql import functions as F
 
 from starkiln.functions.means import as_stored
 from starkiln.operators.joins import lookup
+from starkiln.operators.narrowing import narrowed
 from starkiln.sources.raw import Sources
+from starkiln.sources.scratch import stage
 from starkiln.sources.stores import TableStore, conform
 from starkiln.warehouse import fact, listings, reviews
 from starkiln.warehouse.layout import AMENITY_IDS, TABLES
@@ -21,6 +24,8 @@ MEASURES = {"rating": fact.rating, "elite_count": fact.elite_count}
 
 
 class Star(ABC):
+    """What every report, check, analysis and model reads from."""
+
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._tables: dict[str, DataFrame] = {}
@@ -41,9 +46,18 @@ class Star(ABC):
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
 
+    def sql(self, question: str, **parameters: object) -> DataFrame:
+        """Answer Spark SQL over the nine tables. Markers such as `:state` take the parameters as values."""
+        self.create_views()
+        return self.spark.sql(question, args=parameters)
+
     def reviews(self) -> DataFrame:
         return self.table("review")
 
+    def vote_totals(self) -> DataFrame:
+        """The weighted sums of each business's reviews; see `fact.vote_totals`."""
+        return fact.vote_totals(self.weighted_reviews())
+
     def with_business(self, review_rows: DataFrame, *columns: str) -> DataFrame:
         """Add business columns to rows of single reviews, leaving out those of unknown businesses."""
         return lookup(review_rows, self.businesses(*columns), "business_id", skewed_like=self._review_keys())
@@ -60,6 +74,10 @@ class Star(ABC):
     def categories(self, *columns: str) -> DataFrame:
         """`businesses(*columns)` with one row for each `category_name` of a business."""
 
+    @abstractmethod
+    def reviews_around(self, businesses: DataFrame) -> DataFrame:
+        """Kept reviews that include all of a few businesses, with most others dropped during the scan."""
+
     @abstractmethod
     def weighted_reviews(self) -> DataFrame:
         """The kept reviews with `weight`, `has_account` and `author_stars`."""
@@ -95,6 +113,12 @@ class LiveStar(Star):
         rows = self.businesses("category_names", *columns)
         return rows.select("business_id", *columns, F.explode("category_names").alias("category_name"))
 
+    def reviews_around(self, businesses: DataFrame) -> DataFrame:
+        # A later version can move a review to another business, so all its versions have to come along.
+        ever_named = narrowed(self.sources.reviews, businesses, "business_id")
+        versions = narrowed(self.sources.reviews, ever_named, "review_id")
+        return reviews.kept_reviews(versions, reviews.elite_members(self.sources.elite_years), self.sources.reviews)
+
     def weighted_reviews(self) -> DataFrame:
         members = reviews.weighted_members(self.sources.elite_years, self.sources.reviewers)
         return reviews.kept_reviews(self.sources.reviews, members)
@@ -127,6 +151,8 @@ class StoredStar(Star):
     def __init__(self, store: TableStore):
         super().__init__(store.spark)
         self.store = store
+        self._vote_totals: DataFrame | None = None
+        self._vote_totals_lock = threading.Lock()
 
     def businesses(self, *columns: str) -> DataFrame:
         parts = [
@@ -149,9 +175,19 @@ class StoredStar(Star):
     def categories(self, *columns: str) -> DataFrame:
         return self._named_links().join(self.businesses(*columns), "business_id")
 
+    def reviews_around(self, businesses: DataFrame) -> DataFrame:
+        return narrowed(self.reviews(), businesses, "business_id")
+
     def weighted_reviews(self) -> DataFrame:
         return reviews.with_weights(self.reviews(), self.table("elite"))
 
+    def vote_totals(self) -> DataFrame:
+        """Computed once for all reports that need them, as this is the dashboard's one large join."""
+        with self._vote_totals_lock:
+            if self._vote_totals is None:
+                self._vote_totals = stage(super().vote_totals(), "vote-totals")
+            return self._vote_totals
+
     def _named_links(self) -> DataFrame:
         return lookup(self.table("business_category"), self.table("category"), "category_id").drop("category_id")
 

@@ -1,5 +1,9 @@
 """The warehouse's storage types: flags as 1 or 0, numbers at fixed precision and text of bounded length."""
 
+import functools
+import operator
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -47,13 +51,23 @@ def storage_type(data_type: DataType) -> DataType:
     raise TypeError(f"the warehouse has no storage type for {data_type.simpleString()}")
 
 
+def any_of(tests: Iterable[Column]) -> Column:
+    """True if one of the tests is, and otherwise false, even where tests are null or there are none."""
+    return functools.reduce(operator.or_, tests, F.lit(False)).eqNullSafe(True)
+
+
+def is_too_long(text: Column | str) -> Column:
+    """Whether a text exceeds its storage type; false for null."""
+    return shorter_than(text, MAX_TEXT_LENGTH + 1).eqNullSafe(False)
+
+
 def width_tests(rows: DataFrame) -> dict[str, Column]:
     """For each column that can exceed its storage type, a test that is true where it does, else false."""
     largest_fraction = 10.0 ** (FRACTION.precision - FRACTION.scale)
     tests = {}
     for column in rows.schema:
         if isinstance(column.dataType, StringType):
-            tests[column.name] = shorter_than(column.name, MAX_TEXT_LENGTH + 1).eqNullSafe(False)
+            tests[column.name] = is_too_long(column.name)
         elif isinstance(column.dataType, (FloatType, DoubleType)):
             tests[column.name] = (F.abs(column.name) < largest_fraction).eqNullSafe(False)
     return tests
@@ -74,7 +88,7 @@ def to_storage_types(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         shortest_form = value.cast("string") if isinstance(column.dataType, FloatType) else value
         return shortest_form.cast(storage_type(column.dataType)).alias(column.name)
 
-    misfit = F.greatest(F.lit(False), F.lit(False), *width_tests(rows).values())
+    misfit = any_of(width_tests(rows).values())
     fitting = rows.where(~misfit).select([converted(column) for column in rows.schema])
     return fitting, rows.where(misfit).withColumn("too_wide", too_wide_columns(rows))
 
