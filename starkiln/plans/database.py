@@ -7,7 +7,6 @@ from starkiln.operators.summaries import row_counts
 from starkiln.quality.checks import bad_rows
 from starkiln.quality.constraints import FOREIGN_KEYS, PRIMARY_KEYS, constraint_ddl
 from starkiln.sources.jdbc import JdbcStore
-from starkiln.sources.stores import write_all
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import Star
 from starkiln.warehouse.storage import to_storage_types
@@ -26,11 +25,11 @@ def export_to_database(star: Star, database: JdbcStore) -> DataFrame:
     if example := bad_rows(star).select("table_name", "broken_rules").first():
         raise BrokenWarehouse(f"a row of {example.table_name} breaks {', '.join(example.broken_rules)}")
 
-    # A database refuses to replace a table that foreign keys point to. Replacing the children drops those.
+    # A database refuses to replace a table that foreign keys point to, so the children and their keys go
+    # first. They go one at a time, because dropping related tables at once can deadlock.
     children = {key.child for key in FOREIGN_KEYS}
-    stored = {}
-    for wave in (children, TABLES.keys() - children):
-        stored |= write_all(database, {name: _as_exported(name, star.table(name)) for name in wave})
+    in_order = sorted(TABLES, key=lambda name: name not in children)
+    stored = {name: database.write(name, _as_exported(name, star.table(name))) for name in in_order}
     database.execute(constraint_ddl(lambda name: database.table(name).name))
     return row_counts(stored, "table_name")
 

@@ -1,6 +1,7 @@
 """Tables in a relational database. The address and the credentials always come from the caller."""
 
 import datetime
+import itertools
 import os
 import tomllib
 from collections.abc import Iterable, Mapping, Sequence
@@ -61,11 +62,8 @@ class JdbcStore:
 
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         table = self.table(name)
-        if table.predicates:
-            rows = self._reader().jdbc(self.url, table.name, predicates=list(table.predicates))
-        else:
-            rows = self._reader().options(dbtable=table.name, **self._ranges(table)).load()
-        return conform(rows, schema)
+        predicates = list(table.predicates or self._ranges(table))
+        return conform(self._reader().jdbc(self.url, table.name, predicates=predicates or None), schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         options = {**DEFAULT_OPTIONS, **self.options}
@@ -91,19 +89,28 @@ class JdbcStore:
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{**DEFAULT_OPTIONS, **self.options, "url": self.url})
 
-    def _ranges(self, table: JdbcTable) -> dict[str, str]:
-        """Spark's options for a ranged read. The outer ranges are open, and one of them takes the nulls."""
-        if table.split_by is None:
-            return {}
-        bounds = f"SELECT MIN({table.split_by}) AS low, MAX({table.split_by}) AS high FROM {table.name}"
+    def _ranges(self, table: JdbcTable) -> list[str]:
+        """Predicates for equal ranges of `split_by`. The outer ones are open, and the first takes the nulls.
+
+        Spark's own `partitionColumn` would do the same, but refuses timestamps without a time zone.
+        """
+        if table.split_by is None or table.partitions < 2:
+            return []
+        column = table.split_by
+        bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}"
         low, high = self._reader().option("query", bounds).load().first()
         if low is None:
-            return {}
-        if not isinstance(low, datetime.date):
-            low, high = int(low), int(high)
-        return {
-            "partitionColumn": table.split_by,
-            "lowerBound": str(low),
-            "upperBound": str(high),
-            "numPartitions": str(table.partitions),
-        }
+            return []
+        steps = {low + (high - low) * step // table.partitions for step in range(1, table.partitions)}
+        borders = [_literal(border) for border in sorted(steps)]
+        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in itertools.pairwise(borders)]
+        return [f"{column} < {borders[0]} OR {column} IS NULL", *inner, f"{column} >= {borders[-1]}"]
+
+
+def _literal(value: object) -> str:
+    """A number, or a date or time in the JDBC escape syntax that every database connector translates."""
+    if isinstance(value, datetime.datetime):
+        return f"{{ts '{value}'}}"
+    if isinstance(value, datetime.date):
+        return f"{{d '{value}'}}"
+    return str(value)

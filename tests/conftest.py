@@ -13,6 +13,10 @@ from tests.support.awkward import awkward_tables
 from tests.support.sessions import without_broadcasts
 from tests.support.tables import clean_tables, write_sources
 
+# The tests run thousands of tiny jobs, which spend their time on setting up and not on rows.
+QUICK_JAVA = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+QUICK_SPARK = {"spark.buffer.pageSize": "1m", "spark.sql.ui.explainMode": "simple"}
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -21,7 +25,8 @@ def spark(tmp_path_factory):
         session_builder("starkiln-tests")
         .master("local[*]")
         .config("spark.driver.memory", "4g")
-        .config("spark.driver.extraJavaOptions", f"-Dderby.stream.error.file={folder}/derby.log")
+        .config("spark.driver.extraJavaOptions", f"{QUICK_JAVA} -Dderby.stream.error.file={folder}/derby.log")
+        .config(map=QUICK_SPARK)
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(folder / "catalog"))
         .config("spark.ui.showConsoleProgress", "false")
@@ -38,7 +43,7 @@ def shuffling_spark(spark):
     return without_broadcasts(spark)
 
 
-@pytest.fixture(scope="session", params=["broadcast", "shuffled"])
+@pytest.fixture(params=["broadcast", "shuffled"])
 def any_spark(request, spark, shuffling_spark):
     """Runs a test once with the plans of small tables, and once with those of large ones."""
     return spark if request.param == "broadcast" else shuffling_spark

@@ -1,48 +1,21 @@
 """Every query that has plain SQL beside it returns what DuckDB makes of that SQL."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from starkiln.catalogue import folder_queries
-from starkiln.specs import spec_path, spec_sql
-from tests.support.compare import ask_duckdb, assert_same_rows
-from tests.support.sessions import without_broadcasts
+from starkiln.specs import spec_path
+from tests.support.results import FOLDERS, assert_agrees_with_sql, running_ahead
 
 QUERIES = {name: query for name, query in folder_queries().items() if spec_path(query).exists()}
 
-# SQL cannot state these columns. Tests of their own show that they are unique, stable and consistent.
-SURROGATE_IDS = {"category_id", "service_id", "accessibility_id", "restaurant_id"}
-
-
-@pytest.fixture(scope="module")
-def folders(sample_dir, awkward_dir, empty_dir):
-    return {"sample": sample_dir, "awkward": awkward_dir, "empty": empty_dir}
-
 
 @pytest.fixture(scope="module")
-def results(request, spark, folders):
-    """Starts all selected cases ahead of their tests, since one alone would leave most cores idle.
+def results(request):
+    with running_ahead(request, QUERIES) as running:
+        yield running
 
-    The awkward tables take the plans of large ones, with salted joins in place of broadcasts.
-    """
 
-    def run(name: str, tables: str):
-        session = without_broadcasts(spark) if tables == "awkward" else spark.newSession()
-        result = QUERIES[name](session, folders[tables])
-        return result.columns, result.collect()
-
-    cases = [test.callspec.params for test in request.session.items if test.module is request.module]
-    pool = ThreadPoolExecutor(6)
-    yield {(case["name"], case["tables"]): pool.submit(run, **case) for case in cases}
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize("tables", ["sample", "awkward", "empty"])
+@pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", QUERIES)
-def test_query_agrees_with_its_sql(name, tables, results, folders):
-    columns, rows = results[name, tables].result()
-    stated, expected = ask_duckdb(folders[tables], spec_sql(QUERIES[name]))
-
-    assert [column for column in columns if column not in SURROGATE_IDS] == stated
-    assert_same_rows([[row[column] for column in stated] for row in rows], expected)
+def test_query_agrees_with_its_sql(name, folder, results, request):
+    assert_agrees_with_sql(QUERIES[name], request.getfixturevalue(folder), *results[name, folder].result())
