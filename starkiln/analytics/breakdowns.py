@@ -62,8 +62,8 @@ def geography_rollup(star: Star) -> DataFrame:
     The last two come from one pass over the reviews.
     """
     reviews = star.weighted_reviews().withColumn("member", F.when(F.col("has_account"), F.col("user_id")))
-    per_business_and_member = reviews.groupingSets([["business_id"], ["business_id", "member"]], "business_id", "member")
-    reviewed = per_business_and_member.agg(F.when(F.grouping("member") == 1, fact.rating()).alias("rating"))
+    both_grains = reviews.groupingSets([["business_id"], ["business_id", "member"]], "business_id", "member")
+    reviewed = both_grains.agg(F.when(F.grouping("member") == 1, fact.rating()).alias("rating"))
     listed = star.businesses("state", "city", "review_count").withColumn("listed", F.lit(True))
     grain = F.when(F.grouping_id() == 0, "city").when(F.grouping_id() == 1, "state").otherwise("all")
     figures = (

@@ -3,8 +3,10 @@
 import inspect
 from collections.abc import Callable
 from types import ModuleType
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.analytics import queries as analytics
 from starkiln.merges import queries as merges
@@ -12,16 +14,25 @@ from starkiln.models import queries as models
 from starkiln.plans import queries as plans
 from starkiln.quality import queries as quality
 from starkiln.reports import queries as reports
+from starkiln.sources.versioned import VersionedStore
 from starkiln.streaming import checkins, dimensions, ratings
 from starkiln.warehouse import queries as warehouse
 
-# Each job with the source table that it reads as a stream.
+
+class StreamJob(NamedTuple):
+    """The source table that a job reads as a stream, how to start it, and how to read what it maintains."""
+
+    table: str
+    start: Callable[..., StreamingQuery]
+    result: Callable[[VersionedStore], DataFrame]
+
+
 STREAMS = {
-    "reviews": ("reviews", dimensions.maintain_reviews),
-    "services": ("business_feed", dimensions.maintain_services),
-    "state_ratings": ("reviews", ratings.maintain_state_ratings),
-    "monthly_ratings": ("reviews", ratings.maintain_monthly_ratings),
-    "daily_checkins": ("checkins", checkins.maintain_daily_checkins),
+    "reviews": StreamJob("reviews", dimensions.maintain_reviews, dimensions.maintained_reviews),
+    "services": StreamJob("business_feed", dimensions.maintain_services, dimensions.maintained_services),
+    "state_ratings": StreamJob("reviews", ratings.maintain_state_ratings, ratings.state_ratings),
+    "monthly_ratings": StreamJob("reviews", ratings.maintain_monthly_ratings, ratings.monthly_ratings),
+    "daily_checkins": StreamJob("checkins", checkins.maintain_daily_checkins, checkins.daily_checkins),
 }
 
 

@@ -10,6 +10,7 @@ Wherever a command takes a STORE, it may be one of:
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,11 +28,13 @@ from starkiln.quality.releases import release_changes
 from starkiln.reports.catalogue import REPORTS, ReportRequestError, run_report
 from starkiln.session import session_builder
 from starkiln.sources.jdbc import JdbcStore
+from starkiln.sources.json_lines import read_json_lines
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.stores import CatalogStore, FolderStore, TableStore
 from starkiln.sources.versioned import VersionedStore
 from starkiln.streaming.runner import read_stream
+from starkiln.warehouse.checkins import checkin
 from starkiln.warehouse.layout import BUCKET_COLUMNS
 from starkiln.warehouse.star import StoredStar
 
@@ -43,7 +46,7 @@ OPTIONS = {
     "query": {"help": "one of the names that the command `queries` lists"},
     "question": {"help": "Spark SQL over the nine tables, with markers such as :state"},
     "name": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
-    "job": {"choices": list(STREAMS), "help": "what to keep current"},
+    "job": {"choices": list(STREAMS), "help": "the streaming job"},
     "--source": {"required": True, "metavar": "STORE", "help": "the raw tables"},
     "--warehouse": {"required": True, "metavar": "STORE", "help": "a loaded warehouse"},
     "--earlier": {"required": True, "metavar": "STORE", "help": "the warehouse to compare with"},
@@ -53,19 +56,20 @@ OPTIONS = {
     "--inbox": {"required": True, "metavar": "PATH", "help": "the folder in which Parquet files arrive"},
     "--database": {"required": True, "metavar": "FILE", "help": "the TOML file that describes the database"},
     "--businesses-json": {"metavar": "PATH", "help": "read the listings from these JSON lines"},
+    "--checkins-json": {"required": True, "metavar": "PATH", "help": "the check-ins as JSON lines"},
     "--load-id": {"help": "make the load resumable under this name"},
     "--journal": {"metavar": "PATH", "help": "where a resumable load records progress, unless in its target"},
     "--repair": {"action": "store_true", "help": "first set aside the source rows that break a rule"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, as in '1 minute'; by default stop when caught up"},
     "--output": {"metavar": "PATH", "help": "write the whole result to this new folder instead of showing its start"},
-    "--parameter": {"action": "append", "nargs": 2, "default": [], "metavar": ("NAME", "VALUE")},
+    "--parameter": {"action": "append", "nargs": 2, "default": [], "metavar": ("NAME", "VALUE"), "help": "repeatable"},
 }
 
 Parameters = Sequence[Sequence[str]]
 
 
 class UsageError(ValueError):
-    """The arguments are well formed but ask for something that doesn't exist."""
+    """The arguments are well formed, but ask for something that cannot be done."""
 
 
 def open_store(spark: SparkSession, address: str) -> TableStore:
@@ -94,6 +98,8 @@ def load(
 ) -> None:
     """Rebuild all nine warehouse tables."""
     sources, warehouse = _sources(spark, source, businesses_json), open_store(spark, target)
+    if load_id and not (journal or isinstance(warehouse, VersionedStore)):
+        raise UsageError("--load-id needs a --journal, unless the target is versioned")
     if load_id:
         summary = resumable_load(sources, warehouse, load_id, VersionedStore(spark, journal) if journal else None)
     else:
@@ -126,8 +132,13 @@ def merge(spark: SparkSession, source: str, root: str) -> None:
 
 def stream(spark: SparkSession, job: str, source: str, inbox: str, root: str, every: str | None) -> None:
     """Keep a table current from the files that arrive in a folder."""
-    table, maintain = STREAMS[job]
-    maintain(read_stream(spark, table, inbox), _sources(spark, source), root, every).awaitTermination()
+    table, start, _ = STREAMS[job]
+    start(read_stream(spark, table, inbox), _sources(spark, source), root, every).awaitTermination()
+
+
+def streamed(spark: SparkSession, job: str, root: str, output: str | None) -> None:
+    """Read what a streaming job has made of its input so far, while it runs or after it has stopped."""
+    _deliver(STREAMS[job].result(VersionedStore(spark, root)), output)
 
 
 def compact(spark: SparkSession, root: str) -> None:
@@ -139,6 +150,11 @@ def compact(spark: SparkSession, root: str) -> None:
     print(*store.unused_parts(), sep="\n")
 
 
+def checkins(spark: SparkSession, checkins_json: str, output: str | None) -> None:
+    """Give every record of check-in JSON lines a surrogate id."""
+    _deliver(checkin(read_json_lines(spark, "checkins", checkins_json)), output)
+
+
 def check(spark: SparkSession, warehouse: str) -> int:
     """Count the rows of a warehouse that break a key or a width, by rule."""
     rules = bad_rows(_star(spark, warehouse)).select("table_name", F.explode("broken_rules").alias("rule"))
@@ -174,8 +190,9 @@ def run(spark: SparkSession, query: str, folder: str, parameter: Parameters, out
     """Run a query, audit, analysis or model straight on a folder of raw tables."""
     if (function := folder_queries().get(query)) is None:
         raise UsageError(f"unknown query {query!r}")
-    _, _, *accepted = inspect.signature(function).parameters
-    if unknown := dict(parameter).keys() - set(accepted):
+    parameters = inspect.signature(function).parameters.values()
+    takes_text = {accepted.name for accepted in parameters if isinstance(accepted.default, str | None)}
+    if unknown := dict(parameter).keys() - takes_text:
         raise UsageError(f"{query} has no parameter {', '.join(sorted(unknown))}")
     _deliver(function(spark, folder, **dict(parameter)), output)
 
@@ -187,8 +204,8 @@ def queries() -> None:
 
 
 COMMANDS = (
-    *(extract, load, publish, export, merge, stream, compact),
-    *(check, compare, report, dashboard, sql, run, queries),
+    *(extract, load, publish, export, merge, stream, compact, checkins),
+    *(check, compare, report, dashboard, sql, streamed, run, queries),
 )
 
 
@@ -199,6 +216,8 @@ def main(argv: Sequence[str] | None = None) -> int:
         _add_options(subparsers.add_parser(command.__name__, help=command.__doc__), command)
     arguments = vars(parser.parse_args(argv))
     command = arguments.pop("command")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("starkiln").setLevel(logging.INFO)
     if "spark" in inspect.signature(command).parameters:
         arguments["spark"] = SparkSession.getActiveSession() or session_builder().getOrCreate()
     try:

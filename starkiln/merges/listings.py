@@ -72,8 +72,9 @@ def merge_category_links(store: VersionedStore, listings: DataFrame) -> None:
         .agg(F.count("*").alias("sides"), (F.count("wanted") == 0).alias("removed"))
         .where(F.col("sides") == 1)
         .drop("sides")
+        .join(newer.select("business_id", *LINE_ORDER), "business_id")
     )
-    store.upsert("business_category", differences.join(newer.select("business_id", *LINE_ORDER), "business_id"), LATEST_LINK)
+    store.upsert("business_category", differences, LATEST_LINK)
 
 
 def link_outcomes(before: DataFrame, after: DataFrame, categories: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ def category_families(star: Star, min_shared: int = 2, min_share: float = 0.5) -
     Two categories are linked if they share `min_shared` businesses that make up `min_share` of the
     smaller one's. A family is all categories that chains of links connect.
     """
-    baskets = star.businesses("category_names").select("business_id", tidy_category_names("category_names").alias("names"))
+    baskets = star.businesses("category_names").withColumn("names", tidy_category_names("category_names"))
     categories = overlap_groups(baskets, "business_id", "names", min_shared, min_share)
     families = categories.groupBy("group").agg(
         F.min_by("item", F.struct(-F.col("size"), "item")).alias("family"), F.count("*").alias("family_size")

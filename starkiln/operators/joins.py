@@ -2,7 +2,8 @@
 
 The smaller side is broadcast only after a check of its size. Beyond that size the join is shuffled, and
 hot keys are salted here: adaptive execution splits a skewed join only if both sides come straight from a
-shuffle, which is not so when one of them is an aggregate.
+shuffle, which is not so when one of them is an aggregate. After salting it is so, and whatever skew is
+left below the threshold for hot keys falls to adaptive execution.
 """
 
 from pyspark.sql import DataFrame

@@ -7,7 +7,7 @@ from starkiln.operators.summaries import union_all
 from starkiln.session import run_concurrently
 from starkiln.sources.feed import FEED_QUARANTINE, split_feed
 from starkiln.sources.schemas import SOURCE_SCHEMAS, require_schema
-from starkiln.sources.stores import TableStore, write_all
+from starkiln.sources.stores import TableStore, same_place, write_all
 
 FEED_LISTINGS = "feed_listings"
 RELATIONAL_TABLES = ("reviewers", "elite_years", "reviews")
@@ -40,6 +40,8 @@ def extract_tables(source: TableStore, staging: TableStore) -> DataFrame:
     Raises `SchemaMismatch` before anything is written, and `IncompleteCopy` if a row count differs, as it
     does when the source changes during the copy.
     """
+    if same_place(source, staging):
+        raise ValueError("staging must not be the source itself, whose tables it would replace")
 
     def open_checked(name: str) -> DataFrame:
         rows = source.read(name)

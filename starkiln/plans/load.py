@@ -1,5 +1,6 @@
 """Loading all nine warehouse tables, in one go or over several attempts."""
 
+import logging
 from collections.abc import Callable, Collection
 
 from pyspark.sql import DataFrame
@@ -16,6 +17,8 @@ from starkiln.warehouse.reviews import weighted_members
 from starkiln.warehouse.star import LiveStar
 from starkiln.warehouse.storage import to_stored_values
 
+log = logging.getLogger(__name__)
+
 # The tables of a wave are written at the same time, and a wave starts when the one before is complete.
 WAVES = (LISTING_TABLES, ("review",), ("elite", "tendency"))
 
@@ -52,6 +55,7 @@ def write_tables(
     def write(name: str) -> DataFrame:
         rows = target.write(name, to_stored_values(build(name)))
         on_written(name)
+        log.info("wrote the table %s", name)
         return rows
 
     for wave in WAVES:

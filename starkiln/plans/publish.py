@@ -1,5 +1,7 @@
 """Loads that let nothing broken through."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,8 @@ from starkiln.sources.versioned import VersionedStore
 from starkiln.warehouse.star import StoredStar
 from starkiln.warehouse.storage import to_storage_types
 
+log = logging.getLogger(__name__)
+
 BAD_ROWS = "bad_rows"
 SET_ASIDE = "set_aside"
 
@@ -31,10 +35,13 @@ def validated_publish(sources: Sources, root: str) -> DataFrame:
     """
     release = VersionedStore(sources.spark, root)
     staged = write_tables(sources, release)
-    bad = quarantine_of(sources.spark, root).write(BAD_ROWS, bad_rows(StoredStar(release)))
+    quarantine = quarantine_of(sources.spark, root)
+    bad = quarantine.write(BAD_ROWS, bad_rows(StoredStar(release)))
     published = bad.isEmpty()
     if published:
         release.commit()
+    else:
+        log.warning("the release is blocked by the rows in %s", quarantine.path(BAD_ROWS))
     bad_counts = bad.groupBy("table_name").agg(F.count("*").alias("bad_rows"))
     summary = row_counts(staged, "table_name").join(bad_counts, "table_name", "left").fillna({"bad_rows": 0})
     return summary.withColumn("published", F.lit(published))

@@ -39,7 +39,5 @@ def export_profiles(star: Star, target: TableStore) -> DataFrame:
     for table, column in PROFILE_AMENITIES.items():
         profiles = profiles.join(star.table(table).select(AMENITY_IDS[table], column), AMENITY_IDS[table], "left")
     categories = F.sort_array("category_names").alias("categories")
-    return target.write(
-        BUSINESS_PROFILES,
-        profiles.select("business_id", "state", categories, *PROFILE_AMENITIES.values(), "average_stars", "elite_count"),
-    )
+    shown = ("business_id", "state", categories, *PROFILE_AMENITIES.values(), "average_stars", "elite_count")
+    return target.write(BUSINESS_PROFILES, profiles.select(*shown))

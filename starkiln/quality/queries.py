@@ -76,5 +76,5 @@ def approx_heavy_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def approx_text_length_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Estimated percentiles of review length per star rating."""
+    """Percentiles of review length per star rating."""
     return review_audits.text_length_quantiles(Sources.from_folder(spark, source_dir))

@@ -1,6 +1,6 @@
 """Audits and profiles of the raw review table and its keys."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starkiln.operators.copies import repeat_rows
@@ -21,7 +21,6 @@ VERSION = ["review_id", "loaded_at"]
 DELAY_BANDS = {"before_date": -1, "next_day": 1, "within_week": 7, "within_month": 31, "within_year": 366}
 
 LENGTH_PER_MILLES = (500, 900, 990, 999)
-RANK_ERROR_ONE_IN = 20_000
 
 
 def review_load(sources: Sources, target: TableStore) -> DataFrame:
@@ -153,21 +152,19 @@ def dominant_keys(sources: Sources, one_in: int = 500) -> DataFrame:
 
 
 def text_length_quantiles(sources: Sources) -> DataFrame:
-    """Estimated percentiles of review length per star rating, to judge what the length limit cuts off.
+    """Percentiles of review length per star rating, to see what the length limit cuts off.
 
-    Each is a length that occurs, at a rank off by at most one in `RANK_ERROR_ONE_IN` of the group.
+    Each is the shortest length that its share of the texts doesn't exceed. Texts have few distinct lengths,
+    so a histogram of them is smaller than a quantile sketch of every partition would be, and has no error.
     """
     lengths = sources.reviews.select(*VERSION, "stars", F.length("text").alias("length"))
-    fractions = [per_mille / 1000 for per_mille in LENGTH_PER_MILLES]
-    groups = (
-        current_reviews(lengths)
-        .where(F.isnotnull("length"))
-        .groupBy("stars")
-        .agg(
-            F.count("*").alias("text_count"),
-            F.percentile_approx("length", fractions, RANK_ERROR_ONE_IN).alias("lengths"),
-        )
+    histogram = current_reviews(lengths).where(F.isnotnull("length")).groupBy("stars", "length").count()
+    of_rating = Window.partitionBy("stars")
+    return (
+        histogram.withColumn("text_count", F.sum("count").over(of_rating))
+        .withColumn("no_longer", F.sum("count").over(of_rating.orderBy("length")))
+        .withColumn("per_mille", F.explode(F.lit(list(LENGTH_PER_MILLES))))
+        .where(F.col("no_longer") * 1000 >= F.col("text_count") * F.col("per_mille"))
+        .groupBy("stars", "per_mille", "text_count")
+        .agg(F.min("length").alias("approx_length"))
     )
-    by_per_mille = F.map_from_arrays(F.lit(list(LENGTH_PER_MILLES)), "lengths")
-    quantiles = groups.select("*", F.explode(by_per_mille).alias("per_mille", "approx_length"))
-    return quantiles.select("stars", "per_mille", "text_count", "approx_length")

@@ -1,5 +1,6 @@
 """Session settings, and a way to keep the cluster busy with several independent Spark actions."""
 
+import contextvars
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
@@ -39,8 +40,11 @@ def run_concurrently(
 ) -> dict[Item, Result]:
     """Call `action` for every item, with the Spark jobs of several items in flight at once.
 
-    The jobs inherit the caller's job group and tags. An error is raised only after all calls have ended.
+    The jobs inherit the caller's job group, tags and context. An error is raised only after all calls have ended.
     """
     with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
-        calls = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        calls = {
+            item: pool.submit(contextvars.copy_context().run, inheritable_thread_target(spark)(action), item)
+            for item in items
+        }
     return {item: call.result() for item, call in calls.items()}

@@ -2,6 +2,7 @@
 
 import datetime
 import itertools
+import logging
 import os
 import tomllib
 from collections.abc import Iterable, Mapping, Sequence
@@ -12,6 +13,8 @@ from pyspark.sql.types import StringType, StructType
 
 from starkiln.sources.stores import conform
 
+log = logging.getLogger(__name__)
+
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
 
@@ -63,6 +66,8 @@ class JdbcStore:
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         table = self.table(name)
         predicates = list(table.predicates or self._ranges(table))
+        if not predicates:
+            log.info("%s is read over one connection; if it is large, give it `split_by`", table.name)
         return conform(self._reader().jdbc(self.url, table.name, predicates=predicates or None), schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:

@@ -1,17 +1,21 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
+import contextlib
 import functools
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextvars import ContextVar
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from starkiln.sources import files
+from starkiln.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_application_folders: dict[tuple[str, str], str] = {}
+_application_folders: dict[tuple[str, str], TemporaryFolder] = {}
+_short_lived_folder: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_folder", default=None)
 
 
 @functools.cache
@@ -32,12 +36,30 @@ def shared_folder(spark: SparkSession) -> str:
     )
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A path nobody has used yet, inside a folder that lasts as long as this Spark application."""
-    owner = (spark.sparkContext.applicationId, shared_folder(spark))
+def _application_folder(spark: SparkSession) -> TemporaryFolder:
+    parent = shared_folder(spark)
+    owner = (spark.sparkContext.applicationId, parent)
     if owner not in _application_folders:
-        _application_folders[owner] = files.create_temporary_folder(spark, owner[1], "starkiln")
-    return f"{_application_folders[owner]}/{purpose}-{uuid.uuid4().hex}"
+        _application_folders[owner] = TemporaryFolder(spark, parent)
+    return _application_folders[owner]
+
+
+@contextlib.contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what was staged within it, so that an endless job doesn't fill the disk."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    token = _short_lived_folder.set(folder)
+    try:
+        yield
+    finally:
+        _short_lived_folder.reset(token)
+        folder.remove()
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """A path nobody has used yet. It lasts as long as the application, or the `short_lived_tables` around it."""
+    folder = _short_lived_folder.get() or _application_folder(spark)
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def stage(rows: DataFrame, purpose: str) -> DataFrame:

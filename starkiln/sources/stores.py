@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from starkiln.session import run_concurrently, shuffle_partitions
+from starkiln.sources import files
 from starkiln.sources.scratch import scratch_path
 
 
@@ -91,3 +92,10 @@ class CatalogStore:
             writer = rows.repartition(buckets, column).write.bucketBy(buckets, column).sortBy(column)
         writer.saveAsTable(f"{self.database}.{name}", format="parquet", mode="overwrite")
         return self.read(name)
+
+
+def same_place(first: TableStore, second: TableStore) -> bool:
+    """Whether writing a table to one store would replace it in the other."""
+    if isinstance(first, FolderStore) and isinstance(second, FolderStore):
+        return files.qualified(first.spark, first.root) == files.qualified(second.spark, second.root)
+    return first == second

@@ -9,6 +9,7 @@ earlier ones in a Spark aggregate.
 """
 
 import json
+import logging
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -26,6 +27,8 @@ from starkiln.sources import files
 from starkiln.sources.scratch import scratch_path
 from starkiln.sources.stores import conform
 
+log = logging.getLogger(__name__)
+
 # This many parts that cover equally many upserts are folded into one. A stream then piles up neither
 # folders nor rewrites: both grow with the logarithm of its number of batches.
 PARTS_PER_FOLD = 8
@@ -173,6 +176,7 @@ class VersionedStore:
                 raise ConcurrentCommit(f"{self.root} has moved on from version {self.version}") from taken
             self.version += 1
             self.progress = progress
+            log.info("committed version %d of %s", self.version, self.root)
 
     def unused_parts(self) -> list[str]:
         """The folders that this version doesn't need, for a retention policy to expire. Nothing is deleted."""

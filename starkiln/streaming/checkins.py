@@ -22,12 +22,19 @@ def new_visits(records: DataFrame) -> DataFrame:
     the shuffle. Each batch has its own timestamp, which a replay keeps, so a visit is new exactly when
     it was first and last seen at the same one.
     """
-    sightings = listed_visits(records).withColumn("batch", F.current_timestamp())
-    seen = sightings.groupBy("business_id", "visited_at").agg(F.min("batch").alias("first"), F.max("batch").alias("last"))
-    return seen.where(F.col("first") == F.col("last")).select("business_id", "visited_at")
-
-
-def maintain_daily_checkins(records: DataFrame, sources: Sources, root: str, every: str | None = None) -> StreamingQuery:
+    return (
+        listed_visits(records)
+        .withColumn("batch", F.current_timestamp())
+        .groupBy("business_id", "visited_at")
+        .agg(F.min("batch").alias("first_seen"), F.max("batch").alias("last_seen"))
+        .where(F.col("first_seen") == F.col("last_seen"))
+        .select("business_id", "visited_at")
+    )
+
+
+def maintain_daily_checkins(
+    records: DataFrame, sources: Sources, root: str, every: str | None = None
+) -> StreamingQuery:
     """Keep what `daily_checkins` reads current."""
     store = VersionedStore(sources.spark, root)
 

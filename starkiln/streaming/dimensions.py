@@ -1,15 +1,18 @@
 """Keeping dimensions current from streams, with the same merges that batch loads use."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.merges.listings import accept_feed, merge_amenities
 from starkiln.merges.reviews import merge_reviews
 from starkiln.operators.narrowing import narrowed
 from starkiln.sources.raw import Sources
+from starkiln.sources.schemas import REVIEWS
 from starkiln.sources.versioned import VersionedStore
 from starkiln.streaming.runner import start_job
 from starkiln.warehouse import listings
+from starkiln.warehouse.layout import TABLES
 
 
 def maintain_reviews(reviews: DataFrame, sources: Sources, root: str, every: str | None = None) -> StreamingQuery:
@@ -22,14 +25,25 @@ def maintain_reviews(reviews: DataFrame, sources: Sources, root: str, every: str
     return start_job("review", reviews, store, apply_batch, every)
 
 
+def maintained_reviews(store: VersionedStore) -> DataFrame:
+    """The kept version of every review that the stream has delivered, with the time of its extract."""
+    return store.read("review", REVIEWS)
+
+
 def maintain_services(feed: DataFrame, sources: Sources, root: str, every: str | None = None) -> StreamingQuery:
     """Upsert a stream of feed lines into the table `service`, which starts from the snapshot if missing."""
     store = VersionedStore(sources.spark, root)
     if "service" not in store:
-        store.write("service", listings.amenities(sources.businesses, "service"))
+        snapshot = listings.amenities(sources.businesses, "service")
+        store.write("service", snapshot.withColumn("source_line_id", F.lit(None).cast("long")))
         store.commit()
 
     def apply_batch(batch: DataFrame) -> None:
         merge_amenities(store, accept_feed(store, batch), "service")
 
     return start_job("service", feed, store, apply_batch, every)
+
+
+def maintained_services(store: VersionedStore) -> DataFrame:
+    """The service dimension, with the feed line that each row comes from, or null for the snapshot."""
+    return store.read("service").select(*TABLES["service"].names, "source_line_id")

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.sources.schemas import SOURCE_SCHEMAS
+from starkiln.sources.scratch import short_lived_tables
 from starkiln.sources.versioned import VersionedStore
 
 STATE_ON_DISK = {
@@ -40,12 +41,16 @@ def start_job(
     last_batch = f"streams/{name}"
 
     def apply_once(batch: DataFrame, number: int) -> None:
-        if number > store.progress.get(last_batch, -1):
-            apply_batch(batch)
+        committed = store.progress.get(last_batch, -1)
+        if number == committed + 1:
+            with short_lived_tables(store.spark):
+                apply_batch(batch)
             store.commit({last_batch: number})
-        else:
+        elif number == committed:
             # The job stopped after our commit but before Spark's. Spark's own state still needs the batch.
             batch.write.format("noop").mode("overwrite").save()
+        else:
+            raise RuntimeError(f"the checkpoint of {name} is at batch {number}, but its tables are at {committed}")
 
     writer = rows.writeStream.outputMode("update").option("checkpointLocation", f"{store.root}/_streams/{name}")
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)

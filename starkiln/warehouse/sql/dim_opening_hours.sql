@@ -5,7 +5,8 @@ WITH days AS (
 ),
 clocks AS (
     SELECT *,
-        if(regexp_full_match(hours, '\d\d?:\d\d?-\d\d?:\d\d?'), regexp_split_to_array(hours, '[:-]'), NULL)::INTEGER[] AS n,
+        regexp_full_match(hours, '\d\d?:\d\d?-\d\d?:\d\d?') AS has_shape,
+        if(has_shape, regexp_split_to_array(hours, '[:-]'), NULL)::INTEGER[] AS n,
         coalesce(n[1] < 24 AND n[2] < 60 AND n[3] < 24 AND n[4] < 60, false) AS is_valid,
         if(is_valid, n[1] * 60 + n[2], NULL) AS opens,
         if(is_valid, n[3] * 60 + n[4], NULL) AS ends

@@ -32,13 +32,21 @@ def test_check_tells_of_bad_rows_through_its_exit_code(starkiln, awkward_dir, tm
     assert "WIDTH_ADDRESS" in capsys.readouterr().out
 
 
-def test_stream_then_compact(starkiln, spark, clean_dir, tmp_path):
+def test_stream_then_compact(starkiln, spark, clean_dir, tmp_path, capsys):
     inbox, root = tmp_path / "inbox", tmp_path / "tables"
     for day, stars in ((2, 1.0), (3, 5.0)):
         write_rows(inbox, "reviews", [review("r", loaded_at=f"2022-05-0{day}", stars=stars)])
         starkiln("stream", "reviews", "--source", clean_dir, "--inbox", inbox, "--root", root)
         starkiln("compact", "--root", root)
     assert rows_of(VersionedStore(spark, str(root)).read_unmerged("review").select("stars")) == [(5.0,)]
+    starkiln("streamed", "reviews", "--root", root)
+    assert "2022-05-03" in capsys.readouterr().out
+
+
+def test_checkins_are_numbered_from_json_lines(starkiln, spark, tmp_path):
+    (tmp_path / "checkins.json").write_text('{"business_id": "cafe", "date": "2020-01-01 10:00:00"}\n' * 2)
+    starkiln("checkins", "--checkins-json", tmp_path / "checkins.json", "--output", tmp_path / "numbered")
+    assert spark.read.parquet(str(tmp_path / "numbered")).distinct().count() == 2
 
 
 def test_run_passes_parameters_to_a_query(starkiln, spark, clean_dir, tmp_path):
@@ -58,6 +66,7 @@ def test_every_query_is_listed_on_one_line(starkiln, capsys):
         ("run dim_elite --folder raw --parameter state VQ", "has no parameter state"),
         ("report report_state_elite --warehouse tables", "needs a value for state"),
         ("load --source raw", "--target"),
+        ("load --source raw --target tables --load-id monday", "needs a --journal"),
     ],
 )
 def test_bad_arguments_are_explained(starkiln, capsys, arguments, complaint):

@@ -45,7 +45,8 @@ def test_each_line_gets_the_first_status_that_applies(spark):
 
 
 def test_good_lines_land_whole_and_bad_lines_unchanged(spark, tmp_path):
-    good = {"business_id": "a", "Name": "x", "city": 'Côte "Est"', "stars": 4, "attributes": {"WiFi": "no", "wifi": "x"}}
+    attributes = {"WiFi": "no", "wifi": "other case"}
+    good = {"business_id": "a", "Name": "other case", "city": 'Côte "Est"', "stars": 4, "attributes": attributes}
     target = FolderStore(spark, str(tmp_path))
     ingest_feed(feed_of(spark, good, " {cut"), target)
 

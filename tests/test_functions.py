@@ -7,8 +7,8 @@ from starkiln.functions import cleaning, means, times
 from tests.support.tables import at, frame
 
 RULES = {
-    cleaning.flag: {"True": True, " YES\t": True, "y": True, "1": True, "2": False, "on": False, "": False, None: False},
-    cleaning.nullable_flag: {"t": True, "No\n": False, "0": False, "None": None, "3": None, " no": None, None: None},
+    cleaning.flag: {"True": True, " YES\t": True, "1": True, "2": False, "on": False, "": False, None: False},
+    cleaning.nullable_flag: {"y": True, "No\n": False, "0": False, "None": None, "3": None, "\xa0no": None, None: None},
     cleaning.wifi_term: {
         "u'free'": "free",
         "'no'": "no",

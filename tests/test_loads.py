@@ -86,7 +86,11 @@ def test_a_blocked_release_leaves_the_earlier_one_and_names_the_broken_rules(spa
     assert not any(row.published for row in blocked)
     assert_same_star(StoredStar(VersionedStore(spark, root)), LiveStar(clean), tolerance=STORAGE_ERROR)
     bad = publish.quarantine_of(spark, root).read(publish.BAD_ROWS)
-    expected = [("business", ["WIDTH_ADDRESS"]), *[("elite", ["PK_ELITE"])] * 4, ("review", ["FK1_REVIEW", "FK2_REVIEW"])]
+    expected = [
+        ("business", ["WIDTH_ADDRESS"]),
+        *[("elite", ["PK_ELITE"])] * 4,
+        ("review", ["FK1_REVIEW", "FK2_REVIEW"]),
+    ]
     assert_same_rows(bad.select("table_name", "broken_rules"), expected)
     assert json.loads(bad.where("table_name = 'business'").first().record)["address"] == "x" * 4001
 
@@ -133,6 +137,11 @@ def test_an_extract_refuses_a_source_of_another_shape_before_writing(spark, clea
     assert not files_in(tmp_path)
 
 
+def test_an_extract_refuses_to_overwrite_its_source(spark, tmp_path):
+    with pytest.raises(ValueError, match="must not be the source"):
+        landing.extract_tables(FolderStore(spark, str(tmp_path)), FolderStore(spark, f"file:{tmp_path}/"))
+
+
 def test_an_extract_notices_lost_rows(spark, clean_dir, tmp_path):
     class Lossy(FolderStore):
         def write(self, name, rows):

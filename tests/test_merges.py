@@ -51,7 +51,8 @@ def test_an_older_line_does_not_bring_back_links_after_compaction(spark, sources
         store.write(name, star.table(name))
 
     for line in (feed_line(1, listing("cafe", categories=None), "2024-03-01"), feed_line(2, listing("cafe"))):
-        listings.merge_category_links(store, listings.accept_feed(store, sources_of(business_feed=[line]).business_feed))
+        feed = sources_of(business_feed=[line]).business_feed
+        listings.merge_category_links(store, listings.accept_feed(store, feed))
         store.compact("business_category")
         assert store.read("business_category").isEmpty()
     assert_same_rows(store.read("category"), star.table("category"))

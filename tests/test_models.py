@@ -19,14 +19,14 @@ FEATURES = """
     JOIN dim_accessibility USING (business_id)
     JOIN dim_restaurant USING (business_id)
     JOIN businesses USING (business_id)
-    ORDER BY business_id
 """
 
 
 def features_of(source_dir, names):
     """The declared stars and the feature vector of each business, in the order of their ids."""
     rows = sorted(expected_rows(source_dir, FEATURES.format(features=", ".join(names))))
-    return np.array([row[1] for row in rows], dtype=float), np.array([[bool(v) for v in row[2:]] for row in rows], float)
+    numbers = np.array([row[1:] for row in rows], dtype=float)
+    return numbers[:, 0], np.nan_to_num(numbers[:, 1:])
 
 
 def root_mean_square(errors):
@@ -101,6 +101,9 @@ def test_scored_reviews_do_not_teach_the_text_model(star_of):
     found = predictions(taught + scored)
     assert found["liar"] == found["same words"] > found["no letters"] == pytest.approx(3.0, abs=0.01)
     assert set(predictions(scored).values()) == {3.0}
+    assert set(predictions(taught[:1] + scored).values()) == {5.0}
+    wordless = [review("four", text="4", stars=4.0), review("five", text="", stars=5.0)]
+    assert list(predictions(wordless + scored).values()) == pytest.approx([4.5] * 3)
 
 
 def test_recommendations_are_the_best_of_all_pairs(spark, awkward):
@@ -119,7 +122,8 @@ def test_recommendations_are_the_best_of_all_pairs(spark, awkward):
     def score(member, business):
         likes, place = liking[member], places[business]
         bonus = recommend.STATE_BONUS * likes[place[:1]] + recommend.KIND_BONUS * likes[place]
-        return model.mean + leniency.get(member, 0) + quality.get(business, 0) + bonus / (likes[()] + recommend.PRIOR_STARS)
+        predicted = model.mean + leniency.get(member, 0) + quality.get(business, 0)
+        return predicted + bonus / (likes[()] + recommend.PRIOR_STARS)
 
     expected = []
     for member in {row["user_id"] for row in tables["elite_years"]} - {None}:

@@ -65,9 +65,9 @@ def test_copies_are_numbered_across_runs(spark):
 def test_a_merge_gives_the_same_rows_at_once_and_in_steps(any_spark):
     rule = MergeRule(key=["key"], newest_by=["time"], summed=["total"], lowest=["low"], highest=["high"])
     schema = "key string, time int, value string, total long, low int, high int"
-    table = frame(any_spark, schema, [("a", 2, None, 1, 5, 5), (None, None, "old", 1, 1, 1), ("c", 1, "c", 1, 1, 1)])
-    table = table.union(frame(any_spark, schema, [("gone", 1, "x", 4, 1, 1)]))
-    changes = frame(any_spark, schema, [("a", 1, "late", 2, 3, 3), (None, 1, "new", 1, 2, 2), ("gone", 2, "x", -4, 1, 1)])
+    held = [("a", 2, None, 1, 5, 5), (None, None, "old", 1, 1, 1), ("c", 1, "c", 1, 1, 1), ("gone", 1, "x", 4, 1, 1)]
+    arriving = [("a", 1, "late", 2, 3, 3), (None, 1, "new", 1, 2, 2), ("gone", 2, "x", -4, 1, 1)]
+    table, changes = frame(any_spark, schema, held), frame(any_spark, schema, arriving)
     expected = [("a", 2, None, 3, 3, 5), (None, 1, "new", 2, 1, 2), ("c", 1, "c", 1, 1, 1)]
 
     assert_same_rows(rule.apply(changes.union(table)), expected)
@@ -119,9 +119,9 @@ def test_overlap_groups_equal_those_of_all_pairs(spark, min_shared, min_share):
         for item in basket:
             holders[item].add(number)
     links = [
-        (left, right)
-        for left, right in itertools.combinations(holders, 2)
-        if len(holders[left] & holders[right]) >= max(min_shared, min_share * min(len(holders[left]), len(holders[right])))
+        (smaller, larger)
+        for smaller, larger in itertools.combinations(sorted(holders, key=lambda item: len(holders[item])), 2)
+        if len(holders[smaller] & holders[larger]) >= max(min_shared, min_share * len(holders[smaller]))
     ]
 
     table = frame(spark, "basket int, items array<string>", enumerate(baskets))

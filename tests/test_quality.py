@@ -22,7 +22,8 @@ def test_faults_planted_in_stored_tables_are_found(spark, clean, tmp_path):
     tables = LiveStar(clean).tables()
     tables["category"] = tables["category"].where("category_name != 'Bars'")
     tables["service"] = tables["service"].withColumn("service_id", F.lit(7).cast("long"))
-    tables["review"] = tables["review"].withColumns(dict.fromkeys(["review_id", "business_id"], F.lit(None).cast("string")))
+    no_text = F.lit(None).cast("string")
+    tables["review"] = tables["review"].withColumns({"review_id": no_text, "business_id": no_text})
     store = FolderStore(spark, str(tmp_path))
     write_all(store, tables)
     star = StoredStar(store)
@@ -39,7 +40,8 @@ def test_every_source_review_is_either_kept_or_in_the_quarantine(spark, awkward,
     target = FolderStore(spark, str(tmp_path))
     summary = review_audits.review_load(awkward, target)
     quarantine = target.read(review_audits.REVIEW_QUARANTINE)
-    kept = expected_rows(awkward_dir, "SELECT DISTINCT * FROM reviews SEMI JOIN kept_reviews USING (review_id, loaded_at)")
+    kept_as_delivered = "SELECT DISTINCT * FROM reviews SEMI JOIN kept_reviews USING (review_id, loaded_at)"
+    kept = expected_rows(awkward_dir, kept_as_delivered)
 
     assert_same_rows([*rows_of(quarantine.drop("outcome")), *kept], awkward.reviews)
     dropped = summary.where("outcome != 'kept'").groupBy("outcome").sum("row_count")
@@ -55,7 +57,8 @@ def test_heavy_keys_are_exactly_those_on_one_row_in_500(spark, awkward_dir):
 
 def test_length_quantiles_are_lengths_near_the_right_rank(spark, sample_dir):
     lengths = defaultdict(list)
-    for stars, length in expected_rows(sample_dir, "SELECT stars, length(text) FROM current_reviews WHERE text NOTNULL"):
+    statement = "SELECT stars, length(text) FROM current_reviews WHERE text NOTNULL"
+    for stars, length in expected_rows(sample_dir, statement):
         bisect.insort(lengths[stars], length)
     quantiles = queries.approx_text_length_quantiles(spark, sample_dir).collect()
 
@@ -68,7 +71,8 @@ def test_length_quantiles_are_lengths_near_the_right_rank(spark, sample_dir):
 
 def test_release_changes_equal_a_comparison_of_all_rows(spark, awkward, awkward_dir):
     before = contents_of(LiveStar(awkward.replacing(reviews=awkward.reviews.where("year(loaded_at) < 2024"))))
-    after = contents_of(LiveStar(awkward.replacing(businesses=current_listings(awkward.businesses, awkward.business_feed))))
+    listings = current_listings(awkward.businesses, awkward.business_feed)
+    after = contents_of(LiveStar(awkward.replacing(businesses=listings)))
 
     def by_key(table, rows):
         keyed = defaultdict(list)

@@ -75,7 +75,8 @@ def test_a_bad_request_is_refused_before_anything_is_saved(spark, stored, tmp_pa
 def test_parameters_are_never_taken_for_code(clean):
     star = LiveStar(clean)
     assert rows_of(run_report(star, "report_state_businesses", {"state": "' OR '' = '"})) == [(0,)]
-    assert rows_of(run_report(star, "report_monthly_rating", {"business_name": "Joe's"})) == [("bar", "Joe's", 2022, 5, 2.0)]
+    months = run_report(star, "report_monthly_rating", {"business_name": "Joe's"})
+    assert rows_of(months) == [("bar", "Joe's", 2022, 5, 2.0)]
 
 
 def test_the_state_filter_reaches_the_scan(stored):

@@ -2,10 +2,12 @@
 
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
 from starkiln.operators.merging import MergeRule
+from starkiln.session import run_concurrently
 from starkiln.sources import scratch, versioned
 from starkiln.sources.versioned import ConcurrentCommit, VersionedStore
 from tests.support.compare import assert_same_rows
@@ -43,7 +45,8 @@ def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
 def test_an_upsert_tells_which_rows_won_and_which_they_replaced(any_spark, tmp_path):
     store = VersionedStore(any_spark, str(tmp_path))
     store.write("t", frame(any_spark, SCHEMA, [("revised", 1), ("late", 5), ("again", 3), ("untouched", 1)]))
-    upsert = store.upsert("t", frame(any_spark, SCHEMA, [("revised", 2), ("late", 4), ("again", 3), ("new", 1)]), NEWEST)
+    batch = frame(any_spark, SCHEMA, [("revised", 2), ("late", 4), ("again", 3), ("new", 1)])
+    upsert = store.upsert("t", batch, NEWEST)
 
     assert_same_rows(upsert.changes(), [("revised", 2, 1), ("revised", 1, -1), ("new", 1, 1)])
     assert_same_rows(store.read("t"), [("revised", 2), ("late", 5), ("again", 3), ("untouched", 1), ("new", 1)])
@@ -78,6 +81,18 @@ def test_rows_are_staged_in_the_folder_that_the_session_names(spark):
     assert all(folder.removeprefix("file:") in path for path in staged.inputFiles())
 
 
+def test_short_lived_tables_go_at_the_end_of_their_block_and_no_others(spark):
+    def staged_file(_=None):
+        return Path(urlparse(scratch.stage(spark.range(1), "numbers").inputFiles()[0]).path)
+
+    lasting = staged_file()
+    with scratch.short_lived_tables(spark):
+        short_lived = [staged_file(), *run_concurrently(spark, staged_file, ["in a thread"]).values()]
+        assert all(path.exists() for path in short_lived)
+    assert not any(path.exists() for path in short_lived)
+    assert lasting.exists()
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     class ClusterContext:
         master = "yarn"

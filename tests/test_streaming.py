@@ -8,16 +8,14 @@ from pyspark.errors import StreamingQueryException
 from starkiln.catalogue import STREAMS
 from starkiln.sources.feed import FEED_QUARANTINE, current_listings
 from starkiln.sources.raw import Sources
-from starkiln.sources.schemas import REVIEWS
 from starkiln.sources.versioned import VersionedStore
-from starkiln.streaming import checkins, ratings
+from starkiln.streaming import checkins, dimensions, ratings
 from starkiln.streaming.runner import read_stream
-from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.listings import amenities
 from tests.support.awkward import BAD_LINES, awkward_tables
 from tests.support.compare import assert_same_rows, expected_rows
 from tests.support.sessions import without_broadcasts
-from tests.support.tables import write_rows
+from tests.support.tables import review, write_rows
 
 BATCHES = 3
 
@@ -38,7 +36,7 @@ def stores(spark, awkward_dir, tmp_path_factory):
             raise ConnectionError("stopped by the test")
 
     def run(name):
-        table, job = STREAMS[name]
+        table, start, _ = STREAMS[name]
         inbox, root = folder / name / "inbox", str(folder / name / "tables")
         for first in range(BATCHES):
             write_rows(inbox, table, awkward_tables()[table][first::BATCHES])
@@ -47,8 +45,8 @@ def stores(spark, awkward_dir, tmp_path_factory):
         sources = Sources.from_folder(session, awkward_dir)
         for _ in range(2):
             with pytest.raises(StreamingQueryException, match="stopped by the test"):
-                job(rows, sources, root).awaitTermination()
-        job(rows, sources, root).awaitTermination()
+                start(rows, sources, root).awaitTermination()
+        start(rows, sources, root).awaitTermination()
         return VersionedStore(session, root)
 
     folder = tmp_path_factory.mktemp("streams")
@@ -58,13 +56,14 @@ def stores(spark, awkward_dir, tmp_path_factory):
 
 
 def test_reviews(stores, awkward_dir):
-    assert_same_rows(stores["reviews"].result().read("review", REVIEWS), expected_rows(awkward_dir, "FROM kept_reviews"))
+    expected = expected_rows(awkward_dir, "SELECT * FROM kept_reviews")
+    assert_same_rows(dimensions.maintained_reviews(stores["reviews"].result()), expected)
 
 
 def test_services_and_their_quarantine(stores, awkward):
     store = stores["services"].result()
     expected = amenities(current_listings(awkward.businesses, awkward.business_feed), "service")
-    assert_same_rows(store.read("service", TABLES["service"]), expected)
+    assert_same_rows(dimensions.maintained_services(store).drop("source_line_id"), expected)
     assert_same_rows(store.read_unmerged(FEED_QUARANTINE).select("line"), [[line] for line in BAD_LINES])
 
 
@@ -84,3 +83,11 @@ def test_monthly_ratings(stores, awkward_dir):
 def test_daily_checkins(stores, awkward_dir):
     statement = "SELECT state, visited_at::DATE, count(*) FROM visits JOIN businesses USING (business_id) GROUP BY ALL"
     assert_same_rows(checkins.daily_checkins(stores["daily_checkins"].result()), expected_rows(awkward_dir, statement))
+
+
+def test_tables_that_are_ahead_of_the_checkpoint_stop_the_job(spark, clean, tmp_path):
+    inbox, root = tmp_path / "inbox", str(tmp_path / "tables")
+    write_rows(inbox, "reviews", [review("r")])
+    VersionedStore(spark, root).commit({"streams/review": 5})
+    with pytest.raises(StreamingQueryException, match="is at batch 0, but its tables are at 5"):
+        dimensions.maintain_reviews(read_stream(spark, "reviews", str(inbox)), clean, root).awaitTermination()
