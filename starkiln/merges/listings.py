@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.joins import lookup
 from starkiln.operators.merging import MergeRule, latest_per_key
-from starkiln.operators.ordered import dated_versions
 from starkiln.operators.summaries import union_all
 from starkiln.operators.surrogate import with_lasting_id
 from starkiln.sources.feed import FEED_QUARANTINE, LINE_ORDER, split_feed
@@ -27,9 +26,6 @@ LATEST_LINK = MergeRule(key=["business_id", "category_id"], newest_by=LINE_ORDER
 # The line that each business's links come from, which the bridge can't tell once it has none left.
 CATEGORY_LINES = "category_lines"
 
-BUSINESS_HISTORY = "business_history"
-TRACKED_COLUMNS = ("name", "state", "stars", "is_open")
-
 
 def accept_feed(store: VersionedStore, feed: DataFrame) -> DataFrame:
     """Quarantine the feed's bad lines, once each, and return the listings of its good ones."""
@@ -84,14 +80,3 @@ def link_outcomes(before: DataFrame, after: DataFrame, categories: DataFrame) ->
     links = both.groupBy(*LATEST_LINK.key).agg(outcome.alias("outcome"))
     named = lookup(links, categories, "category_id", skewed_like=before)
     return named.select("business_id", "category_name", "category_id", "outcome")
-
-
-def business_history(snapshot: DataFrame, listings: DataFrame) -> DataFrame:
-    """The dated versions of each business's name, state, stars and open status.
-
-    The snapshot row comes first, with no `valid_from`. Lines take their place by time of export, however
-    late they arrived; of lines exported at the same time the last to arrive counts.
-    """
-    lines = latest_per_key(listings, ["business_id", "source_exported_at"], ["source_line_id"])
-    records = union_all([snapshot.select("business_id", *TRACKED_COLUMNS), lines])
-    return dated_versions(records, "business_id", "source_exported_at", TRACKED_COLUMNS)

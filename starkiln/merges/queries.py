@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.merges import listings, reviews, warehouse
+from starkiln.merges import history, listings, reviews, warehouse
 from starkiln.sources.feed import split_feed
 from starkiln.sources.raw import Sources
 from starkiln.sources.stores import write_all
@@ -41,12 +41,10 @@ def merge_business_feed(spark: SparkSession, source_dir: str, target_dir: str |
 
 
 def merge_business_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
-    """Write the dated history of each listing's name, state, stars and open status, and read it back."""
+    """Add the feed to the dated history of each listing's name, state, stars and open status."""
     sources, store = _open(spark, source_dir, target_dir)
     feed_listings, _ = split_feed(sources.business_feed)
-    history = store.write(listings.BUSINESS_HISTORY, listings.business_history(sources.businesses, feed_listings))
-    store.commit()
-    return history
+    return history.merge_history(store, sources.businesses, feed_listings)
 
 
 def merge_category_links(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

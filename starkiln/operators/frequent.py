@@ -5,28 +5,27 @@ from pyspark.sql import functions as F
 
 from starkiln.session import shuffle_partitions
 
-# The smallest share that Spark's frequent-items summary supports, with a factor of two in hand.
-MAX_ONE_IN = 5000
+# With this many buckets per possible heavy value, an ordinary bucket stays far below the threshold.
+BUCKETS_PER_HEAVY_VALUE = 8
 
 
 def heavy_keys(rows: DataFrame, column: str, one_in: int) -> DataFrame:
-    """The non-null values on at least one in `one_in` of all rows, with their exact `row_count`.
+    """The non-null values on at least one in `one_in` of all rows, with their `row_count` and the `total`.
 
-    So the result has at most `one_in` rows. A first pass keeps a Misra-Gries summary of fixed size per
-    core, which misses no heavy value but holds light ones too. A second pass counts only those candidates.
+    A first pass counts rows in a fixed number of hash buckets, like one row of a count-min sketch. A heavy
+    value makes its bucket heavy, so a second pass has only those buckets' values to count exactly. There
+    are at most `one_in` heavy buckets, and at most as many rows in the result.
     """
-    if not 1 <= one_in <= MAX_ONE_IN:
-        raise ValueError(f"one_in must be from 1 to {MAX_ONE_IN}, not {one_in}")
-    values = rows.select(F.col(column).alias("value"))
-    cores = max(rows.sparkSession.sparkContext.defaultParallelism, shuffle_partitions(rows.sparkSession))
-    summary = values.coalesce(cores).freqItems(["value"], 0.5 / one_in)
-    candidates = summary.select(F.explode("value_freqItems").alias("candidate"))
-
-    # All other rows fall into the null group, which leaves at most 2 * one_in + 1 groups.
-    marked = values.join(F.broadcast(candidates), F.col("value") == F.col("candidate"), "left")
-    groups = marked.groupBy("candidate").agg(F.count("*").alias("row_count"))
-    with_total = groups.agg(
-        F.sum("row_count").alias("total"), F.collect_list(F.struct("candidate", "row_count")).alias("groups")
-    ).select("total", F.inline("groups"))
-    is_heavy = F.isnotnull("candidate") & (F.col("row_count") * one_in >= F.col("total"))
-    return with_total.where(is_heavy).select(F.col("candidate").alias(column), "row_count", "total")
+    spark = rows.sparkSession
+    total = rows.select(F.count("*")).scalar()
+
+    def heavy(values: DataFrame, key: str) -> DataFrame:
+        counted = values.groupBy(key).agg(F.count("*").alias("row_count"))
+        return counted.withColumn("total", total).where(F.col("row_count") * one_in >= F.col("total"))
+
+    bucket = F.pmod(F.xxhash64(column), F.lit(BUCKETS_PER_HEAVY_VALUE * one_in))
+    values = rows.where(F.isnotnull(column)).select(column, bucket.alias("_bucket"))
+    # Every task hands on a count per bucket, so few long tasks shuffle less than one task per file.
+    tasks = max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark))
+    heavy_buckets = heavy(values.coalesce(tasks), "_bucket")
+    return heavy(values.join(F.broadcast(heavy_buckets), "_bucket", "left_semi"), column)

@@ -2,14 +2,13 @@
 
 The smaller side is broadcast only after a check of its size. Beyond that size the join is shuffled, and
 hot keys are salted here: adaptive execution splits a skewed join only if both sides come straight from a
-shuffle, which is not so when one of them is an aggregate. After salting it is so, and whatever skew is
-left below the threshold for hot keys falls to adaptive execution.
+shuffle, which is not so when one of them is an aggregate.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.frequent import MAX_ONE_IN, heavy_keys
+from starkiln.operators.frequent import heavy_keys
 from starkiln.session import shuffle_partitions
 from starkiln.sources.scratch import stage
 
@@ -47,10 +46,10 @@ class Salting:
     def __init__(self, rows: DataFrame, key: str):
         self.key = key
         self.columns = [key, "_salt"]
-        self._pieces_of_all = min(2 * shuffle_partitions(rows.sparkSession), MAX_ONE_IN)
+        self._pieces_of_all = 2 * shuffle_partitions(rows.sparkSession)
         pieces = F.ceil(F.col("row_count") * self._pieces_of_all / F.col("total"))
         hot = heavy_keys(rows, key, self._pieces_of_all).select(key, pieces.alias("_pieces"))
-        # At most MAX_ONE_IN rows. Staged so that both sides of a join go by the same list.
+        # At most two rows per shuffle partition. Staged so that both sides of a join go by the same list.
         self._hot = F.broadcast(stage(hot, "hot-keys"))
 
     def spread(self, rows: DataFrame) -> DataFrame:

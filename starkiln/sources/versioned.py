@@ -137,10 +137,10 @@ class VersionedStore:
         """The rows of all parts, replaced ones included. Unlike `read`, this never needs a shuffle."""
         return self._scan(self._table(name))
 
-    def read_matching(self, name: str, keys: DataFrame, key: str) -> DataFrame:
-        """The rows whose `key`, a key column of the table, occurs in `keys`. Only those are merged."""
+    def read_matching(self, name: str, keys: DataFrame, key: str, *, skewed: bool = False) -> DataFrame:
+        """`narrowing.matching` on one of the table's key columns. Only the matching rows are merged."""
         table = self._table(name)
-        rows = matching(self._scan(table), keys, key)
+        rows = matching(self._scan(table), keys, key, skewed=skewed)
         return table.rule.without_deleted(table.rule.apply(rows)) if table.rule else rows
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:

@@ -4,14 +4,16 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starkiln.merges import listings, queries, reviews, warehouse
+from starkiln.merges import history, listings, queries, reviews, warehouse
 from starkiln.plans.load import full_refresh
-from starkiln.sources.feed import FEED_QUARANTINE, current_listings
+from starkiln.sources.feed import FEED_QUARANTINE, current_listings, split_feed
+from starkiln.sources.raw import Sources
 from starkiln.sources.versioned import VersionedStore
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import LiveStar, StoredStar
 from tests.support.awkward import BAD_LINES
 from tests.support.compare import assert_same_rows, rows_of
+from tests.support.results import assert_agrees_with_sql
 from tests.support.stars import assert_same_star
 from tests.support.tables import clean_tables, feed_line, listing, review
 
@@ -58,6 +60,27 @@ def test_an_older_line_does_not_bring_back_links_after_compaction(spark, sources
     assert_same_rows(store.read("category"), star.table("category"))
 
 
+def test_a_history_fed_in_pieces_equals_one_built_at_once(shuffling_spark, awkward_dir, tmp_path):
+    sources = Sources.from_folder(shuffling_spark, awkward_dir)
+    lines, _ = split_feed(sources.business_feed)
+    for remainder in (1, 0):
+        piece = lines.where(F.col("source_line_id") % 2 == remainder)
+        versions = history.merge_history(VersionedStore(shuffling_spark, str(tmp_path)), sources.businesses, piece)
+    assert_agrees_with_sql(queries.merge_business_history, awkward_dir, versions.columns, versions.collect())
+
+
+def test_a_late_line_that_undoes_a_change_removes_its_versions(spark, sources_of, tmp_path):
+    renamed_and_back = [feed_line(1, listing("cafe", name="Typo")), feed_line(2, listing("cafe"), "2024-02-01")]
+    counts = []
+    for feed in (renamed_and_back, [feed_line(3, listing("cafe"))]):
+        sources = sources_of(businesses=[listing("cafe")], business_feed=feed)
+        lines, _ = split_feed(sources.business_feed)
+        versions = rows_of(history.merge_history(VersionedStore(spark, str(tmp_path)), sources.businesses, lines))
+        counts.append(len(versions))
+    assert counts == [3, 1]
+    assert versions == [("cafe", 1, "Cafe", "VQ", 4.0, 1, None, None)]
+
+
 def test_review_batches_resume_after_a_stop_and_survive_a_replay(spark, awkward, tmp_path):
     root = str(tmp_path)
     batches = reviews.batches_by_load_time(awkward.reviews, ["2023-01-01", "2024-01-01"])
