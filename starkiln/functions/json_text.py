@@ -1,6 +1,6 @@
 """Strict JSON parsing on Spark's variant type, and rows written as JSON.
 
-`from_json` is too forgiving to judge a feed by: it takes single quotes and quoted numbers, and it
+`from_json` is too forgiving to validate a feed with: it takes single quotes and quoted numbers, and it
 cannot tell a missing field from a mistyped one.
 """
 

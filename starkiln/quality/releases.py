@@ -8,12 +8,16 @@ from starkiln.operators.summaries import labels, union_all
 from starkiln.quality.constraints import PRIMARY_KEYS
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import Star
+from starkiln.warehouse.storage import to_stored_values
 
 CHANGES = ("inserted", "deleted", "changed", "unchanged")
 
 
 def release_changes(before: Star, after: Star) -> DataFrame:
-    """Per table: how many primary key values were `inserted`, `deleted`, `changed` and left `unchanged`."""
+    """Per table: how many primary key values were `inserted`, `deleted`, `changed` and left `unchanged`.
+
+    Fractions count at the stored precision, so a star that keeps them unrounded is no change by itself.
+    """
     keys = [
         _change_per_key(before.table(table), after.table(table), PRIMARY_KEYS[table]).select(
             F.lit(table).alias("table_name"), "change"
@@ -30,7 +34,7 @@ def _change_per_key(before: DataFrame, after: DataFrame, key: tuple[str, ...]) -
     A key's digests are added for one side and subtracted for the other, which needs no join and also
     serves keys that break their constraint and hold many rows.
     """
-    both = union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))])
+    both = to_stored_values(union_all([before.withColumn("sign", F.lit(-1)), after.withColumn("sign", F.lit(1))]))
     digest = F.xxhash64(row_as_json(before.columns)).cast("decimal(20, 0)")
     change = (
         F.when(F.min("sign") == 1, "inserted")

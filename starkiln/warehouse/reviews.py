@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.cleaning import letters_only, shorter_than
-from starkiln.operators.joins import lookup
+from starkiln.operators.joins import fits_broadcast, lookup
 from starkiln.operators.merging import latest_per_key
+from starkiln.operators.narrowing import narrowed
 from starkiln.warehouse.layout import MAX_TEXT_LENGTH, TABLES
 
 
@@ -60,8 +61,12 @@ def loaded_before(time: str) -> Column:
 
 
 def latest_by_members(reviews: DataFrame, members: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Of the rows written by `members`, the last loaded of each review, with its author's columns."""
-    by_members = lookup(reviews, members, "user_id", skewed_like=skewed_like)
+    """Of the rows written by `members`, the last loaded of each review, with its author's columns.
+
+    If the members are too many to broadcast, other authors' rows are thinned out before the shuffle.
+    """
+    likely = reviews if fits_broadcast(members) else narrowed(reviews, members, "user_id")
+    by_members = lookup(likely, members, "user_id", skewed_like=reviews if skewed_like is None else skewed_like)
     return latest_per_key(by_members, ["review_id"], ["loaded_at"])
 
 

@@ -1,5 +1,7 @@
 """The command line, run within the test session."""
 
+import re
+
 import pytest
 
 from starkiln import cli
@@ -59,6 +61,11 @@ def test_every_query_is_listed_on_one_line(starkiln, capsys):
     assert [line.split()[0] for line in capsys.readouterr().out.splitlines()] == list(folder_queries())
 
 
+def test_every_query_is_documented(pytestconfig):
+    documented = re.findall(r"^\| `(\w+)`", (pytestconfig.rootpath / "QUERIES.md").read_text(), re.MULTILINE)
+    assert documented == list(folder_queries())
+
+
 @pytest.mark.parametrize(
     ("arguments", "complaint"),
     [

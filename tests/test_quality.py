@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkiln.quality import checks, queries, review_audits
 from starkiln.quality.constraints import PRIMARY_KEYS
-from starkiln.quality.releases import CHANGES, release_changes
+from starkiln.quality.releases import release_changes
 from starkiln.sources.feed import current_listings
 from starkiln.sources.stores import FolderStore, write_all
 from starkiln.warehouse.layout import TABLES
@@ -88,8 +88,11 @@ def test_release_changes_equal_a_comparison_of_all_rows(spark, awkward, awkward_
     assert_same_rows(queries.audit_release_changes(spark, awkward_dir), expected)
 
 
-def test_two_more_copies_of_a_row_are_a_change(clean, star_of):
+def test_two_more_copies_of_a_row_are_a_change_but_a_fifth_decimal_is_not(clean, star_of):
     tables = clean_tables()
     tables["elite_years"] += elite("bob", 2021, 2021)
-    changes = release_changes(LiveStar(clean), star_of(**tables))
-    assert rows_of(changes.where("table_name = 'elite'").select(*CHANGES)) == [(0, 0, 1, 2)]
+    tables["businesses"][0]["latitude"] += 0.00001
+    changes = {row.table_name: row[1:] for row in release_changes(LiveStar(clean), star_of(**tables)).collect()}
+
+    assert changes["elite"] == (0, 0, 1, 2)
+    assert changes["business"] == (0, 0, 0, 3)
