@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.catalogue import STREAMS, folder_queries
+from starkiln.merges.members import merge_members
 from starkiln.merges.warehouse import merge_increment, start_warehouse
 from starkiln.plans.database import export_to_database
 from starkiln.plans.landing import extract_tables
@@ -130,6 +131,11 @@ def merge(spark: SparkSession, source: str, root: str) -> None:
     merge_increment(store, sources)
 
 
+def members(spark: SparkSession, source: str, root: str) -> None:
+    """Apply new elite years and changed profiles to a warehouse that `merge` keeps."""
+    merge_members(VersionedStore(spark, root), _sources(spark, source))
+
+
 def stream(spark: SparkSession, job: str, source: str, inbox: str, root: str, every: str | None) -> None:
     """Keep a table current from the files that arrive in a folder."""
     table, start, _ = STREAMS[job]
@@ -204,7 +210,7 @@ def queries() -> None:
 
 
 COMMANDS = (
-    *(extract, load, publish, export, merge, stream, compact, checkins),
+    *(extract, load, publish, export, merge, members, stream, compact, checkins),
     *(check, compare, report, dashboard, sql, streamed, run, queries),
 )
 

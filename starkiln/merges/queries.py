@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starkiln.merges import history, listings, reviews, warehouse
+from starkiln.merges import history, listings, members, reviews, warehouse
 from starkiln.sources.feed import split_feed
 from starkiln.sources.raw import Sources
 from starkiln.sources.stores import write_all
@@ -92,3 +92,17 @@ def merge_warehouse_increment(
         warehouse.start_warehouse(store, sources.replacing(reviews=sources.reviews.where(is_earlier)))
     warehouse.merge_increment(store, sources.replacing(reviews=sources.reviews.where(~is_earlier)))
     return store.read("tendency").drop(*AMENITY_IDS.values(), "refreshed_in")
+
+
+def merge_elite_awards(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, first_new_year: int = 2023
+) -> DataFrame:
+    """Apply the elite years from `first_new_year` on to the star as it stood without them, and show its fact."""
+    sources, store = _open(spark, source_dir, target_dir)
+    if "tendency" not in store:
+        is_earlier = F.isnull("year") | (F.col("year") < first_new_year)
+        earlier = sources.replacing(elite_years=sources.elite_years.where(is_earlier))
+        members.record_members(store, earlier)
+        reviews.start_facts(store, earlier)
+    members.merge_members(store, sources)
+    return store.read("tendency").drop(*AMENITY_IDS.values(), "refreshed_in")

@@ -15,7 +15,10 @@ from starkiln.warehouse import fact
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.reviews import elite_members, kept_reviews, loaded_before, weighted_members
 
-LATEST_LOAD = MergeRule(key=["review_id"], newest_by=["loaded_at"], lowest=["first_batch"], highest=["last_batch"])
+# The same version of a review comes again with a later `year` when its author is awarded another one.
+LATEST_REVIEW = MergeRule(
+    key=["review_id"], newest_by=["loaded_at", "year"], lowest=["first_batch"], highest=["last_batch"]
+)
 
 # `refreshed_in` is the version of the store that last recomputed a fact row, and null for the first load.
 LATEST_REFRESH = MergeRule(key=["business_id"], newest_by=["refreshed_in"])
@@ -30,7 +33,7 @@ def review_rows(extract: DataFrame, elite_years: DataFrame) -> DataFrame:
 
 def merge_reviews(store: VersionedStore, extract: DataFrame, elite_years: DataFrame) -> Upsert:
     """Insert the extract's new reviews and replace revised ones. The caller commits."""
-    return store.upsert("review", review_rows(extract, elite_years), LATEST_LOAD)
+    return store.upsert("review", review_rows(extract, elite_years), LATEST_REVIEW)
 
 
 def batches_by_load_time(reviews: DataFrame, borders: Sequence[str]) -> dict[int, DataFrame]:
@@ -42,7 +45,7 @@ def batches_by_load_time(reviews: DataFrame, borders: Sequence[str]) -> dict[int
 def merge_review_batch(store: VersionedStore, number: int, extract: DataFrame, elite_years: DataFrame) -> None:
     """Merge one numbered batch, and commit it together with the record that it is finished."""
     rows = review_rows(extract, elite_years).withColumns(dict.fromkeys(("first_batch", "last_batch"), F.lit(number)))
-    store.upsert("review", rows, LATEST_LOAD)
+    store.upsert("review", rows, LATEST_REVIEW)
     store.commit({LAST_BATCH: max(number, store.progress.get(LAST_BATCH, number))})
 
 

@@ -1,13 +1,13 @@
 """Keeping the whole star current between full loads.
 
 New feed lines and newly extracted reviews go into every table that they concern in a single commit, so
-readers never see a fact that lags behind its dimensions. Elite status and profiles are taken as unchanged:
-they weigh on all of a member's past reviews, so a change to them calls for a full load.
+readers never see a fact that lags behind its dimensions. Elite years and profiles are taken as unchanged
+here; `starkiln.merges.members` applies changes to those.
 """
 
 import functools
 
-from starkiln.merges import listings, reviews
+from starkiln.merges import listings, members, reviews
 from starkiln.operators.summaries import union_all
 from starkiln.session import run_concurrently
 from starkiln.sources.raw import Sources
@@ -23,6 +23,7 @@ def start_warehouse(store: VersionedStore, sources: Sources) -> None:
     """Store all nine tables in the form that `merge_increment` keeps up to date."""
     star = LiveStar(sources)
     write_all(store, {name: star.table(name) for name in (*LISTING_TABLES, "elite")})
+    members.record_members(store, sources)
     reviews.start_facts(store, sources)
 
 

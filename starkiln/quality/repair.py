@@ -24,20 +24,20 @@ def conforming_sources(sources: Sources) -> tuple[Sources, DataFrame]:
     'too_wide', 'no_year', 'no_account', 'repeated' (all copies but one) or 'no_business'. A parent that
     is set aside takes its children along.
     """
-    businesses = stage(_judged_listings(sources.businesses), "businesses")
+    businesses = stage(_vetted_listings(sources.businesses), "businesses")
     too_wide = any_of(width_tests(sources.reviewers).values())
     reviewers = stage(sources.reviewers.withColumn("reason", F.when(too_wide, "too_wide")), "reviewers")
-    judged = {
+    vetted = {
         "businesses": businesses,
         "reviewers": reviewers,
-        "elite_years": stage(_judged_elite_years(sources.elite_years, reviewers), "elite_years"),
-        "reviews": stage(_judged_reviews(sources.reviews, businesses), "reviews"),
+        "elite_years": stage(_vetted_elite_years(sources.elite_years, reviewers), "elite_years"),
+        "reviews": stage(_vetted_reviews(sources.reviews, businesses), "reviews"),
     }
-    kept = {name: rows.where(F.isnull("reason")).select(*SOURCE_SCHEMAS[name].names) for name, rows in judged.items()}
-    return sources.replacing(**kept), union_all(_set_aside(name, rows) for name, rows in judged.items())
+    kept = {name: _kept(rows).select(*SOURCE_SCHEMAS[name].names) for name, rows in vetted.items()}
+    return sources.replacing(**kept), union_all(_set_aside(name, rows) for name, rows in vetted.items())
 
 
-def _judged_listings(listings: DataFrame) -> DataFrame:
+def _vetted_listings(listings: DataFrame) -> DataFrame:
     """The list of categories is never stored as a whole, so only its names have to fit."""
     too_wide = any_of(
         [
@@ -50,11 +50,12 @@ def _judged_listings(listings: DataFrame) -> DataFrame:
     return listings.withColumn("reason", F.when(too_wide, "too_wide"))
 
 
-def _judged_elite_years(elite_years: DataFrame, reviewers: DataFrame) -> DataFrame:
+def _vetted_elite_years(elite_years: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Each distinct row once for its first copy, and once more for all the others together."""
     counted = elite_years.groupBy("user_id", "year").count()
-    with_accounts = lookup(counted, _kept_keys(reviewers, "user_id"), "user_id", "left", skewed_like=elite_years)
-    reason = F.when(F.isnull("year"), "no_year").when(F.isnull("has_parent"), "no_account")
+    accounts = _kept(reviewers).select("user_id", F.lit(True).alias("has_account"))
+    with_accounts = lookup(counted, accounts, "user_id", "left", skewed_like=elite_years)
+    reason = F.when(F.isnull("year"), "no_year").when(F.isnull("has_account"), "no_account")
 
     def share(why: Column, rows: Column) -> Column:
         return F.struct(why.alias("reason"), rows.cast("long").alias("row_count"))
@@ -63,21 +64,24 @@ def _judged_elite_years(elite_years: DataFrame, reviewers: DataFrame) -> DataFra
     return with_accounts.select("user_id", "year", F.inline(shares)).where(F.col("row_count") > 0)
 
 
-def _judged_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Long texts and authors without elite status break no rule, because the load itself leaves them out."""
-    with_businesses = lookup(reviews, _kept_keys(businesses, "business_id"), "business_id", "left")
-    is_orphan = F.isnotnull("business_id") & F.isnull("has_parent")
-    reason = F.when(is_too_long("review_id"), "too_wide").when(is_orphan, "no_business")
-    return with_businesses.withColumn("reason", reason).drop("has_parent")
+def _vetted_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
+    """Long texts and authors without elite status break no rule, because the load itself leaves them out.
+
+    Reviews are joined to the missing businesses, which are usually few enough to spare the texts a shuffle.
+    """
+    missing = reviews.select("business_id").distinct().join(_kept(businesses), "business_id", "left_anti")
+    reasons = stage(missing.withColumn("reason", F.lit("no_business")), "missing")
+    reason = F.when(is_too_long("review_id"), "too_wide").otherwise(F.col("reason"))
+    return lookup(reviews, reasons, "business_id", "left").withColumn("reason", reason)
 
 
-def _kept_keys(judged: DataFrame, key: str) -> DataFrame:
-    return judged.where(F.isnull("reason")).select(key, F.lit(True).alias("has_parent"))
+def _kept(vetted: DataFrame) -> DataFrame:
+    return vetted.where(F.isnull("reason"))
 
 
-def _set_aside(table: str, judged: DataFrame) -> DataFrame:
-    row_count = F.col("row_count") if "row_count" in judged.columns else F.lit(1).cast("long")
-    return judged.where(F.isnotnull("reason")).select(
+def _set_aside(table: str, vetted: DataFrame) -> DataFrame:
+    row_count = F.col("row_count") if "row_count" in vetted.columns else F.lit(1).cast("long")
+    return vetted.where(F.isnotnull("reason")).select(
         F.lit(table).alias("source_table"),
         "reason",
         row_as_json(SOURCE_SCHEMAS[table].names).alias("record"),

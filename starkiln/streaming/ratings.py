@@ -11,7 +11,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.functions.means import UNITS_PER_ONE, as_stored, in_units
 from starkiln.functions.times import month_start
-from starkiln.merges.reviews import LATEST_LOAD
 from starkiln.operators.merging import MergeRule
 from starkiln.operators.narrowing import narrowed
 from starkiln.operators.summaries import union_all
@@ -20,6 +19,7 @@ from starkiln.sources.versioned import VersionedStore
 from starkiln.streaming.runner import start_job
 from starkiln.warehouse.reviews import elite_members, has_storable_text, latest_by_members, weighted_members
 
+LATEST_LOAD = MergeRule(key=["review_id"], newest_by=["loaded_at"])
 MONTH_TOTALS = MergeRule(key=["business_id", "month_start"], summed=["reviews", "rated", "stars"])
 BUSINESS_TOTALS = MergeRule(key=["business_id"], summed=["weight", "stars"])
 STATE_TOTALS = MergeRule(key=["state"], summed=["rated_businesses", "rating_units"])

@@ -11,6 +11,7 @@ from starkiln.sources.scratch import CHECKPOINT_SETTING
 from starkiln.warehouse.star import LiveStar
 from tests.support.awkward import awkward_tables
 from tests.support.sessions import without_broadcasts
+from tests.support.stars import at_four_decimals, contents_of
 from tests.support.tables import clean_tables, write_sources
 
 # The tests run thousands of tiny jobs, which spend their time on setting up and not on rows.
@@ -64,6 +65,12 @@ def clean_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("clean"), **clean_tables())
 
 
+@pytest.fixture(scope="session")
+def clean_contents(spark, clean_dir):
+    """The rows that every kind of load should store for the clean tables."""
+    return at_four_decimals(contents_of(LiveStar.from_folder(spark, clean_dir)))
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory):
     return write_sources(tmp_path_factory.mktemp("empty"))

@@ -1,5 +1,7 @@
 """Comparing whole warehouses."""
 
+from collections.abc import Mapping
+
 from starkiln.session import run_concurrently
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import Star
@@ -10,7 +12,14 @@ def contents_of(star: Star) -> dict[str, list[tuple]]:
     return run_concurrently(star.spark, lambda name: rows_of(star.table(name)), TABLES)
 
 
-def assert_same_star(found: Star, expected: Star, tables=TABLES, tolerance: float = 1e-9) -> None:
-    found_rows, expected_rows = contents_of(found), contents_of(expected)
-    for name in tables:
-        assert_same_rows(found_rows[name], expected_rows[name], tolerance)
+def at_four_decimals(contents: Mapping[str, list[tuple]]) -> dict[str, list[tuple]]:
+    def rounded(row: tuple) -> tuple:
+        return tuple(round(value, 4) if isinstance(value, float) else value for value in row)
+
+    return {name: [rounded(row) for row in rows] for name, rows in contents.items()}
+
+
+def assert_star_holds(star: Star, expected: Mapping[str, list[tuple]]) -> None:
+    found = contents_of(star)
+    for name, rows in expected.items():
+        assert_same_rows(found[name], rows)

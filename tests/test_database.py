@@ -11,11 +11,11 @@ from starkiln.plans.landing import RELATIONAL_TABLES, extract_tables
 from starkiln.plans.load import full_refresh
 from starkiln.sources.jdbc import JdbcStore, JdbcTable
 from starkiln.sources.raw import Sources
-from starkiln.sources.stores import FolderStore
+from starkiln.sources.stores import FolderStore, write_all
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import LiveStar, StoredStar
 from tests.support.compare import assert_same_rows
-from tests.support.stars import assert_same_star
+from tests.support.stars import assert_star_holds
 
 
 @pytest.fixture
@@ -39,25 +39,26 @@ def test_an_extract_over_several_connections_brings_every_row_once(spark, databa
         assert_same_rows(staging.read(name), awkward.table(name))
 
 
-def test_a_load_from_database_to_database_equals_one_between_folders(spark, database, clean, tmp_path):
+def test_a_load_can_run_from_database_to_database(database, clean, clean_contents):
     for name in RELATIONAL_TABLES:
         database.write(name, clean.table(name))
-    folders = FolderStore(spark, str(tmp_path))
     full_refresh(Sources(database, businesses=clean.businesses), database)
-    full_refresh(clean, folders)
-    assert_same_star(StoredStar(database), StoredStar(folders))
+    assert_star_holds(StoredStar(database), clean_contents)
 
 
-def test_an_export_declares_keys_that_hold_and_can_be_repeated(database, clean, awkward):
-    database = replace(database, text_width=4000)
+def test_an_export_declares_keys_that_hold_and_can_be_repeated(spark, database, clean, clean_contents, tmp_path):
+    database, folder = replace(database, text_width=4000), FolderStore(spark, str(tmp_path))
+    write_all(folder, LiveStar(clean).tables())
     for _ in range(2):
-        assert_same_rows(export_to_database(LiveStar(clean), database), [(name, 3) for name in TABLES])
+        assert_same_rows(export_to_database(StoredStar(folder), database), [(name, 3) for name in TABLES])
 
     with pytest.raises(Py4JJavaError, match="violation of foreign key constraint"):
         database.execute(["DELETE FROM business"])
-    with pytest.raises(BrokenWarehouse):
-        export_to_database(LiveStar(awkward), database)
-    assert_same_star(StoredStar(database), LiveStar(clean), tolerance=5e-5)
+
+    folder.write("business", LiveStar(clean).table("business").where("business_id != 'shop'"))
+    with pytest.raises(BrokenWarehouse, match="a row of tendency breaks FK1_TENDENCY"):
+        export_to_database(StoredStar(folder), database)
+    assert_star_holds(StoredStar(database), clean_contents)
 
 
 def test_a_connection_file_takes_secrets_from_the_environment(spark, tmp_path, monkeypatch):

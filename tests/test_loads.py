@@ -10,15 +10,12 @@ from starkiln.sources.schemas import SchemaMismatch
 from starkiln.sources.stores import CatalogStore, FolderStore
 from starkiln.sources.versioned import VersionedStore
 from starkiln.warehouse.layout import BUCKET_COLUMNS, LISTING_TABLES, TABLES
-from starkiln.warehouse.star import LiveStar, StoredStar
+from starkiln.warehouse.star import StoredStar
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.sessions import plan_of
-from tests.support.stars import assert_same_star
+from tests.support.stars import assert_star_holds
 from tests.support.tables import clean_tables, elite, frame, listing, review
 
-# Stored fractions have four decimals.
-STORAGE_ERROR = 5e-5
-
 
 class Stopped(Exception):
     pass
@@ -46,7 +43,7 @@ def broken_tables() -> dict[str, list[dict]]:
     return tables
 
 
-def test_a_refresh_from_json_lines_replaces_everything_in_stored_values(spark, awkward, clean, tmp_path):
+def test_a_refresh_from_json_lines_replaces_everything(spark, awkward, clean, clean_contents, tmp_path):
     target = FolderStore(spark, str(tmp_path / "warehouse"))
     load.full_refresh(awkward, target)
     lines = tmp_path / "businesses.json"
@@ -54,12 +51,12 @@ def test_a_refresh_from_json_lines_replaces_everything_in_stored_values(spark, a
     summary = load.full_refresh(clean.with_json_lines(businesses=str(lines)), target)
 
     assert_same_rows(summary, [(name, 3, len(columns)) for name, columns in TABLES.items()])
-    assert_same_star(StoredStar(target), LiveStar(clean), tolerance=STORAGE_ERROR)
+    assert_star_holds(StoredStar(target), clean_contents)
     assert rows_of(target.read("service").select("outdoor_seating")) == [(0,), (0,), (1,)]
     assert (4.3333,) in rows_of(target.read("tendency").select("average_stars"))
 
 
-def test_a_stopped_load_resumes_without_touching_finished_tables(spark, clean, tmp_path):
+def test_a_stopped_load_resumes_without_touching_finished_tables(spark, clean, clean_contents, tmp_path):
     def attempt(store_type):
         journal = VersionedStore(spark, str(tmp_path / "journal"))
         return load.resumable_load(clean, store_type(spark, str(tmp_path)), "monday", journal)
@@ -71,20 +68,20 @@ def test_a_stopped_load_resumes_without_touching_finished_tables(spark, clean, t
 
     assert_same_rows(summary, [(name, 3, 1 if name in LISTING_TABLES else 2) for name in TABLES])
     assert [files_in(tmp_path, f"{name}.parquet/*") for name in LISTING_TABLES] == finished
-    assert_same_star(StoredStar(FolderStore(spark, str(tmp_path))), LiveStar(clean), tolerance=STORAGE_ERROR)
+    assert_star_holds(StoredStar(FolderStore(spark, str(tmp_path))), clean_contents)
 
     complete = files_in(tmp_path)
     assert rows_of(attempt(FolderStore)) == summary
     assert files_in(tmp_path) == complete
 
 
-def test_a_blocked_release_leaves_the_earlier_one_and_names_the_broken_rules(spark, clean, sources_of, tmp_path):
+def test_a_blocked_release_leaves_the_earlier_one_and_says_why(spark, clean, clean_contents, sources_of, tmp_path):
     root = str(tmp_path)
     assert_same_rows(publish.validated_publish(clean, root), [(name, 3, 0, True) for name in TABLES])
     blocked = publish.validated_publish(sources_of(**broken_tables()), root).collect()
 
     assert not any(row.published for row in blocked)
-    assert_same_star(StoredStar(VersionedStore(spark, root)), LiveStar(clean), tolerance=STORAGE_ERROR)
+    assert_star_holds(StoredStar(VersionedStore(spark, root)), clean_contents)
     bad = publish.quarantine_of(spark, root).read(publish.BAD_ROWS)
     expected = [
         ("business", ["WIDTH_ADDRESS"]),
@@ -95,11 +92,11 @@ def test_a_blocked_release_leaves_the_earlier_one_and_names_the_broken_rules(spa
     assert json.loads(bad.where("table_name = 'business'").first().record)["address"] == "x" * 4001
 
 
-def test_a_repaired_release_is_published_and_accounts_for_what_it_left_out(spark, clean, sources_of, tmp_path):
+def test_a_repaired_release_is_published_and_accounts_for_what_it_left_out(spark, clean_contents, sources_of, tmp_path):
     root = str(tmp_path)
     publish.repaired_publish(sources_of(**broken_tables()), root)
 
-    assert_same_star(StoredStar(VersionedStore(spark, root)), LiveStar(clean), tolerance=STORAGE_ERROR)
+    assert_star_holds(StoredStar(VersionedStore(spark, root)), clean_contents)
     expected = [
         ("businesses", "too_wide", 1),
         ("elite_years", "repeated", 2),

@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from starkiln.merges import history, listings, queries, reviews, warehouse
+from starkiln.merges import history, listings, members, queries, reviews, warehouse
 from starkiln.plans.load import full_refresh
 from starkiln.sources.feed import FEED_QUARANTINE, current_listings, split_feed
 from starkiln.sources.raw import Sources
@@ -14,8 +14,8 @@ from starkiln.warehouse.star import LiveStar, StoredStar
 from tests.support.awkward import BAD_LINES
 from tests.support.compare import assert_same_rows, rows_of
 from tests.support.results import assert_agrees_with_sql
-from tests.support.stars import assert_same_star
-from tests.support.tables import clean_tables, feed_line, listing, review
+from tests.support.stars import assert_star_holds, contents_of
+from tests.support.tables import clean_tables, elite, feed_line, listing, review, reviewer
 
 
 def test_increments_in_any_order_end_as_a_full_load_does(spark, awkward, tmp_path):
@@ -33,9 +33,10 @@ def test_increments_in_any_order_end_as_a_full_load_does(spark, awkward, tmp_pat
     store = VersionedStore(spark, root)
     full_load = LiveStar(awkward.replacing(businesses=current_listings(awkward.businesses, awkward.business_feed)))
     assert store.version == 4
-    assert_same_star(StoredStar(store), full_load, tables=TABLES.keys() - {"category"})
-    for earlier in (full_load, LiveStar(awkward)):
-        assert set(rows_of(earlier.table("category"))) <= set(rows_of(StoredStar(store).table("category")))
+    expected = contents_of(full_load)
+    categories = {*expected.pop("category"), *rows_of(LiveStar(awkward).table("category"))}
+    assert_star_holds(StoredStar(store), expected)
+    assert categories <= set(rows_of(StoredStar(store).table("category")))
     assert_same_rows(store.read(FEED_QUARANTINE).select("line"), [[line] for line in BAD_LINES])
 
 
@@ -114,6 +115,22 @@ def test_a_moved_review_rewrites_the_facts_of_both_businesses_and_no_others(spar
     assert rows_of(rewritten.select("business_id")) == [("bar",), ("cafe",)]
 
 
+def test_new_members_and_changed_profiles_end_as_a_full_load_does(spark, sources_of, tmp_path):
+    tables = clean_tables()
+    tables["reviews"].append(review("r2", loaded_at="2022-06-01", user_id="cy", business_id="shop", stars=1.0))
+    before = sources_of(**tables)
+    tables["elite_years"] += [*elite("ann", 2022), *elite("cy", None)]
+    tables["reviewers"] = [reviewer("ann", 4.5), reviewer("bob", 1.5)]
+    after = sources_of(**tables)
+
+    store = VersionedStore(spark, str(tmp_path))
+    warehouse.start_warehouse(store, before)
+    members.merge_members(store, after)
+    with pytest.raises(members.StatusWithdrawn):
+        members.merge_members(store, before)
+    assert_star_holds(StoredStar(VersionedStore(spark, str(tmp_path))), contents_of(LiveStar(after)))
+
+
 def test_merging_the_same_feed_again_changes_nothing(spark, awkward_dir, tmp_path):
     first = rows_of(queries.merge_business_feed(spark, awkward_dir, str(tmp_path)))
     assert rows_of(queries.merge_business_feed(spark, awkward_dir, str(tmp_path))) == first
