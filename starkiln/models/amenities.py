@@ -1,23 +1,26 @@
 """Models of businesses as vectors of yes-or-no amenities.
 
-Such vectors take at most 2 ** 7 or 2 ** 12 values, however many businesses there are. One aggregate on
-the cluster therefore yields complete sufficient statistics, and no model needs a second pass to fit.
+Such vectors take at most 2 ** 7 or 2 ** 12 values, however many businesses there are. One aggregate counts
+the businesses with each such *pattern*, and the models are fitted to the patterns with those weights.
 """
 
+import operator
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.operators.summaries import small_table
+from starkiln.sources.scratch import stage_and_measure
 from starkiln.warehouse.layout import ACCESSIBILITY_FLAGS, RESTAURANT_FLAGS, SERVICE_FLAGS
 from starkiln.warehouse.star import Star
 
 EFFECT_FEATURES = (*SERVICE_FLAGS, *ACCESSIBILITY_FLAGS, "free_wifi")
 SEGMENT_FEATURES = (*EFFECT_FEATURES, *(name for name in RESTAURANT_FLAGS if name != "price_range"))
 
-RESTARTS = 10
 MAX_PASSES = 300
 
 
@@ -30,20 +33,20 @@ def amenity_effects(star: Star, penalty: float = 1.0) -> DataFrame:
         _with_pattern(star, EFFECT_FEATURES, "stars")
         .where(F.isnotnull("stars"))
         .groupBy("pattern")
-        .agg(F.count("*"), F.sum("stars"))
+        .agg(_vector(EFFECT_FEATURES), F.count("*"), F.sum("stars"))
         .collect()
     )
     schema = "term string, coefficient double, business_count bigint"
     if not patterns:
         return small_table(star.spark, schema, [])
 
-    codes, counts, stars = np.array(sorted(patterns), dtype=float).T
-    design = np.column_stack([np.ones(len(codes)), _vectors(codes, len(EFFECT_FEATURES))])
+    _, vectors, counts, stars = map(np.array, zip(*sorted(patterns), strict=True))
+    design = np.column_stack([np.ones(len(patterns)), vectors])
     normal_matrix = design.T @ (design * counts[:, None]) + np.diag([0.0] + [penalty] * len(EFFECT_FEATURES))
-    coefficients = np.linalg.solve(normal_matrix, design.T @ stars)
-    business_counts = (design.T @ counts).astype(int)
+    coefficients = np.linalg.solve(normal_matrix, design.T @ stars).tolist()
+    business_counts = (design.T @ counts).astype(int).tolist()
     terms = ["intercept", *EFFECT_FEATURES]
-    return small_table(star.spark, schema, zip(terms, coefficients.tolist(), business_counts.tolist()))
+    return small_table(star.spark, schema, zip(terms, coefficients, business_counts, strict=True))
 
 
 def business_segments(star: Star, segments: int = 8, seed: int = 0) -> DataFrame:
@@ -53,18 +56,32 @@ def business_segments(star: Star, segments: int = 8, seed: int = 0) -> DataFrame
     segment's mean. The outcome depends on the businesses and the seed only, not on their order.
     """
     businesses = _with_pattern(star, SEGMENT_FEATURES)
-    codes, counts = np.array(sorted(businesses.groupBy("pattern").count().collect()), dtype=int).reshape(-1, 2).T
-    assigned, distances = _weighted_k_means(_vectors(codes, len(SEGMENT_FEATURES)), counts, segments, seed)
-    by_pattern = small_table(
-        star.spark,
-        "pattern int, segment int, distance double",
-        zip(codes.tolist(), assigned.tolist(), distances.tolist()),
-    )
-    return businesses.join(F.broadcast(by_pattern), "pattern", "left").select(
+    by_pattern = _segment_patterns(businesses.groupBy("pattern").count(), segments, seed)
+    return businesses.join(F.broadcast(by_pattern), "pattern").select(
         "business_id", F.bit_count("pattern").alias("amenity_count"), "segment", "distance"
     )
 
 
+def _segment_patterns(counted: DataFrame, segments: int, seed: int) -> DataFrame:
+    # The starting centres are drawn per partition, so the few patterns are put in one, in a fixed order.
+    in_order = counted.repartition(1).sortWithinPartitions("pattern")
+    patterns, found = stage_and_measure(in_order, "patterns", patterns=F.count("*"))
+    if found["patterns"] <= segments:
+        own_segment = F.monotonically_increasing_id().cast("int")
+        return patterns.select("pattern", own_segment.alias("segment"), F.lit(0.0).alias("distance"))
+
+    vector = _vector(SEGMENT_FEATURES)
+    points = patterns.withColumn("features", array_to_vector(vector))
+    # The default start can come up with fewer than k centres among few points, which the fit doesn't survive.
+    model = KMeans(
+        k=segments, weightCol="count", predictionCol="segment", initMode="random", seed=seed, tol=0, maxIter=MAX_PASSES
+    ).fit(points)
+    centre = F.lit([centre.tolist() for centre in model.clusterCenters()])[F.col("segment")]
+    squares = F.zip_with(vector, centre, lambda value, mean: (value - mean) ** 2)
+    distance = F.aggregate(squares, F.lit(0.0), operator.add)
+    return model.transform(points).select("pattern", "segment", distance.alias("distance"))
+
+
 def _with_pattern(star: Star, features: Sequence[str], *columns: str) -> DataFrame:
     """Businesses with their features packed into the bits of `pattern`, the first feature lowest."""
     flags = [name for name in features if name != "free_wifi"]
@@ -73,41 +90,6 @@ def _with_pattern(star: Star, features: Sequence[str], *columns: str) -> DataFra
     return rows.select("business_id", *columns, pattern.alias("pattern"))
 
 
-def _vectors(codes: np.ndarray, width: int) -> np.ndarray:
-    return (codes.astype(int)[:, None] >> np.arange(width) & 1).astype(float)
-
-
-def _weighted_k_means(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each distinct point's cluster and squared distance to its mean, from the best of several starts."""
-    if len(points) <= k:
-        return np.arange(len(points)), np.zeros(len(points))
-    random = np.random.default_rng(seed)
-    fits = [_settle(points, weights, _far_apart(points, weights, k, random)) for _ in range(RESTARTS)]
-    return min(fits, key=lambda fit: fit[1] @ weights)
-
-
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((points[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
-
-
-def _far_apart(points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
-    """Starting centres by k-means++."""
-    chosen = [random.choice(len(points), p=weights / weights.sum())]
-    while len(chosen) < k:
-        pull = weights * _squared_distances(points, points[chosen]).min(axis=1)
-        chosen.append(random.choice(len(points), p=pull / pull.sum()))
-    return points[chosen]
-
-
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lloyd's iteration, until no point changes its cluster."""
-    assigned = np.full(len(points), -1)
-    for _ in range(MAX_PASSES):
-        nearest = _squared_distances(points, centres).argmin(axis=1)
-        if np.array_equal(nearest, assigned):
-            break
-        assigned = nearest
-        for cluster in np.unique(assigned):
-            inside = assigned == cluster
-            centres[cluster] = np.average(points[inside], axis=0, weights=weights[inside])
-    return assigned, ((points - centres[assigned]) ** 2).sum(axis=1)
+def _vector(features: Sequence[str]) -> Column:
+    """`pattern` unpacked into an array of ones and zeros."""
+    return F.array(*(F.getbit("pattern", F.lit(bit)).cast("double") for bit in range(len(features))))

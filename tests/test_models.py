@@ -75,6 +75,12 @@ def test_segments_are_tight_settled_and_independent_of_row_order(spark, sample_d
     assert sorted(amenities.business_segments(reordered).collect()) == rows
 
 
+def test_fewer_patterns_than_segments_get_a_segment_each(clean):
+    rows = {row.business_id: row for row in amenities.business_segments(LiveStar(clean)).collect()}
+    assert rows["bar"].segment == rows["shop"].segment != rows["cafe"].segment
+    assert {(row.amenity_count, row.distance) for row in rows.values()} == {(0, 0.0), (2, 0.0)}
+
+
 def test_text_predicts_held_out_stars_better_than_their_mean(spark, sample_dir):
     [(mean,)] = expected_rows(sample_dir, "SELECT avg(stars) FROM kept_reviews WHERE year(date) < 2023")
     rows = queries.model_stars_from_text(spark, sample_dir).collect()
