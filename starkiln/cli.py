@@ -74,6 +74,7 @@ class UsageError(ValueError):
 
 
 def open_store(spark: SparkSession, address: str) -> TableStore:
+    """The store at an address in one of the four forms above."""
     kind, _, place = address.partition(":")
     match kind:
         case "versioned":
@@ -216,6 +217,7 @@ COMMANDS = (
 
 
 def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command, in the active Spark session if there is one, and return its exit code."""
     parser = argparse.ArgumentParser("starkiln", description=__doc__, formatter_class=argparse.RawTextHelpFormatter)
     subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
     for command in COMMANDS:

@@ -7,4 +7,5 @@ FEWEST_STARS, NEUTRAL_STARS, MOST_STARS = 1.0, 3.0, 5.0
 
 
 def within_scale(stars: Column) -> Column:
+    """The stars, clipped to the ends of the scale."""
     return F.least(F.greatest(stars, F.lit(FEWEST_STARS)), F.lit(MOST_STARS))

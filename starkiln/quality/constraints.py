@@ -19,6 +19,7 @@ PRIMARY_KEYS = {
 
 
 def primary_key_name(table: str) -> str:
+    """What the table's primary key is called in DDL and among a bad row's broken rules."""
     return f"PK_{table.upper()}"
 
 

@@ -35,4 +35,5 @@ def state_elite(star: Star, state: str) -> DataFrame:
 
 
 def businesses_in(star: Star, state: str, *columns: str) -> DataFrame:
+    """`star.businesses(*columns)` for one state."""
     return star.businesses("state", *columns).where(F.col("state") == F.lit(state))

@@ -19,6 +19,7 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small UTF-8 file."""
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
     try:

@@ -31,6 +31,7 @@ WEEKDAYS = ("Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday",
 
 
 def struct_of(**fields: DataType) -> StructType:
+    """A schema of nullable fields in the order given."""
     return StructType([StructField(name, data_type) for name, data_type in fields.items()])
 
 

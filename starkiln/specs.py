@@ -33,6 +33,7 @@ SHARED_DEFINITIONS = (
 
 
 def spec_path(query: Callable) -> Path:
+    """Where the query's SQL lies, if it has any."""
     return Path(inspect.getfile(query)).parent / "sql" / f"{query.__name__}.sql"
 
 

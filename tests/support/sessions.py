@@ -1,4 +1,4 @@
-"""Making small tables take the plans of large ones, and looking at plans."""
+"""Making a local session behave like a cluster, and looking at plans."""
 
 import contextlib
 import io
@@ -20,6 +20,12 @@ def without_coalescing(spark: SparkSession) -> SparkSession:
     return session
 
 
+def lose_shuffle_output(spark: SparkSession) -> None:
+    """Make Spark forget all shuffle files, as it does those of a lost executor."""
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+
+
 def plan_of(rows: DataFrame) -> str:
     with contextlib.redirect_stdout(io.StringIO()) as printed:
         rows.explain("formatted")

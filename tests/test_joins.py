@@ -7,7 +7,7 @@ from starkiln.operators.frequent import heavy_keys
 from starkiln.operators.joins import LOOKUP_KINDS, RepeatedLookup, fits_broadcast, lookup
 from starkiln.operators.narrowing import matching, sift
 from tests.support.compare import assert_same_rows, rows_of
-from tests.support.sessions import without_coalescing
+from tests.support.sessions import lose_shuffle_output, without_coalescing
 from tests.support.tables import frame
 
 ROWS = 6000
@@ -41,6 +41,16 @@ def test_hot_and_null_keys_are_split_even_if_their_rows_are_identical(spark):
     assert largest_piece <= ROWS / 6
 
 
+def test_a_salted_join_that_is_recomputed_halfway_neither_loses_nor_doubles_rows(spark):
+    session = without_coalescing(spark)
+    rows, table = skewed_rows(session), names(session)
+    joined, found = lookup(rows, table, "key", "left").rdd, []
+    for first in range(2):
+        found += spark.sparkContext.runJob(joined, list, list(range(first, joined.getNumPartitions(), 2)))
+        lose_shuffle_output(spark)
+    assert_same_rows(found, rows.join(table, "key", "left"))
+
+
 def test_only_tables_within_the_threshold_are_broadcast(spark, shuffling_spark):
     assert fits_broadcast(spark.range(1000))
     assert not fits_broadcast(spark.range(10**9))
