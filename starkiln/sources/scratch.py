@@ -45,14 +45,22 @@ def _application_folder(spark: SparkSession) -> TemporaryFolder:
 
 
 @contextlib.contextmanager
-def short_lived_tables(spark: SparkSession) -> Iterator[None]:
-    """Remove at the end of the block what was staged within it, so that an endless job doesn't fill the disk."""
-    folder = TemporaryFolder(spark, shared_folder(spark))
+def _staging_into(folder: TemporaryFolder) -> Iterator[None]:
     token = _short_lived_folder.set(folder)
     try:
         yield
     finally:
         _short_lived_folder.reset(token)
+
+
+@contextlib.contextmanager
+def short_lived_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove at the end of the block what was staged within it, so that an endless job doesn't fill the disk."""
+    folder = TemporaryFolder(spark, shared_folder(spark))
+    try:
+        with _staging_into(folder):
+            yield
+    finally:
         folder.remove()
 
 
@@ -78,3 +86,28 @@ def stage_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tupl
     observation = Observation()
     observed = rows.observe(observation, *(measure.alias(name) for name, measure in measures.items()))
     return stage(observed, purpose), observation.get
+
+
+class Rounds:
+    """The states of an iteration. Each is staged, and removed again as soon as the next one is written."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark, self._parent = spark, scratch_path(spark, "rounds")
+        self._latest: TemporaryFolder | None = None
+
+    def stage_and_measure(self, rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
+        with self._next_round():
+            return stage_and_measure(rows, purpose, **measures)
+
+    def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
+        with self._next_round():
+            return stage(rows, purpose)
+
+    @contextlib.contextmanager
+    def _next_round(self) -> Iterator[None]:
+        folder = TemporaryFolder(self._spark, self._parent)
+        with _staging_into(folder):
+            yield
+        if self._latest is not None:
+            self._latest.remove()
+        self._latest = folder
