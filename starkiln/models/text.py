@@ -14,15 +14,15 @@ from starkiln.warehouse.star import Star
 WORD_BUCKETS = 1 << 16
 PENALTY = 1.0
 
-# Each pass reads all training reviews; later ones improve the held-out error by less than a hundredth.
-TRAINING_PASSES = 15
+# MLlib insists on a limit to its passes. With the largest that it takes, only convergence ends the fit.
+NO_LIMIT = 2**31 - 1
 
 
-def stars_from_text(star: Star, first_scored_year: int = 2023) -> DataFrame:
+def stars_from_text(star: Star, first_scored_year: int = 2023, tolerance: float = 1e-6) -> DataFrame:
     """Learn from the reviews before a year, and give `predicted_stars` to those from that year on.
 
     The model is a ridge regression on which words a review contains, scaled to unit length so that long
-    and short reviews are comparable.
+    and short reviews are comparable. It is fitted until further passes improve the loss by less than `tolerance`.
     """
     dated = star.reviews().where(F.isnotnull("date"))
     reviews = dated.select(
@@ -40,7 +40,8 @@ def stars_from_text(star: Star, first_scored_year: int = 2023) -> DataFrame:
             regParam=PENALTY / found["examples"],
             standardization=False,
             solver="l-bfgs",
-            maxIter=TRAINING_PASSES,
+            maxIter=NO_LIMIT,
+            tol=tolerance,
         )
         predicted = regression.fit(features.where(teaches)).transform(scored)
     else:
