@@ -1,13 +1,12 @@
 """Intermediate tables in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import contextlib
-import functools
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextvars import ContextVar
+from pathlib import Path
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from starkiln.sources.files import TemporaryFolder
@@ -18,22 +17,14 @@ _application_folders: dict[tuple[str, str], TemporaryFolder] = {}
 _short_lived_folder: ContextVar[TemporaryFolder | None] = ContextVar("short_lived_folder", default=None)
 
 
-@functools.cache
-def _local_checkpoint_dir(context: SparkContext) -> str:
-    if not context.master.startswith("local"):
-        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="starkiln-"))
-    return context.getCheckpointDir()
-
-
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a session on a single machine may leave it unset."""
     context = spark.sparkContext
-    return (
-        spark.conf.get(CHECKPOINT_SETTING, None)
-        or context.getCheckpointDir()
-        or _local_checkpoint_dir(context)
-    )
+    if folder := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return folder
+    if context.master.partition("[")[0] != "local":
+        raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
+    return Path(tempfile.gettempdir()).as_uri()
 
 
 def _application_folder(spark: SparkSession) -> TemporaryFolder:
