@@ -21,6 +21,12 @@ def fits_broadcast(table: DataFrame) -> bool:
     return limit >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
 
 
+def with_known_size(table: DataFrame) -> DataFrame:
+    """The table, staged if it comes from an `explode`, which Spark's estimates take for adding no rows."""
+    explodes = "Generate " in table._jdf.queryExecution().analyzed().toString()
+    return stage(table, "sized") if explodes else table
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, skewed_like: DataFrame | None = None
 ) -> DataFrame:
@@ -31,6 +37,7 @@ def lookup(
     """
     if how not in LOOKUP_KINDS:
         raise ValueError(f"how must be one of {LOOKUP_KINDS}, not {how!r}")
+    table = with_known_size(table)
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     salting = Salting(rows if skewed_like is None else skewed_like, key)

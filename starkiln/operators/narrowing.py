@@ -10,7 +10,7 @@ import functools
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.joins import fits_broadcast, lookup
+from starkiln.operators.joins import fits_broadcast, lookup, with_known_size
 
 # At most this many rows are broadcast. They turn away 99% of strangers at ten million keys.
 SIEVE_WORDS = 1 << 21
@@ -19,7 +19,7 @@ SIEVE_BITS_PER_KEY = 5
 
 def matching(rows: DataFrame, keys: DataFrame, key: str, *, skewed: bool = False) -> DataFrame:
     """Exactly the rows whose `key` occurs in `keys`. Set `skewed` if a key can have many rows."""
-    keys = keys.select(key)
+    keys = with_known_size(keys.select(key))
     if fits_broadcast(keys):
         return rows.join(F.broadcast(keys), key, "left_semi")
     likely = narrowed(rows, keys, key)
