@@ -8,6 +8,8 @@ Pairing is quadratic in a basket's width, so three exact reductions come first:
   Operator for Similarity Joins in Data Cleaning", 2006). It skips fewer baskets than a link needs, so no
   partner escapes it, and a lone wide basket is never expanded.
 - The few partners whom the skipped baskets could still decide are looked up in those baskets by key.
+
+What remains to be paired is dealt out over the cluster, a few nodes of a basket at a time.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -15,8 +17,13 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.components import connected_components
 from starkiln.operators.joins import lookup
+from starkiln.session import shuffle_partitions
 from starkiln.sources.scratch import stage
 
+# Equally wide baskets are put in an order by this many classes of their hash, so that a node can skip some of them.
+WIDTH_CLASSES = 64
+NODES_PER_PIECE = 32
+
 
 def overlap_groups(baskets: DataFrame, basket: str, items: str, min_shared: int, min_share: float) -> DataFrame:
     """Give every `item` its `size` (its number of baskets) and a `group` label.
@@ -25,9 +32,8 @@ def overlap_groups(baskets: DataFrame, basket: str, items: str, min_shared: int,
     share at least `min_shared` baskets, and these are at least `min_share` of the smaller item's. Items
     have the same label exactly when a chain of links connects them.
     """
-    entries = baskets.select(
-        F.col(basket).alias("basket"), F.size(items).alias("width"), F.explode(items).alias("item")
-    )
+    width = F.size(items).cast("long") * WIDTH_CLASSES + F.pmod(F.xxhash64(basket), F.lit(WIDTH_CLASSES))
+    entries = baskets.select(F.col(basket).alias("basket"), width.alias("width"), F.explode(items).alias("item"))
     profiles = stage(_item_profiles(entries, min_shared, min_share), "items")
     can_link = F.col("size") >= F.col("needed")
     reduced = stage(_reduced_baskets(entries, profiles.where(can_link)), "baskets")
@@ -74,16 +80,21 @@ def _reduced_baskets(entries: DataFrame, profiles: DataFrame) -> DataFrame:
 
 def _links(baskets: DataFrame) -> DataFrame:
     """Every linked pair, as the smaller `node` and its `partner`."""
-    entries = baskets.select("*", F.posexplode("nodes").alias("index", "entry")).select("*", "entry.*")
-    larger_nodes = F.slice(F.col("nodes.node"), F.col("index") + 2, F.size("nodes"))
+    piece_starts = F.sequence(F.lit(0), F.size("nodes") - 1, F.lit(NODES_PER_PIECE))
+    pieces = baskets.withColumn("start", F.explode(piece_starts))
+    pieces = pieces.repartition(shuffle_partitions(baskets.sparkSession), "basket", "start")
+    own_nodes = F.slice("nodes", F.col("start") + 1, NODES_PER_PIECE)
+    searchers = pieces.select("*", F.posexplode(own_nodes).alias("index", "entry")).select("*", "entry.*")
+    larger_nodes = F.slice(F.col("nodes.node"), F.col("start") + F.col("index") + 2, F.size("nodes"))
     seen = (
-        entries.where("searched")
+        searchers.where("searched")
         .withColumn("partner", F.explode(larger_nodes))
         .groupBy("node", "partner", "needed", "skipped")
         .agg(F.sum("weight").alias("shared"))
     )
     candidates = stage(seen.where(F.col("shared") + F.col("skipped") >= F.col("needed")), "candidates")
 
+    entries = baskets.select("basket", "weight", F.inline("nodes"))
     pair = ["node", "partner", "needed"]
     undecided = candidates.where(F.col("shared") < F.col("needed")).select(*pair)
     skipped = entries.where(~F.col("searched")).select("node", "basket", F.col("weight").alias("shared"))
