@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starkiln.operators.narrowing import sift
+from starkiln.sources.scratch import stage_and_measure
+
 COPIES_PER_RUN = 1 << 14
 
 
@@ -21,3 +24,14 @@ def repeat_rows(rows: DataFrame, count: str, *, copies_per_run: int = COPIES_PER
 def number_copies(rows: DataFrame) -> DataFrame:
     """Add `copy`, which numbers identical rows from 1 and so makes all rows distinct."""
     return repeat_rows(rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies")), "_copies")
+
+
+def number_frequent_copies(rows: DataFrame, more_than: int) -> DataFrame:
+    """`number_copies` for the rows that occur more often than that. Nearly all others get 0, and aren't shuffled."""
+    digested = rows.withColumn("_digest", F.xxhash64(*rows.columns))
+    counted = digested.groupBy("_digest").count().where(F.col("count") > more_than)
+    digests, found = stage_and_measure(counted, "frequent", digests=F.count("*"))
+    if not found["digests"]:
+        return rows.withColumn("copy", F.lit(0).cast("long"))
+    frequent, others = (part.drop("_digest") for part in sift(digested, digests, "_digest"))
+    return others.withColumn("copy", F.lit(0)).unionByName(number_copies(frequent))

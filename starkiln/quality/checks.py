@@ -8,7 +8,7 @@ from starkiln.operators.joins import lookup
 from starkiln.operators.summaries import labels, union_all, value_for
 from starkiln.quality.constraints import FOREIGN_KEYS, PRIMARY_KEYS, primary_key_name
 from starkiln.sources.scratch import stage_and_measure
-from starkiln.warehouse.layout import TABLES
+from starkiln.warehouse.layout import MAX_TEXT_LENGTH, TABLES
 from starkiln.warehouse.star import Star
 from starkiln.warehouse.storage import any_of, width_tests
 
@@ -53,21 +53,25 @@ def foreign_keys(star: Star) -> DataFrame:
 def column_widths(star: Star) -> DataFrame:
     """Per text or fractional column: its non-null values, its longest text and the values too wide to store."""
 
-    def of_table(table: str, rows: DataFrame) -> DataFrame:
-        types = dict(rows.dtypes)
+    def of_table(table: str) -> DataFrame:
+        rows = star.review_lengths() if table == "review" else star.table(table)
+        lengths = {name: F.length(name) for name, kind in rows.dtypes if kind == "string"}
+        tests = width_tests(rows)
+        if table == "review":
+            lengths["text"], tests["text"] = F.col("text_length"), F.col("text_length") > MAX_TEXT_LENGTH
         columns = [
             F.struct(
                 F.lit(name).alias("column_name"),
-                F.count(name).alias("filled"),
-                (F.max(F.length(name)) if types[name] == "string" else F.lit(None)).alias("max_length"),
+                F.count(lengths.get(name, name)).alias("filled"),
+                F.max(lengths.get(name, F.lit(None).cast("int"))).alias("max_length"),
                 F.count_if(is_too_wide).alias("too_wide"),
             )
-            for name, is_too_wide in width_tests(rows).items()
+            for name, is_too_wide in tests.items()
         ]
         measured = rows.agg(F.array(*columns).alias("columns"))
         return measured.select(F.lit(table).alias("table_name"), F.inline("columns"))
 
-    return union_all(of_table(table, rows) for table, rows in star.tables().items())
+    return union_all(map(of_table, TABLES))
 
 
 def bad_rows(star: Star) -> DataFrame:

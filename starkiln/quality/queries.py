@@ -7,7 +7,7 @@ from starkiln.sources.feed import current_listings
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.stores import FolderStore
-from starkiln.warehouse.reviews import loaded_before
+from starkiln.warehouse.reviews import loaded_before, with_text_digests
 from starkiln.warehouse.star import LiveStar
 
 
@@ -55,6 +55,7 @@ def audit_load_delay(spark: SparkSession, source_dir: str) -> DataFrame:
 def audit_release_changes(spark: SparkSession, source_dir: str, cutoff: str = "2024-01-01") -> DataFrame:
     """What the feed and the reviews loaded since `cutoff` would change in each warehouse table."""
     sources = Sources.from_folder(spark, source_dir)
+    sources = sources.replacing(reviews=stage(with_text_digests(sources.reviews), "digests"))
     before = sources.replacing(reviews=sources.reviews.where(loaded_before(cutoff)))
     after = sources.replacing(businesses=stage(current_listings(sources.businesses, sources.business_feed), "listings"))
     return releases.release_changes(LiveStar(before), LiveStar(after))

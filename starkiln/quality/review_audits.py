@@ -10,13 +10,10 @@ from starkiln.operators.summaries import union_all
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.stores import TableStore
-from starkiln.warehouse.reviews import current_reviews, elite_members, has_storable_text
+from starkiln.warehouse.reviews import VERSION, current_reviews, elite_members, has_storable_text
 
 REVIEW_QUARANTINE = "review_quarantine"
 
-# Source rows that agree in these columns are copies of each other.
-VERSION = ["review_id", "loaded_at"]
-
 # Each band of delay, and the most calendar days from a review's date to its extraction that it covers.
 DELAY_BANDS = {"before_date": -1, "next_day": 1, "within_week": 7, "within_month": 31, "within_year": 366}
 
@@ -30,9 +27,15 @@ def review_load(sources: Sources, target: TableStore) -> DataFrame:
     acceptable version), 'copy' (of the kept row) and 'kept'. Dropped rows are written whole, as often as
     the source holds them, to `REVIEW_QUARANTINE`.
     """
-    outcomes = _version_outcomes(sources)
-    dropped = sources.reviews.dropDuplicates(VERSION).join(outcomes.where(F.col("outcome") != "kept"), VERSION)
-    target.write(REVIEW_QUARANTINE, repeat_rows(dropped, "rows").select(*sources.reviews.columns, "outcome"))
+    outcomes = stage(_version_outcomes(sources), "outcomes")
+    version = F.struct(*VERSION).alias("version")
+    verdicts = outcomes.where(F.col("outcome") != "kept").select(version, "outcome", "rows")
+    marked = stage(lookup(sources.reviews.select("*", version), verdicts, "version").drop("version"), "dropped")
+    # A dropped version goes with all its rows. Only a kept one has its copies folded, to leave out one of them.
+    is_copy = F.col("outcome") == "copy"
+    copies = repeat_rows(marked.where(is_copy).dropDuplicates(VERSION), "rows")
+    dropped = union_all([marked.where(~is_copy), copies])
+    target.write(REVIEW_QUARANTINE, dropped.select(*sources.reviews.columns, "outcome"))
     by_year = outcomes.groupBy(F.year("loaded_at").alias("load_year"), "outcome")
     return by_year.agg(F.sum("rows").alias("row_count"))
 

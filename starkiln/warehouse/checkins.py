@@ -4,13 +4,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.times import checkin_time
-from starkiln.operators.copies import number_copies
+from starkiln.operators.copies import number_frequent_copies
 from starkiln.operators.surrogate import with_surrogate_id
 
+# Up to this many identical records share a block of surrogate ids, which tells them apart by itself.
+COPIES_PER_BLOCK = 256
+
 
 def checkin(records: DataFrame) -> DataFrame:
-    """Every record unchanged, with a `checkin_id` that differs even between identical records."""
-    numbered = number_copies(records)
+    """Every record unchanged, with a `checkin_id` that differs even between identical records.
+
+    A record is shuffled once, unless it has so many copies that they must be dealt out over the cluster.
+    """
+    numbered = number_frequent_copies(records, COPIES_PER_BLOCK)
     return with_surrogate_id(numbered, numbered.columns, "checkin_id").drop("copy")
 
 

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from starkiln.functions.cleaning import letters_only, shorter_than
 from starkiln.operators.joins import fits_broadcast, lookup
 from starkiln.operators.merging import latest_per_key
-from starkiln.operators.narrowing import narrowed
 from starkiln.warehouse.layout import MAX_TEXT_LENGTH, TABLES
 
+# Source rows that agree in these columns are copies of each other.
+VERSION = ["review_id", "loaded_at"]
+
 
 def elite(elite_years: DataFrame, reviewers: DataFrame) -> DataFrame:
     """Each year of elite status with the member's profile figures. Deleted accounts drop out."""
@@ -61,26 +63,44 @@ def loaded_before(time: str) -> Column:
 
 
 def latest_by_members(reviews: DataFrame, members: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    """Of the rows written by `members`, the last loaded of each review, with its author's columns.
+    """Of the rows written by `members`, the last loaded of each review, with its author's columns."""
+    return latest_per_key(lookup(reviews, members, "user_id", skewed_like=skewed_like), ["review_id"], ["loaded_at"])
+
+
+def kept_versions(reviews: DataFrame, members: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
+    """The reviews that the warehouse keeps, once each and without their text.
 
-    If the members are too many to broadcast, other authors' rows are thinned out before the shuffle.
+    Rows are screened before the latest is chosen, so a review keeps its last acceptable version when a
+    later one is too long or names another author.
     """
-    likely = reviews if fits_broadcast(members) else narrowed(reviews, members, "user_id")
-    by_members = lookup(likely, members, "user_id", skewed_like=reviews if skewed_like is None else skewed_like)
-    return latest_per_key(by_members, ["review_id"], ["loaded_at"])
+    storable = reviews.where(has_storable_text()).drop("text")
+    return latest_by_members(storable, members, reviews if skewed_like is None else skewed_like)
 
 
-def kept_reviews(reviews: DataFrame, members: DataFrame, skewed_like: DataFrame | None = None) -> DataFrame:
-    """The reviews that the warehouse keeps, once each and with letter-only text.
+def kept_reviews(reviews: DataFrame, members: DataFrame) -> DataFrame:
+    """`kept_versions` with their letter-only text, which is shuffled only once.
 
-    Rows are screened before the latest is chosen, so a review keeps its last acceptable version when a
-    later one is too long or names another author. Only the chosen rows have their text cleaned.
+    If the members are too many to broadcast, the versions are chosen on narrow columns. The texts join them
+    afterwards, with their copies folded before the shuffle; Spark drops that join if no text is read.
     """
     storable = reviews.where(has_storable_text())
-    latest = latest_by_members(storable, members, skewed_like=reviews if skewed_like is None else skewed_like)
+    if fits_broadcast(members):
+        latest = latest_by_members(storable, members)
+    else:
+        texts = storable.groupBy(*VERSION).agg(F.any_value("text").alias("text"))
+        latest = kept_versions(reviews, members).join(texts, VERSION, "left")
     return latest.withColumn("text", letters_only("text"))
 
 
+def with_text_digests(reviews: DataFrame) -> DataFrame:
+    """Source rows in which a few letters stand for each text, for comparing loads without moving the texts.
+
+    Stand-ins are equal where the cleaned texts are, and null where the load would turn the text away.
+    """
+    letters = F.translate(F.hex(F.xxhash64(letters_only("text"))), "0123456789", "ghijklmnop")
+    return reviews.withColumn("text", F.when(has_storable_text(), letters))
+
+
 def current_reviews(reviews: DataFrame) -> DataFrame:
     """The last loaded row of every review, whatever its author or text."""
     return latest_per_key(reviews, ["review_id"], ["loaded_at"])

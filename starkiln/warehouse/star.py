@@ -54,6 +54,10 @@ class Star(ABC):
     def reviews(self) -> DataFrame:
         return self.table("review")
 
+    def review_lengths(self) -> DataFrame:
+        """The kept reviews with `text_length` in place of their text."""
+        return self.reviews().withColumn("text_length", F.length("text")).drop("text")
+
     def vote_totals(self) -> DataFrame:
         """The weighted sums of each business's reviews; see `fact.vote_totals`."""
         return fact.vote_totals(self.weighted_reviews())
@@ -117,11 +121,16 @@ class LiveStar(Star):
         # A later version can move a review to another business, so all its versions have to come along.
         ever_named = narrowed(self.sources.reviews, businesses, "business_id")
         versions = narrowed(self.sources.reviews, ever_named, "review_id")
-        return reviews.kept_reviews(versions, reviews.elite_members(self.sources.elite_years), self.sources.reviews)
+        return reviews.kept_versions(versions, reviews.elite_members(self.sources.elite_years), self.sources.reviews)
+
+    def review_lengths(self) -> DataFrame:
+        # Cleaning keeps a text's length, so this can be taken during the scan.
+        measured = self.sources.reviews.withColumn("text_length", F.length("text"))
+        return reviews.kept_versions(measured, reviews.elite_members(self.sources.elite_years))
 
     def weighted_reviews(self) -> DataFrame:
         members = reviews.weighted_members(self.sources.elite_years, self.sources.reviewers)
-        return reviews.kept_reviews(self.sources.reviews, members)
+        return reviews.kept_versions(self.sources.reviews, members)
 
     def _open(self, name: str) -> DataFrame:
         sources = self.sources
