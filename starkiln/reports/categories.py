@@ -22,9 +22,9 @@ def category_rating(star: Star) -> DataFrame:
 
 def category_detail(star: Star, category: str) -> DataFrame:
     """The distinct pairs of whole-star rating and declared review count within one category."""
+    chosen = star.categories("review_count").where(F.col("category_name") == F.lit(category))
     return (
-        star.categories("rating", "review_count")
-        .where(F.col("category_name") == F.lit(category))
+        star.with_measure(chosen, "rating")
         .select(F.round("rating").cast("int").alias("rounded_rating"), "review_count")
         .distinct()
         .orderBy(F.asc_nulls_last("rounded_rating"))

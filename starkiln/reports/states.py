@@ -29,7 +29,7 @@ def state_review_count(star: Star, state: str) -> DataFrame:
 
 def state_elite(star: Star, state: str) -> DataFrame:
     """The number of businesses in one state, and how many elite members reviewed each on average."""
-    return businesses_in(star, state, "elite_count").agg(
+    return star.with_measure(businesses_in(star, state), "elite_count").agg(
         F.count("*").alias("business_count"), F.avg("elite_count").alias("average_elite_count")
     )
 

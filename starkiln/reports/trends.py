@@ -24,9 +24,10 @@ def monthly_rating(star: Star, business_name: str) -> DataFrame:
 
 def state_year_reviews(star: Star, state: str) -> DataFrame:
     """The number of reviews per year in one state."""
-    years = star.reviews().groupBy("business_id", F.year("date").alias("year")).count()
+    chosen = businesses_in(star, state)
+    years = star.reviews_around(chosen).groupBy("business_id", F.year("date").alias("year")).count()
     return (
-        years.join(businesses_in(star, state), "business_id", "left_semi")
+        years.join(chosen, "business_id", "left_semi")
         .groupBy("year")
         .agg(F.sum("count").alias("number_of_reviews"))
         .select("number_of_reviews", "year", F.lit(state).alias("state"))

@@ -82,6 +82,10 @@ class Star(ABC):
     def reviews_around(self, businesses: DataFrame) -> DataFrame:
         """Kept reviews that include all of a few businesses, with most others dropped during the scan."""
 
+    @abstractmethod
+    def with_measure(self, businesses: DataFrame, measure: str) -> DataFrame:
+        """Add `rating` or `elite_count` to a few businesses, without working it out for all the others."""
+
     @abstractmethod
     def weighted_reviews(self) -> DataFrame:
         """The kept reviews with `weight`, `has_account` and `author_stars`."""
@@ -109,19 +113,19 @@ class LiveStar(Star):
     def businesses(self, *columns: str) -> DataFrame:
         described = [name for name in columns if name not in MEASURES]
         rows = listings.project(self.sources.businesses, "business_id", *described)
-        if measures := [MEASURES[name]().alias(name) for name in columns if name in MEASURES]:
-            rows = rows.join(self.weighted_reviews().groupBy("business_id").agg(*measures), "business_id", "left")
-        return rows.fillna({"elite_count": 0}) if "elite_count" in columns else rows
+        measures = [name for name in columns if name in MEASURES]
+        return self._measured(rows, self.sources.reviews, *measures) if measures else rows
 
     def categories(self, *columns: str) -> DataFrame:
         rows = self.businesses("category_names", *columns)
         return rows.select("business_id", *columns, F.explode("category_names").alias("category_name"))
 
     def reviews_around(self, businesses: DataFrame) -> DataFrame:
-        # A later version can move a review to another business, so all its versions have to come along.
-        ever_named = narrowed(self.sources.reviews, businesses, "business_id")
-        versions = narrowed(self.sources.reviews, ever_named, "review_id")
-        return reviews.kept_versions(versions, reviews.elite_members(self.sources.elite_years), self.sources.reviews)
+        members = reviews.elite_members(self.sources.elite_years)
+        return reviews.kept_versions(self._versions_around(businesses), members, self.sources.reviews)
+
+    def with_measure(self, businesses: DataFrame, measure: str) -> DataFrame:
+        return self._measured(businesses, self._versions_around(businesses), measure)
 
     def review_lengths(self) -> DataFrame:
         # Cleaning keeps a text's length, so this can be taken during the scan.
@@ -129,8 +133,21 @@ class LiveStar(Star):
         return reviews.kept_versions(measured, reviews.elite_members(self.sources.elite_years))
 
     def weighted_reviews(self) -> DataFrame:
+        return self._weighted(self.sources.reviews)
+
+    def _weighted(self, versions: DataFrame) -> DataFrame:
         members = reviews.weighted_members(self.sources.elite_years, self.sources.reviewers)
-        return reviews.kept_versions(self.sources.reviews, members)
+        return reviews.kept_versions(versions, members, self.sources.reviews)
+
+    def _measured(self, businesses: DataFrame, versions: DataFrame, *measures: str) -> DataFrame:
+        aggregates = (MEASURES[name]().alias(name) for name in measures)
+        rows = businesses.join(self._weighted(versions).groupBy("business_id").agg(*aggregates), "business_id", "left")
+        return rows.fillna({"elite_count": 0}) if "elite_count" in measures else rows
+
+    def _versions_around(self, businesses: DataFrame) -> DataFrame:
+        """A later version can move a review to another business, so all its versions have to come along."""
+        ever_named = narrowed(self.sources.reviews, businesses, "business_id")
+        return narrowed(self.sources.reviews, ever_named, "review_id")
 
     def _open(self, name: str) -> DataFrame:
         sources = self.sources
@@ -187,6 +204,9 @@ class StoredStar(Star):
     def reviews_around(self, businesses: DataFrame) -> DataFrame:
         return narrowed(self.reviews(), businesses, "business_id")
 
+    def with_measure(self, businesses: DataFrame, measure: str) -> DataFrame:
+        return businesses.join(self.businesses(measure), "business_id")
+
     def weighted_reviews(self) -> DataFrame:
         return reviews.with_weights(self.reviews(), self.table("elite"))
 
