@@ -23,8 +23,8 @@ sizes (table_name, row_count) AS (
     UNION ALL SELECT 'business_category', count(*) FROM links
     UNION ALL SELECT 'elite', count(*) FROM members
     UNION ALL
-    SELECT 'review', count(DISTINCT review_id)
-    FROM eligible_reviews
+    SELECT 'review', count(*)
+    FROM kept_reviews
     SEMI JOIN members USING (user_id)
     WHERE length(review_id) <= 4000 AND (business_id IS NULL OR business_id IN (FROM listings))
 )

@@ -14,6 +14,7 @@ from starkiln.operators.summaries import union_all
 from starkiln.sources.raw import Sources
 from starkiln.sources.schemas import SOURCE_SCHEMAS, WEEKDAYS
 from starkiln.sources.scratch import stage
+from starkiln.warehouse.reviews import elite_members, kept_versions
 from starkiln.warehouse.storage import any_of, is_too_long, width_tests
 
 
@@ -21,17 +22,18 @@ def conforming_sources(sources: Sources) -> tuple[Sources, DataFrame]:
     """Sources from which a load breaks no rule, and the rows that were set aside to get there.
 
     Those come with their `source_table`, their `record` as JSON, their `row_count` and a `reason`:
-    'too_wide', 'no_year', 'no_account', 'repeated' (all copies but one) or 'no_business'. A parent that
-    is set aside takes its children along.
+    'too_wide', 'no_year', 'no_account', 'repeated' (all copies but one), 'no_business' or 'no_member'. A
+    parent that is set aside takes its children along.
     """
     businesses = stage(_vetted_listings(sources.businesses), "businesses")
     too_wide = any_of(width_tests(sources.reviewers).values())
     reviewers = stage(sources.reviewers.withColumn("reason", F.when(too_wide, "too_wide")), "reviewers")
+    elite_years = stage(_vetted_elite_years(sources.elite_years, reviewers), "elite_years")
     vetted = {
         "businesses": businesses,
         "reviewers": reviewers,
-        "elite_years": stage(_vetted_elite_years(sources.elite_years, reviewers), "elite_years"),
-        "reviews": stage(_vetted_reviews(sources.reviews, businesses), "reviews"),
+        "elite_years": elite_years,
+        "reviews": stage(_vetted_reviews(sources, businesses, elite_years), "reviews"),
     }
     kept = {name: _kept(rows).select(*SOURCE_SCHEMAS[name].names) for name, rows in vetted.items()}
     return sources.replacing(**kept), union_all(_set_aside(name, rows) for name, rows in vetted.items())
@@ -64,15 +66,22 @@ def _vetted_elite_years(elite_years: DataFrame, reviewers: DataFrame) -> DataFra
     return with_accounts.select("user_id", "year", F.inline(shares)).where(F.col("row_count") > 0)
 
 
-def _vetted_reviews(reviews: DataFrame, businesses: DataFrame) -> DataFrame:
-    """Long texts and authors without elite status break no rule, because the load itself leaves them out.
+def _vetted_reviews(sources: Sources, businesses: DataFrame, elite_years: DataFrame) -> DataFrame:
+    """Only the version that a load keeps can break a rule. If it does, all versions go, lest an earlier one return.
 
-    Reviews are joined to the missing businesses, which are usually few enough to spare the texts a shuffle.
+    The broken reviews are found on narrow columns, and are usually few enough to spare the texts a shuffle.
     """
-    missing = reviews.select("business_id").distinct().join(_kept(businesses), "business_id", "left_anti")
-    reasons = stage(missing.withColumn("reason", F.lit("no_business")), "missing")
-    reason = F.when(is_too_long("review_id"), "too_wide").otherwise(F.col("reason"))
-    return lookup(reviews, reasons, "business_id", "left").withColumn("reason", reason)
+    kept = kept_versions(sources.reviews, elite_members(sources.elite_years))
+    for key, parents in (("business_id", businesses), ("user_id", elite_years)):
+        known = _kept(parents).select(key, F.lit(True).alias(f"known_{key}")).distinct()
+        kept = lookup(kept, known, key, "left", skewed_like=sources.reviews)
+    reason = (
+        F.when(is_too_long("review_id"), "too_wide")
+        .when(F.isnotnull("business_id") & F.isnull("known_business_id"), "no_business")
+        .when(F.isnull("known_user_id"), "no_member")
+    )
+    broken = stage(kept.select("review_id", reason.alias("reason")).where(F.isnotnull("reason")), "broken")
+    return lookup(sources.reviews, broken, "review_id", "left")
 
 
 def _kept(vetted: DataFrame) -> DataFrame:
