@@ -50,9 +50,12 @@ def merge_review_batch(store: VersionedStore, number: int, extract: DataFrame, e
 
 
 def load_review_batches(store: VersionedStore, batches: Mapping[int, DataFrame], elite_years: DataFrame) -> None:
-    """Merge, in order, the batches after the last one that the store has finished."""
+    """Merge, in order, the batches after the last one that the store has finished.
+
+    The last batch is open-ended and may have grown since, so it is always merged. Its known rows change nothing.
+    """
     for number in sorted(batches):
-        if number > store.progress.get(LAST_BATCH, 0):
+        if number > store.progress.get(LAST_BATCH, 0) or number == max(batches):
             merge_review_batch(store, number, batches[number], elite_years)
 
 
