@@ -2,6 +2,9 @@
 
 `from_json` is too forgiving to validate a feed with: it takes single quotes and quoted numbers, and it
 cannot tell a missing field from a mistyped one.
+
+Spark's parser refuses a string of over 20 million characters, a name of over 50,000, and about a thousand levels
+of nesting. A text beyond these limits reads as no JSON at all.
 """
 
 from collections.abc import Sequence
@@ -21,14 +24,22 @@ JSON_TYPES = {
     "VOID": "null",
 }
 
+# A string, or else a run of more digits than a double can tell apart. The parser refuses numbers of over 1000.
+STRING_OR_LONG_NUMBER = r'("(?:[^"\\]++|\\.)*+"?)|(\d{320})\d++'
+
 
 def sealed_json(text: Column) -> Column:
     """Parse the text as the first element of an array that ends with a checksum of the text.
 
     Spark's parser stops after the first value and overlooks whatever follows it. Here it only finds the
     checksum in second place if the text held exactly one value. Pass the result to `unsealed`.
+    A text that is refused gets a second look with its overlong numbers shortened.
     """
-    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), _seal(text), F.lit("]")))
+
+    def parsed(value: Column) -> Column:
+        return F.try_parse_json(F.concat(F.lit("["), value, F.lit(","), _seal(text), F.lit("]")))
+
+    return F.coalesce(parsed(text), parsed(F.regexp_replace(text, STRING_OR_LONG_NUMBER, "$1$2")))
 
 
 def unsealed(sealed: Column, text: Column) -> Column:

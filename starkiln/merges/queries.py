@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.merges import history, listings, members, reviews, warehouse
-from starkiln.sources.feed import split_feed
 from starkiln.sources.raw import Sources
 from starkiln.sources.stores import write_all
 from starkiln.sources.versioned import VersionedStore
@@ -43,8 +42,7 @@ def merge_business_feed(spark: SparkSession, source_dir: str, target_dir: str |
 def merge_business_history(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Add the feed to the dated history of each listing's name, state, stars and open status."""
     sources, store = _open(spark, source_dir, target_dir)
-    feed_listings, _ = split_feed(sources.business_feed)
-    return history.merge_history(store, sources.businesses, feed_listings)
+    return history.merge_history(store, sources.businesses, listings.accept_feed(store, sources.business_feed))
 
 
 def merge_category_links(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:

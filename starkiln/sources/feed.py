@@ -20,7 +20,11 @@ LINE_ORDER = ("source_exported_at", "source_line_id")
 
 
 def with_document(feed: DataFrame) -> DataFrame:
-    """Add `document`: the line's JSON object as a variant, or null unless it is one complete object."""
+    """Add `document`: the line's JSON object as a variant, or null unless it is one complete object.
+
+    Of a field that is named twice, the last value counts. Spark offers that only as a setting, which this turns on.
+    """
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     line = F.col("line")
     # Spark copies a projected expression into every filter that mentions it. Producing the parsed line
     # from a generator instead makes sure that it is parsed once.
