@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starkiln.operators.merging import MergeRule
 from starkiln.operators.narrowing import narrowed
+from starkiln.session import shuffle_partitions
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.versioned import VersionedStore
@@ -18,18 +19,11 @@ DAILY_CHECKINS = MergeRule(key=["state", "checkin_day"], summed=["checkin_count"
 def new_visits(records: DataFrame) -> DataFrame:
     """The visits of a stream that no earlier batch has listed, by way of Spark's state store.
 
-    `dropDuplicates` would send all copies of a visit to one task, whereas an aggregate folds them before
-    the shuffle. Each batch has its own timestamp, which a replay keeps, so a visit is new exactly when
-    it was first and last seen at the same one.
+    A visit can have any number of copies. They are first dropped within a few lanes, so that no task gets them all.
     """
-    return (
-        listed_visits(records)
-        .withColumn("batch", F.current_timestamp())
-        .groupBy("business_id", "visited_at")
-        .agg(F.min("batch").alias("first_seen"), F.max("batch").alias("last_seen"))
-        .where(F.col("first_seen") == F.col("last_seen"))
-        .select("business_id", "visited_at")
-    )
+    lane = F.spark_partition_id() % shuffle_partitions(records.sparkSession)
+    in_lanes = listed_visits(records).select("business_id", "visited_at", lane.alias("lane"))
+    return in_lanes.dropDuplicates().drop("lane").dropDuplicates()
 
 
 def maintain_daily_checkins(
