@@ -3,42 +3,65 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.operators.summaries import row_counts
+from starkiln.operators.summaries import row_counts, small_table, union_all
 from starkiln.quality.checks import bad_rows
-from starkiln.quality.constraints import FOREIGN_KEYS, PRIMARY_KEYS, constraint_ddl
+from starkiln.quality.constraints import FOREIGN_KEYS, PARENTS_FIRST, PRIMARY_KEYS, constraint_ddl
+from starkiln.sources.handover import HandoverFolder
 from starkiln.sources.jdbc import JdbcStore
-from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import Star
 from starkiln.warehouse.storage import to_storage_types
 
+Target = JdbcStore | HandoverFolder
+
+DECLARED = (
+    "table_name string, column_name string, sql_type string, key_position int, indexed boolean, "
+    "parent_table string, load_order int"
+)
+
 
 class BrokenWarehouse(RuntimeError):
     """The warehouse has rows that the database would refuse."""
 
 
-def export_to_database(star: Star, database: JdbcStore) -> DataFrame:
-    """Replace the database's nine tables, declare keys and indexes, and return each table's `row_count`.
+def export_to_database(star: Star, target: Target) -> DataFrame:
+    """`deliver` the warehouse, and return each table's `row_count` as read back."""
+    return row_counts(deliver(star, target), "table_name")
+
 
-    Raises `BrokenWarehouse` before anything is replaced if a row breaks a key or a width. JDBC offers no
-    transaction across Spark's tasks, so after a failure midway the export has to be run again.
+def deliver(star: Star, target: Target) -> dict[str, DataFrame]:
+    """Replace the target's nine tables, declare keys and indexes, and return the tables as read back.
+
+    An earlier release is removed children first, and the new one is loaded parents first. Raises
+    `BrokenWarehouse` before anything is removed if a row breaks a key or a width. JDBC offers no
+    transaction across Spark's tasks, so after a failure midway the delivery has to be run again.
     """
     if example := bad_rows(star).select("table_name", "broken_rules").first():
         raise BrokenWarehouse(f"a row of {example.table_name} breaks {', '.join(example.broken_rules)}")
 
-    # A database refuses to replace a table that foreign keys point to, so the children and their keys go
-    # first. They go one at a time, because dropping related tables at once can deadlock.
-    children = {key.child for key in FOREIGN_KEYS}
-    in_order = sorted(TABLES, key=lambda name: name not in children)
-    stored = {name: database.write(name, _as_exported(name, star.table(name))) for name in in_order}
-    database.execute(constraint_ddl(lambda name: database.table(name).name))
-    return row_counts(stored, "table_name")
-
+    tables = {name: to_storage_types(star.table(name))[0] for name in PARENTS_FIRST}
+    target.drop(reversed(PARENTS_FIRST))
+    target.execute(
+        target.dialect.create_table(target.name_of(name), rows.schema, not_null=PRIMARY_KEYS[name])
+        for name, rows in tables.items()
+    )
+    for name, rows in tables.items():
+        target.fill(name, rows)
+    target.execute(constraint_ddl(target.name_of, target.dialect))
+    return {name: target.read(name, rows.schema) for name, rows in tables.items()}
 
-def _as_exported(table: str, rows: DataFrame) -> DataFrame:
-    """Some databases accept a primary key only on columns that were created NOT NULL.
 
-    Spark creates them so if it can see that they are never null. The fallback that shows it is never used.
-    """
-    fitting, _ = to_storage_types(rows)
-    keys = {name: F.coalesce(name, F.lit(0).cast(fitting.schema[name].dataType)) for name in PRIMARY_KEYS[table]}
-    return fitting.withColumns(keys)
+def delivered_columns(tables: dict[str, DataFrame], target: Target) -> DataFrame:
+    """Per column of a delivery: how it is declared, and how many of its values are `filled`, not null or empty."""
+    links = {(key.child, key.column): key for key in FOREIGN_KEYS}
+    declared, counts = [], []
+    for load_order, (name, rows) in enumerate(tables.items(), 1):
+        positions = {column: place for place, column in enumerate(PRIMARY_KEYS[name], 1)}
+        for column in rows.schema:
+            link, sql_type = links.get((name, column.name)), target.dialect.type_name(column.dataType)
+            parent = link.parent if link and link.declarable else None
+            declared.append((name, column.name, sql_type, positions.get(column.name), bool(link), parent, load_order))
+        filled = rows.agg(*(F.count_if(F.col(column).cast("string") != "").alias(column) for column in rows.columns))
+        counts.append(filled.unpivot([], rows.columns, "column_name", "filled").withColumn("table_name", F.lit(name)))
+    described = small_table(target.spark, DECLARED, declared)
+    columns = [*described.columns[:-1], "filled", "load_order"]
+    return described.join(union_all(counts), ["table_name", "column_name"]).select(columns)

@@ -112,9 +112,9 @@ def test_scored_reviews_do_not_teach_the_text_model(star_of):
     assert list(predictions(wordless + scored).values()) == pytest.approx([4.5] * 3)
 
 
-def test_recommendations_are_the_best_of_all_pairs(spark, awkward):
+def test_recommendations_are_the_converged_models_best_of_all_pairs(spark, awkward):
     star, tables, per_member = LiveStar(awkward), awkward_tables(), 3
-    model = offsets.fit_offsets(star, recommend.OFFSET_TOLERANCE)
+    model = offsets.fit_offsets(star, tolerance=1e-13)
     quality = {row.business_id: row.offset for row in model.businesses.collect()}
     leniency = dict(model.authors().collect())
     kinds = dict(recommend.business_kinds(star).collect())
@@ -138,8 +138,8 @@ def test_recommendations_are_the_best_of_all_pairs(spark, awkward):
         expected += [(member, place, best) for place, best in enumerate(scores[:per_member], 1)]
 
     found = recommend.recommend(star, per_member).collect()
-    assert_same_rows([(row.user_id, row.place, row.score) for row in found], expected, tolerance=1e-4)
-    assert all(row.score == pytest.approx(score(row.user_id, row.business_id), abs=1e-4) for row in found)
+    assert_same_rows([(row.user_id, row.place, row.score) for row in found], expected, tolerance=1e-6)
+    assert all(row.score == pytest.approx(score(row.user_id, row.business_id), abs=1e-6) for row in found)
     assert not reviewed & {(row.user_id, row.business_id) for row in found}
 
 
