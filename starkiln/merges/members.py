@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.merges.reviews import merge_reviews, refresh_facts
-from starkiln.operators.narrowing import matching
+from starkiln.operators.joins import lookup
+from starkiln.operators.narrowing import narrowed
 from starkiln.operators.summaries import union_all
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
@@ -40,9 +41,11 @@ def merge_members(store: VersionedStore, sources: Sources) -> None:
     write_all(store, {MEMBERS: current, "elite": elite(sources.elite_years, sources.reviewers)})
 
     awarded = stage(current.select("user_id", "year").subtract(held.select("user_id", "year")), "awarded")
-    admitted = merge_reviews(store, sources.reviews, awarded).changes()
+    their_reviews = stage(narrowed(sources.reviews, awarded, "user_id"), "reviews")
+    admitted = merge_reviews(store, their_reviews, awarded).changes()
     changed = stage(current.subtract(held), "changed")
-    reweighted = matching(store.read_unmerged("review"), changed, "user_id", skewed=True)
+    likely = narrowed(store.read_unmerged("review").select("user_id", "business_id"), changed, "user_id")
+    reweighted = lookup(stage(likely.distinct(), "reviewed"), changed, "user_id", "left_semi")
 
     touched = stage(union_all(rows.select("business_id") for rows in (admitted, reweighted)).distinct(), "touched")
     refresh_facts(store, sources, touched, store.read_matching("tendency", touched, "business_id"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starkiln.operators.joins import lookup
 from starkiln.operators.merging import MergeRule
-from starkiln.operators.narrowing import matching
+from starkiln.operators.narrowing import narrowed
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.versioned import Upsert, VersionedStore
@@ -61,8 +61,9 @@ def load_review_batches(store: VersionedStore, batches: Mapping[int, DataFrame],
 
 def start_facts(store: VersionedStore, sources: Sources) -> None:
     """Store the review and fact tables in the form that `merge_into_facts` keeps up to date."""
-    reviews = store.write("review", review_rows(sources.reviews, sources.elite_years))
-    store.write("tendency", fact.tendency(fact.spine_from_listings(sources.businesses), _weighted(reviews, sources)))
+    reviews = store.write("review", review_rows(sources.reviews, sources.elite_years), "review_id")
+    facts = fact.tendency(fact.spine_from_listings(sources.businesses), _weighted(reviews, sources))
+    store.write("tendency", facts, "business_id")
     store.commit()
 
 
@@ -78,16 +79,25 @@ def merge_into_facts(store: VersionedStore, sources: Sources) -> None:
 
 
 def refresh_facts(store: VersionedStore, sources: Sources, touched: DataFrame, spine: DataFrame) -> None:
-    """Replace the fact rows of the `touched` businesses, whose other columns `spine` supplies.
+    """Replace the fact rows of the `touched` businesses, whose other columns `spine` supplies."""
+    rows = fact.tendency(spine, _weighted(_reviews_around(store, touched), sources))
+    store.upsert("tendency", rows.withColumn("refreshed_in", F.lit(store.version + 1)), LATEST_REFRESH)
+
 
-    Only reviews that have ever named such a business are merged; the rest of the table is merely scanned.
+def _reviews_around(store: VersionedStore, businesses: DataFrame) -> DataFrame:
+    """The stored reviews of these businesses and a few others, without text, in one pass over the table's bulk.
+
+    A version in a later part can move a review to or from such a business. So the pass over the first part picks
+    rows both by their business and by the ids that the later parts give these businesses.
     """
-    ever_named = matching(store.read_unmerged("review"), touched, "business_id", skewed=True)
-    reviews = store.read_matching("review", stage(ever_named.select("review_id"), "review-ids"), "review_id")
-    rows = fact.tendency(spine, _weighted(reviews, sources, skewed_like=store.read_unmerged("review")))
-    store.upsert("tendency", rows.withColumn("refreshed_in", F.lit(store.version + 1)), LATEST_REFRESH)
+    bulk, later = (store.read_unmerged("review", parts).drop("text", "date") for parts in (slice(1), slice(1, None)))
+    moved_in = narrowed(later, businesses, "business_id").select("review_id")
+    wanted = businesses.select("business_id").union(moved_in).toDF("wanted")
+    by_either = bulk.withColumn("wanted", F.explode(F.array("business_id", "review_id")))
+    from_bulk = stage(narrowed(by_either, wanted, "wanted").drop("wanted"), "reviews")
+    from_later = narrowed(later, moved_in.union(from_bulk.select("review_id")), "review_id")
+    return stage(LATEST_REVIEW.apply(from_bulk.unionByName(from_later)), "reviews")
 
 
-def _weighted(reviews: DataFrame, sources: Sources, skewed_like: DataFrame | None = None) -> DataFrame:
-    members = weighted_members(sources.elite_years, sources.reviewers)
-    return lookup(reviews, members, "user_id", skewed_like=skewed_like)
+def _weighted(reviews: DataFrame, sources: Sources) -> DataFrame:
+    return lookup(reviews, weighted_members(sources.elite_years, sources.reviewers), "user_id")

@@ -12,17 +12,20 @@ from starkiln.operators.summaries import union_all
 from starkiln.session import run_concurrently
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
-from starkiln.sources.stores import write_all
 from starkiln.sources.versioned import VersionedStore
 from starkiln.warehouse import fact
-from starkiln.warehouse.layout import AMENITY_IDS, LISTING_TABLES
+from starkiln.warehouse.layout import AMENITY_IDS, BUCKET_COLUMNS, LISTING_TABLES
 from starkiln.warehouse.star import LiveStar
 
 
 def start_warehouse(store: VersionedStore, sources: Sources) -> None:
     """Store all nine tables in the form that `merge_increment` keeps up to date."""
     star = LiveStar(sources)
-    write_all(store, {name: star.table(name) for name in (*LISTING_TABLES, "elite")})
+
+    def write(name: str) -> None:
+        store.write(name, star.table(name), BUCKET_COLUMNS.get(name))
+
+    run_concurrently(store.spark, write, (*LISTING_TABLES, "elite"))
     members.record_members(store, sources)
     reviews.start_facts(store, sources)
 

@@ -59,6 +59,14 @@ class MergeRule:
         affected, unaffected = sift(table, changes, self.key[0])
         return unaffected.unionByName(self.apply(affected.unionByName(changes)))
 
+    def apply_to_repeats(self, rows: DataFrame) -> DataFrame:
+        """`apply` for rows that it has given, pooled. The keys are counted, and only those that repeat move whole."""
+        if fits_broadcast(rows):
+            return self.apply(rows)
+        repeated = rows.groupBy(*self.key).agg(F.count("*").alias("_rows")).where(F.col("_rows") > 1)
+        affected, unaffected = sift(rows, repeated, self.key[0])
+        return unaffected.unionByName(self.apply(affected))
+
     def without_deleted(self, merged: DataFrame) -> DataFrame:
         """The merged rows as readers see them."""
         return merged.where(~F.col(self.deleted).eqNullSafe(True)).drop(self.deleted) if self.deleted else merged

@@ -5,24 +5,28 @@
 
 A commit creates the next version file. Until then readers see none of the new parts, so a job that stops
 leaves the earlier version whole. An upsert writes only its own rows, and reading combines them with the
-earlier ones in a Spark aggregate.
+earlier ones in a Spark aggregate. Large parts of keyed tables are partitioned by a hash of the key, so
+looking up a small batch reads only some of their files.
 """
 
+import functools
 import json
 import logging
+import re
 import threading
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from starkiln.operators.merging import MergeRule
 from starkiln.operators.narrowing import matching
-from starkiln.operators.summaries import empty_table
+from starkiln.operators.summaries import empty_table, union_all
+from starkiln.session import shuffle_partitions
 from starkiln.sources import files
 from starkiln.sources.scratch import scratch_path
 from starkiln.sources.stores import conform
@@ -33,16 +37,20 @@ log = logging.getLogger(__name__)
 # folders nor rewrites: both grow with the logarithm of its number of batches.
 PARTS_PER_FOLD = 8
 
+BUCKET = "key_bucket"
+PART_NAME = re.compile("[0-9a-f]{32}")
+
 
 class ConcurrentCommit(RuntimeError):
     """Another job has committed to the store since it was opened."""
 
 
 class Part(NamedTuple):
-    """A Parquet folder below the root, and the number of upserts that it covers: none for a full load."""
+    """A Parquet folder below the root, the upserts that it covers (none for a full load), and its key buckets."""
 
     path: str
     upserts: int
+    buckets: int = 0
 
 
 @dataclass(frozen=True)
@@ -69,7 +77,7 @@ class Table:
 class Upsert:
     """What an upsert wrote and what it met, for jobs that pass the difference on to other tables."""
 
-    scan: Callable[[Table], DataFrame]
+    scan: Callable[..., DataFrame]
     before: Table
     part: Part
 
@@ -80,7 +88,8 @@ class Upsert:
     def previous(self) -> DataFrame:
         """The rows that the table held until then for the same values of its first key column."""
         rule = self.before.rule
-        return rule.without_deleted(rule.apply(matching(self.scan(self.before), self.incoming(), rule.key[0])))
+        keys = self.incoming().select(rule.key[0])
+        return rule.without_deleted(rule.apply(matching(self.scan(self.before, keys), keys, rule.key[0])))
 
     def changes(self) -> DataFrame:
         """Under a rule where the newest row wins: the rows that won (`sign` 1) and that they replaced (-1)."""
@@ -128,23 +137,25 @@ class VersionedStore:
         if not later:
             rows = self._scan(table)
         elif first.upserts:
-            rows = table.rule.apply(self._scan(table))
+            rows = table.rule.apply_to_repeats(self._scan(table))
         else:
             rows = table.rule.apply_changes(self._scan(table.with_parts(first)), self._scan(table.with_parts(*later)))
         return conform(table.rule.without_deleted(rows), schema)
 
-    def read_unmerged(self, name: str) -> DataFrame:
-        """The rows of all parts, replaced ones included. Unlike `read`, this never needs a shuffle."""
-        return self._scan(self._table(name))
+    def read_unmerged(self, name: str, parts: slice = slice(None)) -> DataFrame:
+        """The rows of all or some parts, replaced ones included. Unlike `read`, this never needs a shuffle."""
+        table = self._table(name)
+        return self._scan(table.with_parts(*table.parts[parts]))
 
     def read_matching(self, name: str, keys: DataFrame, key: str, *, skewed: bool = False) -> DataFrame:
-        """`narrowing.matching` on one of the table's key columns. Only the matching rows are merged."""
+        """`narrowing.matching` on the table's first key column. Only the matching rows are merged."""
         table = self._table(name)
-        rows = matching(self._scan(table), keys, key, skewed=skewed)
+        rows = matching(self._scan(table, keys.select(key)), keys, key, skewed=skewed)
         return table.rule.without_deleted(table.rule.apply(rows)) if table.rule else rows
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        self._tables[name] = Table(rows.schema, (self._write_part(name, rows, upserts=0),))
+    def write(self, name: str, rows: DataFrame, key: str | None = None) -> DataFrame:
+        """Replace a table. If upserts will follow, name their first `key` column to have it partitioned."""
+        self._tables[name] = Table(rows.schema, (self._write_part(name, rows, upserts=0, key=key),))
         return self.read(name)
 
     def upsert(self, name: str, rows: DataFrame, rule: MergeRule) -> Upsert:
@@ -162,8 +173,8 @@ class VersionedStore:
 
     def compact(self, name: str) -> None:
         """Rewrite a table that has had upserts as one full load, so that reading it needs no merge."""
-        if self._table(name).rule:
-            self.write(name, self.read(name))
+        if rule := self._table(name).rule:
+            self.write(name, self.read(name), rule.key[0])
 
     def commit(self, progress: Mapping[str, int] | None = None) -> None:
         """Publish all changes so far as one version, together with these notes of progress."""
@@ -196,20 +207,44 @@ class VersionedStore:
             raise KeyError(f"version {self.version} of {self.root} has no table {name!r}")
         return self._tables[name]
 
-    def _write_part(self, name: str, rows: DataFrame, upserts: int) -> Part:
-        part = Part(f"{name}/{uuid.uuid4().hex}", upserts)
-        rows.write.parquet(f"{self.root}/{part.path}")
+    def _write_part(self, name: str, rows: DataFrame, upserts: int, key: str | None = None) -> Part:
+        part = Part(f"{name}/{uuid.uuid4().hex}", upserts, shuffle_partitions(self.spark) if key else 0)
+        writer = rows.write
+        if key:
+            bucketed = rows.withColumn(BUCKET, _bucket_of(key, part.buckets))
+            writer = bucketed.repartitionById(part.buckets, BUCKET).sortWithinPartitions(BUCKET, key).write
+            writer = writer.partitionBy(BUCKET)
+        writer.parquet(f"{self.root}/{part.path}")
         return part
 
-    def _scan(self, table: Table) -> DataFrame:
-        if not table.parts:
-            return empty_table(self.spark, table.schema)
-        return self.spark.read.schema(table.schema).parquet(*(f"{self.root}/{part.path}" for part in table.parts))
+    def _scan(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
+        """The rows of the table's parts. Given one column of `keys`, the buckets that hold none are skipped."""
+
+        def read(*parts: Part) -> DataFrame:
+            schema = StructType([*table.schema, StructField(BUCKET, IntegerType())])
+            return self.spark.read.schema(schema).parquet(*(f"{self.root}/{part.path}" for part in parts))
+
+        @functools.cache
+        def wanted(buckets: int) -> list[int]:
+            return [bucket for (bucket,) in keys.select(_bucket_of(keys.columns[0], buckets)).distinct().collect()]
+
+        scans = [
+            read(part) if keys is None else read(part).where(F.col(BUCKET).isin(wanted(part.buckets)))
+            for part in table.parts
+            if part.buckets
+        ]
+        if plain := [part for part in table.parts if not part.buckets]:
+            scans.append(read(*plain))
+        return union_all(scans).drop(BUCKET) if scans else empty_table(self.spark, table.schema)
 
     def _folded(self, name: str, table: Table) -> Table:
         older, youngest = table.parts[:-PARTS_PER_FOLD], table.parts[-PARTS_PER_FOLD:]
         if len(youngest) < PARTS_PER_FOLD or youngest[0].upserts != youngest[-1].upserts:
             return table
         rows = table.rule.apply(self._scan(table.with_parts(*youngest)))
-        folded = self._write_part(name, rows, upserts=sum(part.upserts for part in youngest))
+        folded = self._write_part(name, rows, upserts=sum(part.upserts for part in youngest), key=table.rule.key[0])
         return self._folded(name, table.with_parts(*older, folded))
+
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.pmod(F.hash(key), F.lit(buckets))

@@ -15,6 +15,7 @@ from starkiln.operators.merging import MergeRule
 from starkiln.operators.narrowing import narrowed
 from starkiln.operators.summaries import union_all
 from starkiln.sources.raw import Sources
+from starkiln.sources.scratch import stage
 from starkiln.sources.versioned import VersionedStore
 from starkiln.streaming.runner import start_job
 from starkiln.warehouse.reviews import elite_members, has_storable_text, latest_by_members, weighted_members
@@ -42,8 +43,8 @@ def maintain_monthly_ratings(
             (sign * F.isnotnull("stars").cast("int")).alias("rated"),
             (sign * F.zeroifnull("stars")).alias("stars"),
         )
-        totals = MONTH_TOTALS.apply(changes.where(F.isnotnull("month_start")))
-        known = narrowed(sources.businesses.select("business_id"), changes, "business_id")
+        totals = stage(MONTH_TOTALS.apply(changes.where(F.isnotnull("month_start"))), "changes")
+        known = narrowed(sources.businesses.select("business_id"), totals, "business_id")
         store.upsert("month_totals", totals.join(known, "business_id"), MONTH_TOTALS)
 
     rows = _screened(reviews, month_start("date").alias("month_start"))
