@@ -190,9 +190,16 @@ class VersionedStore:
             log.info("committed version %d of %s", self.version, self.root)
 
     def unused_parts(self) -> list[str]:
-        """The folders that this version doesn't need, for a retention policy to expire. Nothing is deleted."""
+        """The folders that this version doesn't need, for a retention policy to expire. Nothing is deleted.
+
+        They include those of loads that were blocked or stopped, even if no version has ever named their table.
+        """
         used = {part.path for table in self._tables.values() for part in table.parts}
-        found = {f"{name}/{part}" for name in self for part in files.list_names(self.spark, f"{self.root}/{name}")}
+        found = {
+            f"{name}/{part}"
+            for name in files.list_names(self.spark, self.root)
+            for part in filter(PART_NAME.fullmatch, files.list_names(self.spark, f"{self.root}/{name}"))
+        }
         return [f"{self.root}/{path}" for path in sorted(found - used)]
 
     def _version_file(self, version: int) -> str:
