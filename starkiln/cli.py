@@ -45,7 +45,7 @@ SUCCESS, BAD_ROWS_FOUND = 0, 3
 # The options of all commands. A command takes those that its function names as parameters.
 OPTIONS = {
     "query": {"help": "one of the names that the command `queries` lists"},
-    "question": {"help": "Spark SQL over the nine tables, with markers such as :state"},
+    "question": {"help": "Spark SQL over the nine tables and their views, with markers such as :state"},
     "name": {"choices": list(REPORTS), "metavar": "REPORT", "help": "one of %(choices)s"},
     "job": {"choices": list(STREAMS), "help": "the streaming job"},
     "--source": {"required": True, "metavar": "STORE", "help": "the raw tables"},

@@ -16,6 +16,7 @@ from starkiln.warehouse.layout import LISTING_TABLES, TABLES
 from starkiln.warehouse.reviews import weighted_members
 from starkiln.warehouse.star import LiveStar
 from starkiln.warehouse.storage import to_stored_values
+from starkiln.warehouse.views import define_views
 
 log = logging.getLogger(__name__)
 
@@ -60,6 +61,7 @@ def write_tables(
 
     for wave in WAVES:
         stored |= run_concurrently(sources.spark, write, [name for name in wave if name in pending])
+    define_views(target)
     return stored
 
 

@@ -2,12 +2,14 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starkiln.operators.summaries import small_table
 from starkiln.plans import landing, load, publish, serving
 from starkiln.reports.catalogue import DEFAULT_BUSINESS_NAME, DEFAULT_CATEGORY, DEFAULT_STATE
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import scratch_path
 from starkiln.sources.stores import FolderStore
 from starkiln.warehouse import listings
+from starkiln.warehouse.reviews import loaded_before
 from starkiln.warehouse.star import StoredStar
 
 TYPED_LISTING_COLUMNS = (
@@ -39,6 +41,19 @@ def warehouse_repaired_publish(spark: SparkSession, source_dir: str, target_dir:
     return publish.repaired_publish(Sources.from_folder(spark, source_dir), root)
 
 
+def warehouse_lasting_catalog(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, cutoff: str = "2023-10-01"
+) -> DataFrame:
+    """Load the warehouse as of `cutoff` and again in full, and show what a new session finds after each load."""
+    sources, warehouse = Sources.from_folder(spark, source_dir), FolderStore.or_scratch(spark, target_dir)
+    found = []
+    for number, reviews in enumerate([sources.reviews.where(loaded_before(cutoff)), sources.reviews], 1):
+        load.write_tables(sources.replacing(reviews=reviews), warehouse)
+        totals = serving.control_totals(StoredStar(FolderStore(spark.newSession(), warehouse.root)))
+        found += [(number, *row) for row in totals.collect()]
+    return small_table(spark, f"load_number int, {totals.schema.toDDL()}", found)
+
+
 def publish_storage_types(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the main fields of the listings in the warehouse's types, setting aside rows that don't fit."""
     rows = listings.project(Sources.from_folder(spark, source_dir).businesses, *TYPED_LISTING_COLUMNS)

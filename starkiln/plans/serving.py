@@ -9,8 +9,12 @@ from starkiln.operators.summaries import row_counts
 from starkiln.reports.catalogue import REPORTS, report_arguments, run_report
 from starkiln.session import run_concurrently
 from starkiln.sources.stores import TableStore
-from starkiln.warehouse.layout import AMENITY_IDS
+from starkiln.warehouse.layout import AMENITY_IDS, TABLES
 from starkiln.warehouse.star import Star
+from starkiln.warehouse.views import SUMMARY_VIEW, VIEWS
+
+# The column whose sum shows at a glance which load a table or view reflects.
+CONTROL_COLUMNS = {SUMMARY_VIEW: "total_reviews", "tendency": "useful_reviews", "review": "useful"}
 
 BUSINESS_PROFILES = "business_profiles"
 
@@ -41,3 +45,15 @@ def export_profiles(star: Star, target: TableStore) -> DataFrame:
     categories = F.sort_array("category_names").alias("categories")
     shown = ("business_id", "state", categories, *PROFILE_AMENITIES.values(), "average_stars", "elite_count")
     return target.write(BUSINESS_PROFILES, profiles.select(*shown))
+
+
+def control_totals(star: Star) -> DataFrame:
+    """What SQL finds under each table's and view's name: its `kind`, `row_count` and, for some, a `control_total`."""
+    kinds = dict.fromkeys(TABLES, "table") | dict.fromkeys(VIEWS, "view")
+    return star.sql(
+        " UNION ALL ".join(
+            f"SELECT '{name}' AS relation_name, '{kind}' AS kind, count(*) AS row_count, "
+            f"CAST(sum({CONTROL_COLUMNS.get(name, 'NULL')}) AS BIGINT) AS control_total FROM {name}"
+            for name, kind in kinds.items()
+        )
+    )

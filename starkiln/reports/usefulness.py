@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from starkiln.functions.means import weighted_mean
 from starkiln.warehouse.fact import VOTE_KINDS
 from starkiln.warehouse.star import Star
-
-SUMMARY_VIEW = "business_review_summary"
+from starkiln.warehouse.views import SUMMARY_VIEW
 
 
 def elite_useful_rating(star: Star) -> DataFrame:
@@ -51,9 +50,8 @@ def review_summary(star: Star) -> DataFrame:
 
 
 def review_summary_view(star: Star) -> DataFrame:
-    """Offer `review_summary` to later SQL in the session as `SUMMARY_VIEW`, and read it through that view."""
-    review_summary(star).createOrReplaceTempView(SUMMARY_VIEW)
-    return star.spark.table(SUMMARY_VIEW)
+    """The rows of `review_summary`, read through the view over the warehouse tables that later SQL can use too."""
+    return star.view(SUMMARY_VIEW)
 
 
 def _business_totals(star: Star) -> DataFrame:

@@ -17,7 +17,7 @@ from starkiln.operators.narrowing import narrowed
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
 from starkiln.sources.stores import TableStore, conform
-from starkiln.warehouse import fact, listings, reviews
+from starkiln.warehouse import fact, listings, reviews, views
 from starkiln.warehouse.layout import AMENITY_IDS, TABLES
 
 MEASURES = {"rating": fact.rating, "elite_count": fact.elite_count}
@@ -42,12 +42,22 @@ class Star(ABC):
         return {name: self.table(name) for name in TABLES}
 
     def create_views(self) -> None:
-        """Make the nine tables available to SQL in this session, under their own names."""
+        """Make the nine tables and the views over them available to SQL in this session, under their own names."""
         for name, rows in self.tables().items():
             rows.createOrReplaceTempView(name)
+        for name in self._view_definitions():
+            self.view(name)
+
+    def view(self, name: str) -> DataFrame:
+        """Offer one view, and the tables that it names, to later SQL in this session, and read through it."""
+        definition = self._view_definitions()[name]
+        for table in views.tables_in(definition):
+            self.table(table).createOrReplaceTempView(table)
+        self.spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW `{name}` AS {views.with_table_names(definition)}")
+        return self.spark.table(name)
 
     def sql(self, question: str, **parameters: object) -> DataFrame:
-        """Answer Spark SQL over the nine tables. Markers such as `:state` take the parameters as values."""
+        """Answer Spark SQL over the tables and views. Markers such as `:state` take the parameters as values."""
         self.create_views()
         return self.spark.sql(question, args=parameters)
 
@@ -90,6 +100,9 @@ class Star(ABC):
     def weighted_reviews(self) -> DataFrame:
         """The kept reviews with `weight`, `has_account` and `author_stars`."""
 
+    def _view_definitions(self) -> dict[str, str]:
+        return views.VIEWS
+
     @abstractmethod
     def _open(self, name: str) -> DataFrame:
         """The rows of one of the nine tables."""
@@ -217,6 +230,9 @@ class StoredStar(Star):
                 self._vote_totals = stage(super().vote_totals(), "vote-totals")
             return self._vote_totals
 
+    def _view_definitions(self) -> dict[str, str]:
+        return views.VIEWS | views.view_files(self.store)
+
     def _named_links(self) -> DataFrame:
         return lookup(self.table("business_category"), self.table("category"), "category_id").drop("category_id")
 
