@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 
 from starkiln.operators.joins import lookup
 from starkiln.operators.summaries import row_counts, value_for
+from starkiln.quality.constraints import PARENTS_FIRST
 from starkiln.session import run_concurrently
+from starkiln.sources.jdbc import JdbcStore
 from starkiln.sources.raw import Sources
 from starkiln.sources.stores import TableStore, conform
 from starkiln.sources.versioned import VersionedStore
@@ -59,6 +61,9 @@ def write_tables(
         log.info("wrote the table %s", name)
         return rows
 
+    if isinstance(target, JdbcStore):
+        # A database refuses to replace a table while declared foreign keys point to it.
+        target.drop(name for name in reversed(PARENTS_FIRST) if name in pending)
     for wave in WAVES:
         stored |= run_concurrently(sources.spark, write, [name for name in wave if name in pending])
     define_views(target)

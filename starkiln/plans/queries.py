@@ -3,8 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starkiln.operators.summaries import small_table
-from starkiln.plans import landing, load, publish, serving
+from starkiln.plans import database, landing, load, publish, serving
+from starkiln.quality.repair import conforming_sources
 from starkiln.reports.catalogue import DEFAULT_BUSINESS_NAME, DEFAULT_CATEGORY, DEFAULT_STATE
+from starkiln.sources.handover import HandoverFolder
+from starkiln.sources.jdbc import JdbcStore
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import scratch_path
 from starkiln.sources.stores import FolderStore
@@ -41,6 +44,18 @@ def warehouse_repaired_publish(spark: SparkSession, source_dir: str, target_dir:
     return publish.repaired_publish(Sources.from_folder(spark, source_dir), root)
 
 
+def warehouse_database_delivery(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, database_file: str | None = None
+) -> DataFrame:
+    """Deliver the repaired release to the database of a TOML file, or else to a folder, and describe its columns."""
+    folder = target_dir or scratch_path(spark, "delivery")
+    target = JdbcStore.from_file(spark, database_file) if database_file else HandoverFolder(spark, folder)
+    conforming, _ = conforming_sources(Sources.from_folder(spark, source_dir))
+    release = FolderStore.or_scratch(spark, None)
+    load.write_tables(conforming, release)
+    return database.delivered_columns(database.deliver(StoredStar(release), target), target)
+
+
 def warehouse_lasting_catalog(
     spark: SparkSession, source_dir: str, target_dir: str | None = None, cutoff: str = "2023-10-01"
 ) -> DataFrame:

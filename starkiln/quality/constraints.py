@@ -3,6 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from starkiln.sources.ddl import Dialect
 from starkiln.warehouse.layout import TABLES
 
 PRIMARY_KEYS = {
@@ -36,6 +37,11 @@ class ForeignKey:
     def applicable(self) -> bool:
         return self.column in TABLES[self.child].names
 
+    @property
+    def declarable(self) -> bool:
+        """A database accepts a foreign key only to a whole primary key."""
+        return self.applicable and PRIMARY_KEYS[self.parent] == (self.column,)
+
 
 # The last key is part of the data model but cannot apply: with one row per business, the fact has no
 # single review to point to. It is listed so that the check reports this instead of passing over it.
@@ -51,27 +57,24 @@ FOREIGN_KEYS = (
     ForeignKey("FK5_TENDENCY", "tendency", "review_id", "review"),
 )
 
+# No parent is the child of another table, so this is an order in which a database accepts the rows.
+PARENTS_FIRST = tuple(sorted(TABLES, key=lambda table: any(key.child == table for key in FOREIGN_KEYS)))
+
 
-def constraint_ddl(table_name: Callable[[str], str] = str, quote: str = '"') -> list[str]:
+def constraint_ddl(table_name: Callable[[str], str] = str, dialect: Dialect = Dialect()) -> list[str]:
     """Statements that declare the keys in a database, and index the foreign keys, after a load.
 
-    A database accepts a foreign key only to a whole primary key, so the one from reviews to elite
-    members gets its index alone. Columns are quoted because Spark creates them quoted.
+    The foreign key from reviews to elite members isn't declarable, and gets its index alone.
     """
-
-    def quoted(*columns: str) -> str:
-        return ", ".join(f"{quote}{column}{quote}" for column in columns)
-
     statements = [
-        f"ALTER TABLE {table_name(table)} ADD CONSTRAINT {primary_key_name(table)} PRIMARY KEY ({quoted(*key)})"
-        for table, key in PRIMARY_KEYS.items()
+        f"ALTER TABLE {table_name(name)} ADD CONSTRAINT {primary_key_name(name)} PRIMARY KEY ({dialect.quoted(*key)})"
+        for name, key in PRIMARY_KEYS.items()
     ]
     for key in FOREIGN_KEYS:
-        if not key.applicable:
-            continue
-        child, column = table_name(key.child), quoted(key.column)
-        statements.append(f"CREATE INDEX I_{key.name} ON {child} ({column})")
-        if PRIMARY_KEYS[key.parent] == (key.column,):
+        child, column = table_name(key.child), dialect.quoted(key.column)
+        if key.applicable:
+            statements.append(f"CREATE INDEX I_{key.name} ON {child} ({column})")
+        if key.declarable:
             statements.append(
                 f"ALTER TABLE {child} ADD CONSTRAINT {key.name} "
                 f"FOREIGN KEY ({column}) REFERENCES {table_name(key.parent)} ({column})"

@@ -28,15 +28,25 @@ def read_text(spark: SparkSession, path: str) -> str:
         stream.close()
 
 
-def create_text(spark: SparkSession, path: str, text: str) -> None:
-    """Create a file that appears complete or not at all. Raises `FileExistsError` rather than replace one."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Set the contents of a small file."""
     file_system, location = _locate(spark, path)
-    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
-    stream = file_system.create(draft, False)
+    stream = file_system.create(location, True)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a file that appears complete or not at all. Raises `FileExistsError` rather than replace one.
+
+    That takes a file system whose rename is atomic and refuses to replace, such as HDFS. On a local disk or an
+    object store, two writers at the same moment can both succeed.
+    """
+    file_system, location = _locate(spark, path)
+    draft = location.suffix(f".{uuid.uuid4().hex}.draft")
+    write_text(spark, draft.toString(), text)
     if file_system.exists(location) or not file_system.rename(draft, location):
         raise FileExistsError(path)
 

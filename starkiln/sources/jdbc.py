@@ -1,22 +1,30 @@
 """Tables in a relational database. The address and the credentials always come from the caller."""
 
+import contextlib
 import datetime
 import itertools
-import logging
 import os
 import tomllib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
+from decimal import Decimal
 
+from py4j.java_gateway import JavaObject
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql.types import StringType, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, FractionalType, IntegralType, StructType, TimestampNTZType, TimestampType
 
+from starkiln.sources.ddl import Dialect, dialect_of
+from starkiln.sources.scratch import stage_and_measure
 from starkiln.sources.stores import conform
-
-log = logging.getLogger(__name__)
+from starkiln.warehouse.layout import MAX_TEXT_LENGTH
 
 DEFAULT_OPTIONS = {"fetchsize": "10000", "batchsize": "10000", "preferTimestampNTZ": "true"}
 
+# The types by which a read can be split, those first whose values tend to spread most evenly.
+SPLITTABLE_TYPES = ((TimestampNTZType, TimestampType, DateType), FractionalType, IntegralType)
+
 
 @dataclass(frozen=True)
 class JdbcTable:
@@ -24,7 +32,8 @@ class JdbcTable:
 
     Give `split_by`, a numeric, date or timestamp column spelled as the database's SQL needs it, to read
     `partitions` equal ranges of it. Or give `predicates`, conditions of which every row meets exactly
-    one, for text keys and for columns whose values bunch up.
+    one, for text keys and for columns whose values bunch up. Without either, a column is picked from the
+    table's schema. Only `partitions=1` reads a table over a single connection.
     """
 
     name: str
@@ -38,15 +47,13 @@ class JdbcStore:
     """A database reached over JDBC.
 
     `options` are Spark's JDBC options, such as `user`, `password` and `truncate`. `tables` maps our table
-    names to the database's where they differ or are large. `text_width` declares text columns as
-    VARCHAR of that width, for databases whose default is too narrow or cannot serve as a key.
+    names to the database's where they differ or are large.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     tables: Mapping[str, JdbcTable] = field(default_factory=dict)
-    text_width: int | None = None
 
     @classmethod
     def from_file(cls, spark: SparkSession, path: str) -> "JdbcStore":
@@ -58,58 +65,104 @@ class JdbcStore:
             settings = tomllib.load(file)
         secrets = {option: os.environ[name] for option, name in settings.get("options_from_environment", {}).items()}
         tables = {name: JdbcTable(**{"name": name, **table}) for name, table in settings.get("tables", {}).items()}
-        return cls(spark, settings["url"], settings.get("options", {}) | secrets, tables, settings.get("text_width"))
+        return cls(spark, settings["url"], settings.get("options", {}) | secrets, tables)
+
+    @property
+    def dialect(self) -> Dialect:
+        return dialect_of(self.url)
 
     def table(self, name: str) -> JdbcTable:
         return self.tables.get(name, JdbcTable(name))
 
+    def name_of(self, table: str) -> str:
+        return self.table(table).name
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         table = self.table(name)
         predicates = list(table.predicates or self._ranges(table))
-        if not predicates:
-            log.info("%s is read over one connection; if it is large, give it `split_by`", table.name)
         return conform(self._reader().jdbc(self.url, table.name, predicates=predicates or None), schema)
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        options = {**DEFAULT_OPTIONS, **self.options}
-        texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
-        if self.text_width and texts:
-            options["createTableColumnTypes"] = ", ".join(f"`{text}` VARCHAR({self.text_width})" for text in texts)
-        rows.write.jdbc(self.url, self.table(name).name, mode="overwrite", properties=options)
+        """Replace a table, with text columns that hold every row.
+
+        Where Spark's own text type is too narrow, they get the warehouse's width, or a large-object type if a
+        value exceeds that. Such a width counts bytes unless the database is set up otherwise.
+        """
+        texts = [column for column, kind in rows.dtypes if kind == "string"]
+        if self.dialect.narrow_strings and texts:
+            too_long = {text: F.bool_or(F.octet_length(text) > MAX_TEXT_LENGTH) for text in texts}
+            staged, is_long = stage_and_measure(rows, name, **too_long)
+            self.drop([name])
+            long_texts = [text for text in texts if is_long[text]]
+            self.execute([self.dialect.create_table(self.name_of(name), rows.schema, long_texts=long_texts)])
+            self.fill(name, staged)
+        else:
+            rows.write.jdbc(self.url, self.name_of(name), "overwrite", {**DEFAULT_OPTIONS, **self.options})
         return self.read(name, rows.schema)
 
+    def fill(self, name: str, rows: DataFrame) -> None:
+        """Insert rows into a table that has been created for them."""
+        rows.write.jdbc(self.url, self.name_of(name), "append", {**DEFAULT_OPTIONS, **self.options})
+
+    def drop(self, tables: Iterable[str]) -> None:
+        """Remove those of the tables that exist, one at a time and in this order."""
+        self.execute([f"DROP TABLE {name}" for name in map(self.name_of, tables) if self._exists(name)])
+
     def execute(self, statements: Iterable[str]) -> None:
         """Run statements that return no rows, such as DDL, over one connection."""
+        with self._connected() as connection:
+            for statement in statements:
+                connection.createStatement().executeUpdate(statement)
+
+    @contextlib.contextmanager
+    def _connected(self) -> Iterator[JavaObject]:
         java = self.spark._jvm.java
         properties = java.util.Properties()
         for option, value in self.options.items():
             properties.setProperty(option, value)
-        connection = java.sql.DriverManager.getConnection(self.url, properties)
-        try:
-            for statement in statements:
-                connection.createStatement().executeUpdate(statement)
-        finally:
-            connection.close()
+        with contextlib.closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            yield connection
+
+    def _exists(self, name: str) -> bool:
+        """Databases share no way to ask this other than trying."""
+        with self._connected() as connection:
+            try:
+                connection.createStatement().executeQuery(f"SELECT 1 FROM {name} WHERE 1 = 0")
+            except Py4JJavaError:
+                return False
+        return True
 
     def _reader(self) -> DataFrameReader:
         return self.spark.read.format("jdbc").options(**{**DEFAULT_OPTIONS, **self.options, "url": self.url})
 
     def _ranges(self, table: JdbcTable) -> list[str]:
-        """Predicates for equal ranges of `split_by`. The outer ones are open, and the first takes the nulls.
-
-        Spark's own `partitionColumn` would do the same, but refuses timestamps without a time zone.
-        """
-        if table.split_by is None or table.partitions < 2:
+        if table.partitions < 2:
             return []
-        column = table.split_by
+        column = table.split_by or self.dialect.quoted(split_column(self._reader().jdbc(self.url, table.name).schema))
         bounds = f"SELECT MIN({column}) AS low, MAX({column}) AS high FROM {table.name}"
-        low, high = self._reader().option("query", bounds).load().first()
-        if low is None:
-            return []
-        steps = {low + (high - low) * step // table.partitions for step in range(1, table.partitions)}
-        borders = [_literal(border) for border in sorted(steps)]
-        inner = [f"{column} >= {start} AND {column} < {end}" for start, end in itertools.pairwise(borders)]
-        return [f"{column} < {borders[0]} OR {column} IS NULL", *inner, f"{column} >= {borders[-1]}"]
+        return equal_ranges(column, *self._reader().option("query", bounds).load().first(), table.partitions)
+
+
+def split_column(schema: StructType) -> str:
+    """The column whose equal ranges are most likely to hold equally many rows: a numeric id, or else a time."""
+    usable = [column for types in SPLITTABLE_TYPES for column in schema if isinstance(column.dataType, types)]
+    if not usable:
+        raise ValueError(f"no column of {schema.names} can split a read; give `predicates`, or `partitions = 1`")
+    return min(usable, key=lambda column: not column.name.lower().endswith("_id")).name
+
+
+def equal_ranges(column: str, low: object, high: object, partitions: int) -> list[str]:
+    """Predicates for equal ranges of a column. The outer ones are open, and the first takes the nulls.
+
+    Spark's own `partitionColumn` would do the same, but refuses timestamps without a time zone.
+    """
+    if low is None:
+        return []
+    width = (high - low) / partitions
+    steps = {low + width * step for step in range(1, partitions)}
+    borders = [_literal(border) for border in sorted({round(step) for step in steps} if type(low) is int else steps)]
+    inner = [f"{column} >= {start} AND {column} < {end}" for start, end in itertools.pairwise(borders)]
+    return [f"{column} < {borders[0]} OR {column} IS NULL", *inner, f"{column} >= {borders[-1]}"]
 
 
 def _literal(value: object) -> str:
@@ -118,4 +171,4 @@ def _literal(value: object) -> str:
         return f"{{ts '{value}'}}"
     if isinstance(value, datetime.date):
         return f"{{d '{value}'}}"
-    return str(value)
+    return format(value, "f") if isinstance(value, Decimal) else str(value)

@@ -47,7 +47,7 @@ def test_a_load_can_run_from_database_to_database(database, clean, clean_content
 
 
 def test_an_export_declares_keys_that_hold_and_can_be_repeated(spark, database, clean, clean_contents, tmp_path):
-    database, folder = replace(database, text_width=4000), FolderStore(spark, str(tmp_path))
+    folder = FolderStore(spark, str(tmp_path))
     write_all(folder, LiveStar(clean).tables())
     for _ in range(2):
         assert_same_rows(export_to_database(StoredStar(folder), database), [(name, 3) for name in TABLES])
