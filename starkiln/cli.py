@@ -20,6 +20,7 @@ from starkiln.catalogue import STREAMS, folder_queries
 from starkiln.merges.members import merge_members
 from starkiln.merges.warehouse import merge_increment, start_warehouse
 from starkiln.plans.database import export_to_database
+from starkiln.plans.erasure import erase_accounts
 from starkiln.plans.landing import extract_tables
 from starkiln.plans.load import full_refresh, resumable_load
 from starkiln.plans.publish import repaired_publish, validated_publish
@@ -137,6 +138,13 @@ def members(spark: SparkSession, source: str, root: str) -> None:
     merge_members(VersionedStore(spark, root), _sources(spark, source))
 
 
+def erase(spark: SparkSession, source: str, root: str) -> None:
+    """Erase the users who have no account in the source any more, and list the folders that still hold their rows."""
+    store = VersionedStore(spark, root)
+    erase_accounts(store, _sources(spark, source).reviewers)
+    print(*store.unused_parts(), sep="\n")
+
+
 def stream(spark: SparkSession, job: str, source: str, inbox: str, root: str, every: str | None) -> None:
     """Keep a table current from the files that arrive in a folder."""
     table, start, _ = STREAMS[job]
@@ -211,7 +219,7 @@ def queries() -> None:
 
 
 COMMANDS = (
-    *(extract, load, publish, export, merge, members, stream, compact, checkins),
+    *(extract, load, publish, export, merge, members, erase, stream, compact, checkins),
     *(check, compare, report, dashboard, sql, streamed, run, queries),
 )
 

@@ -1,16 +1,19 @@
 """Run one batch job on a folder of source tables, writing under `target_dir` or else to a scratch folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starkiln.operators.summaries import small_table
-from starkiln.plans import database, landing, load, publish, serving
+from starkiln.plans import database, erasure, landing, load, publish, serving
 from starkiln.quality.repair import conforming_sources
 from starkiln.reports.catalogue import DEFAULT_BUSINESS_NAME, DEFAULT_CATEGORY, DEFAULT_STATE
 from starkiln.sources.handover import HandoverFolder
 from starkiln.sources.jdbc import JdbcStore
 from starkiln.sources.raw import Sources
+from starkiln.sources.schemas import REVIEWERS
 from starkiln.sources.scratch import scratch_path
 from starkiln.sources.stores import FolderStore
+from starkiln.sources.versioned import VersionedStore
 from starkiln.warehouse import listings
 from starkiln.warehouse.reviews import loaded_before
 from starkiln.warehouse.star import StoredStar
@@ -69,6 +72,22 @@ def warehouse_lasting_catalog(
     return small_table(spark, f"load_number int, {totals.schema.toDDL()}", found)
 
 
+def warehouse_erase_accounts(
+    spark: SparkSession, source_dir: str, target_dir: str | None = None, accounts: str = "reviewers_later"
+) -> DataFrame:
+    """Erase from the stored star the users that a later table of accounts lacks, and show the corrected facts."""
+    store = VersionedStore.or_scratch(spark, target_dir)
+    if "tendency" not in store:
+        load.write_tables(Sources.from_folder(spark, source_dir), store)
+        store.commit()
+    losses = erasure.erase_accounts(store, FolderStore(spark, source_dir).read(accounts, REVIEWERS))
+    remaining = store.read("review").groupBy("business_id").agg(F.count("*").alias("number_of_reviews"))
+    counted = store.read("tendency").join(losses, "business_id", "left").join(remaining, "business_id", "left")
+    counts = ["erased_reviews", "number_of_reviews"]
+    measures = ["average_stars", "useful_reviews", "elite_average_stars", "elite_count"]
+    return counted.select("business_id", *counts, *measures).fillna(0, counts)
+
+
 def publish_storage_types(spark: SparkSession, source_dir: str, target_dir: str | None = None) -> DataFrame:
     """Store the main fields of the listings in the warehouse's types, setting aside rows that don't fit."""
     rows = listings.project(Sources.from_folder(spark, source_dir).businesses, *TYPED_LISTING_COLUMNS)

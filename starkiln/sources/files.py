@@ -57,15 +57,23 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toString()
 
 
-class TemporaryFolder:
-    """A folder with a fresh name inside `parent`. It, and only it, goes on `remove` or when the application ends."""
+class OwnFolder:
+    """A folder with a fresh name inside `parent`. It, and only it, goes on `remove`."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        self.path = f"{parent.rstrip('/')}/starkiln-{uuid.uuid4().hex}"
+    def __init__(self, spark: SparkSession, parent: str, prefix: str = ""):
+        self.name = prefix + uuid.uuid4().hex
+        self.path = f"{parent.rstrip('/')}/{self.name}"
         self._file_system, self._location = _locate(spark, self.path)
-        self._file_system.mkdirs(self._location)
-        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)
         self._file_system.cancelDeleteOnExit(self._location)
+
+
+class TemporaryFolder(OwnFolder):
+    """An `OwnFolder` that goes at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, parent, "starkiln-")
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)

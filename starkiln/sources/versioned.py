@@ -14,7 +14,6 @@ import json
 import logging
 import re
 import threading
-import uuid
 from collections.abc import Callable, Iterator, Mapping
 from dataclasses import asdict, dataclass, replace
 from typing import NamedTuple
@@ -117,6 +116,7 @@ class VersionedStore:
         self.progress: dict[str, int] = saved.get("progress", {})
         self._tables = {name: Table.from_json(table) for name, table in saved.get("tables", {}).items()}
         self._commit_lock = threading.Lock()
+        self._own_folders: dict[str, files.OwnFolder] = {}
 
     @classmethod
     def or_scratch(cls, spark: SparkSession, root: str | None) -> "VersionedStore":
@@ -202,6 +202,12 @@ class VersionedStore:
         }
         return [f"{self.root}/{path}" for path in sorted(found - used)]
 
+    def discard_own_unused_parts(self) -> None:
+        """Remove the `unused_parts` that this object wrote itself. Versions that name them can't be read any more."""
+        for path in self.unused_parts():
+            if folder := self._own_folders.pop(path, None):
+                folder.remove()
+
     def _version_file(self, version: int) -> str:
         return f"{self.root}/_versions/{version:010d}.json"
 
@@ -215,13 +221,15 @@ class VersionedStore:
         return self._tables[name]
 
     def _write_part(self, name: str, rows: DataFrame, upserts: int, key: str | None = None) -> Part:
-        part = Part(f"{name}/{uuid.uuid4().hex}", upserts, shuffle_partitions(self.spark) if key else 0)
+        folder = files.OwnFolder(self.spark, f"{self.root}/{name}")
+        part = Part(f"{name}/{folder.name}", upserts, shuffle_partitions(self.spark) if key else 0)
+        self._own_folders[folder.path] = folder
         writer = rows.write
         if key:
             bucketed = rows.withColumn(BUCKET, _bucket_of(key, part.buckets))
             writer = bucketed.repartitionById(part.buckets, BUCKET).sortWithinPartitions(BUCKET, key).write
             writer = writer.partitionBy(BUCKET)
-        writer.parquet(f"{self.root}/{part.path}")
+        writer.parquet(folder.path)
         return part
 
     def _scan(self, table: Table, keys: DataFrame | None = None) -> DataFrame:
