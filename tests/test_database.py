@@ -5,17 +5,23 @@ from dataclasses import replace
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql.types import StructType
 
 from starkiln.plans.database import BrokenWarehouse, export_to_database
 from starkiln.plans.landing import RELATIONAL_TABLES, extract_tables
 from starkiln.plans.load import full_refresh
-from starkiln.sources.jdbc import JdbcStore, JdbcTable
+from starkiln.plans.queries import warehouse_database_delivery
+from starkiln.quality.constraints import FOREIGN_KEYS
+from starkiln.sources.handover import SCRIPT
+from starkiln.sources.jdbc import JdbcStore, JdbcTable, equal_ranges, split_column
 from starkiln.sources.raw import Sources
+from starkiln.sources.schemas import SOURCE_SCHEMAS
 from starkiln.sources.stores import FolderStore, write_all
 from starkiln.warehouse.layout import TABLES
 from starkiln.warehouse.star import LiveStar, StoredStar
 from tests.support.compare import assert_same_rows
 from tests.support.stars import assert_star_holds
+from tests.support.tables import clean_tables, listing, write_sources
 
 
 @pytest.fixture
@@ -78,3 +84,60 @@ def test_a_connection_file_takes_secrets_from_the_environment(spark, tmp_path, m
     assert store.options == {"user": "loader", "password": "not-a-real-password"}
     assert store.table("reviews") == JdbcTable("app.review", split_by="loaded_at")
     assert "not-a-real-password" not in repr(store)
+
+
+def test_every_relational_source_is_split_without_any_setting():
+    found = [split_column(SOURCE_SCHEMAS[name]) for name in ("reviews", "reviewers", "elite_years")]
+    assert found == ["date", "average_stars", "year"]
+    assert split_column(TABLES["tendency"]) == "service_id"
+    with pytest.raises(ValueError, match="partitions = 1"):
+        split_column(StructType().add("name", "string"))
+
+
+def test_ranges_are_equal_and_leave_out_no_row():
+    assert equal_ranges("n", 0, 9, 3) == ["n < 3 OR n IS NULL", "n >= 3 AND n < 6", "n >= 6"]
+    assert equal_ranges("x", 1.0, 2.0, 2) == ["x < 1.5 OR x IS NULL", "x >= 1.5"]
+    assert equal_ranges("n", 5, 5, 4) == ["n < 5 OR n IS NULL", "n >= 5"]
+    assert equal_ranges("n", None, None, 4) == []
+
+
+def test_a_load_drops_children_first_and_declares_text_that_holds_every_row(spark, sources_of, tmp_path):
+    folder, statements = FolderStore(spark, str(tmp_path)), []
+
+    class Unconnected(JdbcStore):
+        execute, fill, read = statements.extend, folder.write, folder.read
+
+        def _exists(self, name):
+            return f"DROP TABLE {name}" not in statements
+
+    # The address is made up for the test.
+    target = Unconnected(spark, "jdbc:oracle:thin:@db.example.com/warehouse")
+    full_refresh(sources_of(**clean_tables() | {"businesses": [listing("wide", address="x" * 4001)]}), target)
+
+    dropped = [statement.removeprefix("DROP TABLE ") for statement in statements[:9]]
+    assert all(dropped.index(key.child) < dropped.index(key.parent) for key in FOREIGN_KEYS)
+    created = {statement.split()[2]: statement for statement in statements[9:]}
+    assert '"name" VARCHAR2(4000), "address" CLOB' in created["business"]
+    assert '"useful" NUMBER(19), "text" VARCHAR2(4000), "date" TIMESTAMP' in created["review"]
+
+
+def test_a_delivery_to_a_folder_has_the_rows_and_the_statements_in_order(spark, tmp_path):
+    tables = clean_tables()
+    tables["businesses"] += [listing("wide", address="x" * 4001), listing("vague", address="", stars=None)]
+    source, target = write_sources(tmp_path / "sources", **tables), tmp_path / "delivery"
+    first, second = (sorted(warehouse_database_delivery(spark, source, str(target)).collect()) for _ in range(2))
+    assert first == second and len(first) == 65
+
+    columns, order = {row[:2]: row[2:7] for row in first}, {row.table_name: row.load_order for row in first}
+    assert columns["business", "address"] == ("VARCHAR2(4000)", None, False, None, 3)
+    assert columns["business", "stars"] == ("NUMBER(19,4)", None, False, None, 3)
+    assert columns["service", "outdoor_seating"] == ("NUMBER(1)", None, False, None, 4)
+    assert columns["elite", "year"] == ("NUMBER(10)", 2, False, None, 3)
+    assert columns["review", "user_id"] == ("VARCHAR2(4000)", None, True, None, 3)
+    assert columns["tendency", "service_id"] == ("NUMBER(19)", 3, True, "service", 4)
+    assert all(order[key.parent] < order[key.child] for key in FOREIGN_KEYS)
+
+    script, loaded = (target / SCRIPT).read_text().splitlines(), sorted(order, key=order.get)
+    assert script[:9] == [f"DROP TABLE IF EXISTS {name};" for name in reversed(loaded)]
+    assert [line.split()[2] for line in script[9:27]] == loaded * 2
+    assert [sum(kind in line for line in script[27:]) for kind in ("PRIMARY KEY", "FOREIGN KEY", "INDEX")] == [9, 7, 8]

@@ -92,6 +92,12 @@ def test_a_blocked_release_leaves_the_earlier_one_and_says_why(spark, clean, cle
     assert json.loads(bad.where("table_name = 'business'").first().record)["address"] == "x" * 4001
 
 
+def test_a_blocked_first_release_has_its_leftovers_listed(spark, sources_of, tmp_path):
+    publish.validated_publish(sources_of(**broken_tables()), str(tmp_path))
+    leftovers = VersionedStore(spark, str(tmp_path)).unused_parts()
+    assert [Path(path).parent.name for path in leftovers] == sorted(TABLES)
+
+
 def test_a_repaired_release_is_published_and_accounts_for_what_it_left_out(spark, clean_contents, sources_of, tmp_path):
     root = str(tmp_path)
     publish.repaired_publish(sources_of(**broken_tables()), root)
