@@ -28,14 +28,17 @@ IMPLIED_ENDS = {
 }
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[a-z])[0-9]+")
 # Classes such as `has-sidebar` tell what an element contains, not what it is.
 MODIFIER_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
 
 
 @dataclass
 class Node:
-    """An element or a block of text. `chars`, `link_chars`, `blocks` and `controls` count its whole subtree."""
+    """An element or a block of text. `chars`, `link_chars`, `blocks` and `controls` count its whole subtree.
+
+    `names` are the words in its class, id and role. A block of text has those of an inline element around all of it.
+    """
 
     tag: str
     parent: int
@@ -72,6 +75,7 @@ class _Open(NamedTuple):
     tag: str
     block: int
     unseen: bool
+    inline_names: tuple[str, ...] = ()
 
 
 class _TreeBuilder(HTMLParser):
@@ -82,6 +86,7 @@ class _TreeBuilder(HTMLParser):
         self._places: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
+        self._piece_names: set[tuple[str, ...]] = set()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in ("input", "select", "textarea", "button"):
@@ -95,13 +100,16 @@ class _TreeBuilder(HTMLParser):
             for ended in ("p", *IMPLIED_ENDS.get(tag, ())):
                 if self._page.nodes[self._stack[-1].block].tag == ended:
                     self.handle_endtag(ended)
-        _, block, unseen = self._stack[-1]
-        if not unseen and tag not in INLINE and tag not in UNSEEN:
-            block = self._add_element(tag, attributes)
+        _, block, unseen, inline_names = self._stack[-1]
+        if tag in INLINE:
+            inline_names = inline_names or _names(attributes)
+        elif not unseen and tag not in UNSEEN:
+            self._end_block()
+            block, inline_names = self._add(tag, names=_names(attributes)), ()
         if tag == "a":
             self._in_link = "href" in attributes
         self._places[tag].append(len(self._stack))
-        self._stack.append(_Open(tag, block, unseen or tag in UNSEEN or _is_hidden(tag, attributes)))
+        self._stack.append(_Open(tag, block, unseen or tag in UNSEEN or _is_hidden(tag, attributes), inline_names))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -122,7 +130,9 @@ class _TreeBuilder(HTMLParser):
     def handle_data(self, data: str) -> None:
         if not self._stack[-1].unseen:
             self._pieces.append(data)
-            self._link_chars += self._in_link * len(data.strip())
+            if visible := len(data.strip()):
+                self._link_chars += self._in_link * visible
+                self._piece_names.add(self._stack[-1].inline_names)
         elif self._stack[-1].tag == "title" and not self._page.title:
             self._page.title = " ".join(data.split())
 
@@ -147,16 +157,13 @@ class _TreeBuilder(HTMLParser):
             nodes[number].parent = renumbered[nodes[number].parent]
         return Page(self._page.title, [nodes[number] for number in with_text])
 
-    def _add_element(self, tag: str, attributes: dict[str, str | None]) -> int:
-        self._end_block()
-        named = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")) if attributes else ""
-        return self._add(tag, names=tuple(part.lower() for part in NAME_PART.findall(MODIFIER_CLASS.sub("", named))))
-
     def _end_block(self) -> None:
-        if self._pieces:
-            if text := " ".join("".join(self._pieces).split()):
-                self._add(TEXT, text=text, chars=len(text), link_chars=min(self._link_chars, len(text)), blocks=1)
-            self._pieces, self._link_chars = [], 0
+        if self._piece_names:
+            text = " ".join("".join(self._pieces).split())
+            names = self._piece_names.pop() if len(self._piece_names) == 1 else ()
+            links = min(self._link_chars, len(text))
+            self._add(TEXT, names=names, text=text, chars=len(text), link_chars=links, blocks=1)
+        self._pieces, self._piece_names, self._link_chars = [], set(), 0
 
     def _add(self, tag: str, **properties) -> int:
         nodes, parent = self._page.nodes, self._stack[-1].block
@@ -164,6 +171,11 @@ class _TreeBuilder(HTMLParser):
         return len(nodes) - 1
 
 
+def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
+    named = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+    return tuple(part.lower() for part in NAME_PART.findall(MODIFIER_CLASS.sub("", named))) if named else ()
+
+
 def _is_hidden(tag: str, attributes: dict[str, str | None]) -> bool:
     """A page that hides all of itself only waits for a script to show it."""
     hidden = "hidden" in attributes or bool(HIDING_STYLE.search(attributes.get("style") or ""))

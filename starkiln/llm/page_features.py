@@ -23,7 +23,7 @@ ARTICLE_NAMES = frozenset("article body content entry main post story text".spli
 
 # Elements that hold running text, as opposed to those that arrange it.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt li ol p pre ul".split())
+PROSE_TAGS = HEADINGS | frozenset("blockquote dd dl dt figcaption figure li ol p pre ul".split())
 
 LEGAL_MARK = re.compile("[©·]")
 SENTENCE_ENDS = tuple('.!?"”。')
@@ -53,6 +53,7 @@ def node_features(page: Page) -> list[list[str]]:
             f"{kind} links={links}",
             f"{kind} headline={to_headline}",
             f"{kind} region={regions[number]}",
+            f"{kind} region={regions[number]} linked={2 * node.link_chars > node.chars} story={places['story']}",
             f"{kind} places={'/'.join(places.values())}",
             *(f"{kind} {name}={place}" for name, place in places.items()),
         ]
@@ -115,7 +116,8 @@ def _headline(page: Page, hints: list[str]) -> int:
     merits = {0: (0, 1.5)}
     for number, node in enumerate(page.nodes):
         if node.text and (tag := page.nodes[node.parent].tag) in HEADINGS:
-            in_title = bool(page.title) and (node.text in page.title or page.title in node.text)
+            shorter, longer = sorted((node.text, page.title), key=len)
+            in_title = 4 * len(shorter) > len(longer) and shorter in longer
             prominence = {"h1": 2, "h2": 0.5}.get(tag, 0) + (regions[number] in ("article", "title")) * 1.25
             prominence -= (regions[number] == "furniture") + (node.link_chars == node.chars)
             merits[number] = (in_title * node.chars * 2**prominence, prominence)
@@ -167,5 +169,5 @@ def _place(page: Page, holders: list[int], number: int, landmark: int) -> str:
         return "held" if holder is mark else "below"
     side = "before" if number < landmark else "after"
     if holder.parent == mark.parent and _look_alike(holder, mark):
-        return f"twin {side}"
+        return f"twin {side}" if holder.names or holder.tag == "section" else f"plain twin {side}"
     return f"sibling {side}" if node.parent == mark.parent else side

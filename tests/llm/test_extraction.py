@@ -79,6 +79,11 @@ def test_missing_end_tags_do_not_nest():
     assert [node.depth for node in nodes if node.text] == [4, 3, 4, 4, 4]
 
 
+def test_a_block_takes_the_names_of_an_inline_element_only_if_that_spans_it():
+    nodes = parse('<div class="has-ads topStory"> <span class="ad">buy <b>now</b></span><p><i id="x">a</i> b').nodes
+    assert [node.names for node in nodes[1:]] == [("top", "story"), ("ad",), (), ()]
+
+
 def test_messages_give_the_marginals_of_enumerating_all_labellings():
     chance = np.random.default_rng(0)
     parents, depths = np.array([-1, 0, 1, 1, 3, 0, -1, 6, -1]), np.array([0, 1, 2, 2, 3, 1, 0, 1, 0])
