@@ -87,7 +87,7 @@ def remove_repeated_passages(
     document: they stay repeated and get the same result. An empty table gives an empty result.
     """
     repeats = _later_occurrences(documents, chunker).groupBy("key")
-    ranges = stage(repeats.agg(F.sort_array(F.collect_list(F.array("start", "stop"))).alias("ranges")), "repeats")
+    ranges = stage(repeats.agg(F.sort_array(F.collect_set(F.array("start", "stop"))).alias("ranges")), "repeats")
 
     @F.arrow_udf(CLEANED)
     def cut_passages(texts: pa.Array, repeated: pa.Array) -> pa.Array:
