@@ -2,8 +2,12 @@
 
 Each stage takes the session, the documents that its predecessor kept, and the folder of the source tables. All but
 the last return the columns that they were given, whatever those are called. An empty table stays empty throughout.
+
+    spark-submit --py-files starkiln.zip corpus_pipeline.py FOLDER OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from starkiln.llm.documents import unfolded
 from starkiln.llm.grading import grade_documents
 from starkiln.llm.mixing import mix
 from starkiln.llm.simhash import drop_near_duplicates
+from starkiln.session import session_builder
 from starkiln.sources.scratch import Rounds
 
 
@@ -73,3 +78,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _beside_row(docs: DataFrame, *needed: str) -> DataFrame:
     """The columns that an operator needs, and the whole `row`, which the columns it adds can't overwrite."""
     return docs.select(F.struct("*").alias("row"), *needed)
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("folder", help="where documents.parquet and labels.parquet lie")
+    parser.add_argument("output", help="a new folder for the token ids")
+    arguments = parser.parse_args()
+    run(session_builder("corpus-pipeline").getOrCreate(), arguments.folder).write.parquet(arguments.output)
+
+
+if __name__ == "__main__":
+    main()
