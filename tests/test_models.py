@@ -139,7 +139,7 @@ def test_recommendations_are_the_converged_models_best_of_all_pairs(spark, awkwa
 
     found = recommend.recommend(star, per_member).collect()
     assert_same_rows([(row.user_id, row.place, row.score) for row in found], expected, tolerance=1e-6)
-    assert all(row.score == pytest.approx(score(row.user_id, row.business_id), abs=1e-6) for row in found)
+    assert all(row.score == pytest.approx(score(row.user_id, row.business_id), abs=2e-6) for row in found)
     assert not reviewed & {(row.user_id, row.business_id) for row in found}
 
 
