@@ -48,8 +48,12 @@ def assign_shards(
 
 
 def write_shards(assigned: DataFrame, path: str) -> None:
-    """Write rows from `assign_shards` to a new folder, as one Parquet file per shard in the order of the slots."""
-    assigned.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+    """Write rows from `assign_shards` to a new folder, with a folder of Parquet files for each shard.
+
+    A large shard is written by several tasks. Read in the order of their names, its files follow the slots.
+    """
+    in_order = assigned.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.partitionBy("shard").parquet(path)
 
 
 def _rounded_up(size: Column) -> Column:

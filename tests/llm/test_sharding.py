@@ -85,9 +85,9 @@ def test_large_sizes_never_overfill_a_shard_and_files_follow_the_slots(spark, tm
     table = spark.range(200).withColumn("size", F.col("id") * 1_234_567_891 + 1)
     assigned = assign_shards(table, F.col("size"), F.col("id"), capacity=10**12)
     write_shards(assigned, str(tmp_path / "shards"))
-    files = [pq.ParquetFile(path).read().to_pydict() for path in tmp_path.glob("shards/shard=*/*.parquet")]
-    assert len(files) == 25
-    assert all(sum(file["size"]) <= 10**12 and file["slot"] == list(range(len(file["id"]))) for file in files)
+    shards = [pq.read_table(sorted(folder.glob("*.parquet"))).to_pydict() for folder in tmp_path.glob("shards/shard=*")]
+    assert len(shards) == 25
+    assert all(sum(shard["size"]) <= 10**12 and shard["slot"] == list(range(len(shard["id"]))) for shard in shards)
 
 
 def test_odd_texts_repeated_rows_and_clashing_columns(spark):
