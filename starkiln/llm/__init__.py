@@ -1,7 +1,7 @@
 """Preparing a text corpus for training language models: extraction, filters, deduplication, mixing and tokens.
 
 Nothing else in the library depends on this package. The code that runs inside tasks travels with each job, so
-executors need numpy, pandas, pyarrow, xxhash, regex and pyahocorasick, but no copy of the library.
+executors need numpy, pandas, pyarrow, xxhash and regex, but no copy of the library.
 """
 
 import sys

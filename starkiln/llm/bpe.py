@@ -5,17 +5,17 @@ own (Berglund and van der Merwe, "Formalizing BPE Tokenization", 2023). So each
 valid last token: of the tokens that end there, the one that fits the last token of the prefix before it. The table
 of these takes linear time even for a megabyte without a space, and stays right when bytes are appended or cut off.
 
-Encoding and decoding work row by row, without a shuffle.
+A task sorts the distinct pieces of its texts and runs one such table through them, so a beginning that they share is
+worked out once. Neither encoding nor decoding needs a shuffle.
 """
 
 import base64
 import re
-import struct
-from collections.abc import Callable, Hashable, Iterator, Sequence
-from itertools import accumulate, takewhile
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import accumulate, chain, takewhile
 from pathlib import Path
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -23,7 +23,7 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starkiln.llm.texts import Texts, slices_of, texts_of
+from starkiln.llm.texts import Texts, slices_of
 
 # Splits a text into the pieces that are encoded separately: contractions, words, numbers, symbols and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -35,12 +35,18 @@ NEW_LETTER_RANGES = """
     16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
     1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
     1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
-""".split()
-NEW_LETTER = re.compile("[" + re.sub(r"(\w+) ?", lambda code: chr(int(code[1], 16)), " ".join(NEW_LETTER_RANGES)) + "]")
+"""
+NEW_LETTERS = re.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), NEW_LETTER_RANGES)
+# The one wide range in front spares most characters the test against all the narrow ones.
+NEW_LETTER = re.compile(f"[{NEW_LETTERS[0]}-{NEW_LETTERS[-1]}](?<=[{NEW_LETTERS}])")
 
 NO_TOKEN = -1
-MEMO_ENTRIES = 400_000
-LONGEST_REMEMBERED_PIECE = 64
+ID_LISTS = pa.list_(pa.int32())
+
+# Texts are encoded this many bytes at a time, and an automaton starts afresh at so many entries, some 70 MB.
+ENCODED_AT_ONCE = 8 << 20
+AUTOMATON_ENTRIES = 1_000_000
+COMPARED_BYTES = 32
 
 
 class Vocabulary:
@@ -50,20 +56,16 @@ class Vocabulary:
         if sorted(tokens[:256]) != [bytes([byte]) for byte in range(256)]:
             raise ValueError("the first 256 tokens must be the single bytes")
         self.tokens, self.longest = list(tokens), max(map(len, tokens))
-        self.endings = ahocorasick.Automaton()
+        self.ranks = {token: rank for rank, token in enumerate(tokens[:256])}
+        self.beginnings = {token[:length] for token in tokens for length in range(len(token) + 1)}
         self._merges: dict[tuple[int, int], int] = {}
         self._halves: dict[int, tuple[int, int]] = {}
-        earlier: dict[bytes, int] = {}
-        for rank, token in enumerate(tokens):
-            if rank >= 256:
-                cuts = ((earlier.get(token[:cut]), earlier.get(token[cut:])) for cut in range(1, len(token)))
-                halves = next((pair for pair in cuts if None not in pair and self.stay_apart(pair)), None)
-                if halves is None:
-                    raise ValueError(f"no merge of earlier tokens gives token {rank}, {token!r}")
-                self._merges[halves], self._halves[rank] = rank, halves
-            earlier[token] = rank
-            self.endings.add_word(token.decode("latin-1"), (rank, len(token)))
-        self.endings.make_automaton()
+        for rank, token in enumerate(tokens[256:], 256):
+            cuts = ((self.ranks.get(token[:cut]), self.ranks.get(token[cut:])) for cut in range(1, len(token)))
+            halves = next((pair for pair in cuts if None not in pair and self.stay_apart(*pair)), None)
+            if halves is None:
+                raise ValueError(f"no merge of earlier tokens gives token {rank}, {token!r}")
+            self.ranks[token], self._merges[halves], self._halves[rank] = rank, rank, halves
 
     @classmethod
     def from_rank_file(cls, path: str | Path) -> "Vocabulary":
@@ -72,13 +74,13 @@ class Vocabulary:
         by_rank = {int(rank): base64.b64decode(token) for token, rank in filter(None, lines)}
         return cls([by_rank[rank] for rank in range(len(by_rank))])
 
-    def stay_apart(self, pair: tuple[int, int]) -> bool:
+    def stay_apart(self, left: int, right: int) -> bool:
         """Whether merging the bytes of two tokens ends at just these two.
 
         Their merges are undone, the latest first. At no time may the two parts at the seam have a merge that would
         have come before the one just undone; of two equal merges the left one comes first.
         """
-        (left, right), undone = pair, len(self.tokens)
+        undone = len(self.tokens)
         while left != NO_TOKEN:
             if self._merges.get((left, right), undone) < undone:
                 return False
@@ -91,61 +93,75 @@ class Vocabulary:
         return True
 
 
-class Memo(dict):
-    """The results of a function, forgotten all at once when there are too many."""
-
-    def __init__(self, compute: Callable, worth_keeping: Callable[[Hashable], bool] = bool):
-        self._compute, self._worth_keeping = compute, worth_keeping
-
-    def __missing__(self, argument: Hashable):
-        result = self._compute(argument)
-        if len(self) >= MEMO_ENTRIES:
-            self.clear()
-        if self._worth_keeping(argument):
-            self[argument] = result
-        return result
+class PrefixTable:
+    """The last token of every prefix of some bytes, which can be appended to and cut off.
+
+    The tokens that end at each byte come from an Aho-Corasick automaton, whose state is the longest beginning of a
+    token that the bytes end with. States are built as they are reached, and tokens remember which they may follow.
+    """
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._vocabulary, self._lengths = vocabulary, [len(token) for token in vocabulary.tokens]
+        self._automaton: dict[bytes, tuple] = {}
+        self._may_follow: dict[int, dict[int, bool]] = defaultdict(dict)
+        self.entries = 0
+        self._last_tokens, self._states = [NO_TOKEN], [self._state_after(b"")]
+
+    def append(self, data: bytes) -> None:
+        table, states = self._last_tokens, self._states
+        seen, next_states, endings = states[-1]
+        for byte in data:
+            state = next_states.get(byte) or next_states.setdefault(byte, self._state_after(seen + bytes([byte])))
+            states.append(state)
+            seen, next_states, endings = state
+            for token, back, may_follow in endings:
+                fits = may_follow.get(table[back])
+                if fits is None:
+                    fits = may_follow[table[back]] = self._vocabulary.stay_apart(table[back], token)
+                    self.entries += 1
+                if fits:
+                    table.append(token)
+                    break
+
+    def cut_to(self, length: int) -> None:
+        del self._last_tokens[length + 1 :], self._states[length + 1 :]
+
+    def ids(self) -> list[int]:
+        """The encoding of all the bytes, read back from their last token."""
+        table, lengths = self._last_tokens, self._lengths
+        ids, end = [], len(table) - 1
+        while end:
+            ids.append(token := table[end])
+            end -= lengths[token]
+        ids.reverse()
+        return ids
+
+    def _state_after(self, seen: bytes) -> tuple:
+        """A state: its bytes, the states that further bytes lead to, and the tokens that end here, longest first."""
+        self.entries += 4
+        while seen not in self._vocabulary.beginnings:
+            seen = seen[1:]
+        if seen not in self._automaton:
+            tokens = (self._vocabulary.ranks.get(seen[start:]) for start in range(len(seen)))
+            endings = [(token, -self._lengths[token], self._may_follow[token]) for token in tokens if token is not None]
+            self._automaton[seen] = seen, {}, endings
+        return self._automaton[seen]
 
 
 class PrefixEncoder:
-    """One task's encoder. It packs ids as little-endian 32-bit integers."""
+    """One task's encoder, from texts to Arrow lists of ids."""
 
     def __init__(self, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN):
-        self._vocabulary, self._pattern = vocabulary, regex.compile(pattern)
-        self._lengths = [len(token) for token in vocabulary.tokens]
-        self._stay_apart = Memo(vocabulary.stay_apart)
-        self._pieces = Memo(self._encode_piece, lambda piece: len(piece) <= LONGEST_REMEMBERED_PIECE)
-
-    def last_tokens(self, data: bytes, known: Sequence[int] = (NO_TOKEN,)) -> list[int]:
-        """The last token of every prefix of `data`, by its length, going on from those `known` for the first ones."""
-        table, stay_apart, vocabulary = list(known), self._stay_apart, self._vocabulary
-        done = len(table) - 1
-        for end, (token, length) in vocabulary.endings.iter(data.decode("latin-1"), max(0, done - vocabulary.longest)):
-            if end == done and stay_apart[table[-length], token]:
-                table.append(token)
-                done += 1
-        return table
-
-    def read_back(self, table: Sequence[int]) -> list[int]:
-        """The encoding of the longest prefix in a table of `last_tokens`."""
-        ids, end = [], len(table) - 1
-        while end:
-            ids.append(table[end])
-            end -= self._lengths[table[end]]
-        return ids[::-1]
+        self._vocabulary, self._pattern, self._table = vocabulary, regex.compile(pattern), PrefixTable(vocabulary)
 
-    def encode(self, text: str) -> bytes:
-        return b"".join(map(self._pieces.__getitem__, self._split(text)))
+    def encode(self, texts: Iterable[str]) -> pa.ListArray:
+        return self._encode_split(map(self._split, texts))
 
-    def reencode(self, ids: Sequence[int], text: str) -> bytes:
-        """Encode an edited text, taking over the ids of the pieces before and after the edit."""
-        tokens = [self._vocabulary.tokens[token] for token in ids]
-        old, new = self._split(b"".join(tokens).decode()), self._split(text)
-        head = _common_start(old, new)
-        tail = _common_start(old[len(head) :][::-1], new[len(head) :][::-1])
-        before = _tokens_within(tokens, head)
-        after = len(ids) - _tokens_within(tokens[::-1], tail)
-        edited = map(self._pieces.__getitem__, new[len(head) : len(new) - len(tail)])
-        return b"".join([_packed(ids[:before]), *edited, _packed(ids[after:])])
+    def reencode(self, earlier_ids: Sequence[list[int]], texts: Sequence[str]) -> pa.ListArray:
+        """Encode edited texts, taking over the ids of the pieces before and after each edit."""
+        edits = [self._around_edit(ids, text) for ids, text in zip(earlier_ids, texts, strict=True)]
+        middles = self._encode_split(pieces for _, pieces, _ in edits).to_pylist()
+        return pa.array([before + middle + after for (before, _, after), middle in zip(edits, middles)], ID_LISTS)
 
     def _split(self, text: str) -> list[str]:
         masked, new_letters = NEW_LETTER.subn("\N{REPLACEMENT CHARACTER}", text)
@@ -153,8 +169,35 @@ class PrefixEncoder:
             return [text[piece.start() : piece.end()] for piece in self._pattern.finditer(masked)]
         return self._pattern.findall(text, concurrent=False)
 
-    def _encode_piece(self, piece: str) -> bytes:
-        return _packed(self.read_back(self.last_tokens(piece.encode())))
+    def _around_edit(self, ids: list[int], text: str) -> tuple[list[int], list[str], list[int]]:
+        """The ids that stay at the start, the new text's pieces that differ, and the ids that stay at the end."""
+        tokens = [self._vocabulary.tokens[token] for token in ids]
+        old, new = self._split(b"".join(tokens).decode()), self._split(text)
+        head = _common_start(old, new)
+        tail = _common_start(old[len(head) :][::-1], new[len(head) :][::-1])
+        after = len(ids) - _tokens_within(tokens[::-1], tail)
+        return ids[: _tokens_within(tokens, head)], new[len(head) : len(new) - len(tail)], ids[after:]
+
+    def _encode_split(self, texts: Iterable[list[str]]) -> pa.ListArray:
+        split = [pa.array(pieces, pa.binary()) for pieces in chain([[]], texts)]
+        pieces = pa.concat_arrays(split).dictionary_encode()
+        order = pc.sort_indices(pieces.dictionary)
+        encoded = self._encode_sorted(pieces.dictionary.take(order).to_pylist())
+        per_piece = encoded.take(np.argsort(order)).take(pieces.indices)
+        first_pieces = np.cumsum([len(of_text) for of_text in split])
+        return pa.ListArray.from_arrays(per_piece.offsets.take(first_pieces), per_piece.values)
+
+    def _encode_sorted(self, pieces: list[bytes]) -> pa.ListArray:
+        ids, offsets, table = [], [0], self._table
+        for piece, shared in zip(pieces, _shared_with_previous(pieces)):
+            if table.entries > AUTOMATON_ENTRIES:
+                self._table = table = PrefixTable(self._vocabulary)
+                shared = 0
+            table.cut_to(shared)
+            table.append(piece[shared:])
+            ids += table.ids()
+            offsets.append(len(ids))
+        return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
 
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
@@ -169,8 +212,8 @@ def encode(text: Column | str, vocabulary: Vocabulary, pattern: str = SPLIT_PATT
     def token_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = PrefixEncoder(vocabulary, pattern)
         for batch in batches:
-            for texts in texts_of(batch):
-                yield _id_lists([encoder.encode(one) for one in texts.strings()])
+            for texts in slices_of(batch, pc.binary_length(batch), ENCODED_AT_ONCE):
+                yield encoder.encode(Texts(texts).strings())
 
     # The mark keeps Spark from encoding a text anew for each expression that uses its ids.
     return token_ids.asNondeterministic()(text)
@@ -183,8 +226,9 @@ def reencode(ids: Column | str, text: Column | str, vocabulary: Vocabulary, patt
     def revised_ids(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         encoder = PrefixEncoder(vocabulary, pattern)
         for earlier, texts in batches:
-            pairs = zip(earlier, Texts(texts).strings())
-            yield _id_lists([encoder.reencode(old.as_py() or [], new) for old, new in pairs])
+            pairs = pa.StructArray.from_arrays([earlier, texts], ["ids", "text"])
+            for old, new in (part.flatten() for part in slices_of(pairs, pc.binary_length(texts))):
+                yield encoder.reencode([known or [] for known in old.to_pylist()], Texts(new).strings())
 
     return revised_ids(ids, text)
 
@@ -206,13 +250,11 @@ def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     return token_bytes(ids)
 
 
-def _packed(ids: Sequence[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
-
-
-def _id_lists(packed: list[bytes]) -> pa.ListArray:
-    offsets = np.cumsum([0, *map(len, packed)]) // 4
-    return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(packed), "<i4"))
+def _shared_with_previous(pieces: list[bytes]) -> list[int]:
+    """How many of its first bytes, up to `COMPARED_BYTES`, each piece has in common with the one before it."""
+    starts = np.array(pieces, f"S{COMPARED_BYTES}").view(np.uint8).reshape(-1, COMPARED_BYTES)
+    alike = (starts[1:] == starts[:-1]) & (starts[1:] != 0)
+    return [0, *np.logical_and.accumulate(alike, axis=1).sum(axis=1).tolist()]
 
 
 def _common_start(old: list[str], new: list[str]) -> list[str]:

@@ -65,9 +65,9 @@ class Texts:
         return np.bincount(owners, amounts, minlength=len(self)).astype(np.int64)
 
 
-def slices_of(column: pa.Array, sizes: pa.Array) -> Iterator[pa.Array]:
-    """Cut a batch into runs of rows of about `SLICE_BYTES` in size. No row is ever cut."""
-    slice_numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // SLICE_BYTES
+def slices_of(column: pa.Array, sizes: pa.Array, slice_size: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Cut a batch into runs of rows whose sizes add up to about `slice_size`. No row is ever cut."""
+    slice_numbers = np.cumsum(sizes.fill_null(0).to_numpy(), dtype=np.int64) // slice_size
     firsts = np.flatnonzero(np.diff(slice_numbers, prepend=-1)).tolist()
     return (column[first:stop] for first, stop in pairwise([*firsts, len(column)]))
 

@@ -34,44 +34,46 @@ def expected_ids(vocabulary):
     return encoding.encode_ordinary
 
 
-def unpacked(packed):
-    return [token for (token,) in struct.iter_unpack("<i", packed)]
-
-
 @MANY_EXAMPLES
 @given(text=TEXTS | strategies.text())
 def test_any_text_gets_the_ids_of_tiktoken(encoder, expected_ids, text):
-    assert unpacked(encoder.encode(text)) == expected_ids(text)
+    assert encoder.encode([text]).to_pylist() == [expected_ids(text)]
 
 
 def test_every_character_is_split_off_as_tiktoken_does(encoder, expected_ids):
     characters = [chr(point) for point in (*range(0xD800), *range(0xE000, 0x40000))]
-    texts = (f"{character}'s" for character in characters)
-    assert [text for text in texts if unpacked(encoder.encode(text)) != expected_ids(text)] == []
+    texts = [f"{character}'s" for character in characters]
+    assert [text for text, ids in zip(texts, encoder.encode(texts).to_pylist()) if ids != expected_ids(text)] == []
 
 
 def test_glued_tokens_and_runs_of_one_character(vocabulary, encoder, expected_ids):
     chance = random.Random(0)
     words = [token.decode() for token in vocabulary.tokens if token.isalpha()]
     texts = ["".join(chance.choices(words, k=4)) for _ in range(5_000)]
-    texts += [character * count for character in "a.=-0 é" for count in range(1, 140)]
-    assert [unpacked(encoder.encode(text)) for text in texts] == [expected_ids(text) for text in texts]
+    texts += [character * count for character in "a.=-0 é\x00" for count in range(1, 140)]
+    assert encoder.encode(texts).to_pylist() == [expected_ids(text) for text in texts]
+
+
+def test_one_table_holds_the_encoding_of_every_prefix_and_can_be_continued(vocabulary, expected_ids):
+    table, word = bpe.PrefixTable(vocabulary), prose(0, 60).replace(" ", "").encode("ascii", "ignore")
+    table.append(word)
+    for length in range(len(word), -1, -1):
+        table.cut_to(length)
+        assert table.ids() == expected_ids(word[:length].decode())
+        table.append(b"ingly")
+        assert table.ids() == expected_ids(f"{word[:length].decode()}ingly")
 
 
-def test_one_table_holds_the_encoding_of_every_prefix_and_can_be_continued(encoder, expected_ids):
-    word = prose(0, 60).replace(" ", "").encode("ascii", "ignore")
-    table = encoder.last_tokens(word)
-    for length in range(len(word) + 1):
-        assert encoder.read_back(table[: length + 1]) == expected_ids(word[:length].decode())
-        edited = word[:length] + b"ingly"
-        assert encoder.last_tokens(edited, table[: length + 1]) == encoder.last_tokens(edited)
+def test_starting_the_automaton_afresh_changes_no_id(vocabulary, expected_ids, monkeypatch):
+    monkeypatch.setattr(bpe, "AUTOMATON_ENTRIES", 300)
+    assert bpe.PrefixEncoder(vocabulary).encode([prose(0, 1_000)]).to_pylist() == [expected_ids(prose(0, 1_000))]
 
 
 @MANY_EXAMPLES
 @given(head=TEXTS, old=TEXTS, new=TEXTS, tail=TEXTS)
 def test_reencoding_near_an_edit_is_exact(encoder, expected_ids, head, old, new, tail):
     edited = head + new + tail
-    assert unpacked(encoder.reencode(expected_ids(head + old + tail), edited)) == expected_ids(edited)
+    assert encoder.reencode([expected_ids(head + old + tail)], [edited]).to_pylist() == [expected_ids(edited)]
 
 
 def test_the_round_trip_of_odd_and_long_texts(spark, vocabulary, expected_ids):
@@ -84,7 +86,7 @@ def test_the_round_trip_of_odd_and_long_texts(spark, vocabulary, expected_ids):
 
 def test_a_huge_piece_takes_linear_time(vocabulary, encoder):
     text = "ab" * 300_000
-    assert b"".join(vocabulary.tokens[token] for token in unpacked(encoder.encode(text))) == text.encode()
+    assert b"".join(vocabulary.tokens[token] for token in encoder.encode([text])[0].as_py()) == text.encode()
 
 
 def test_stored_ids_follow_appends_and_edits(spark, vocabulary, expected_ids):
