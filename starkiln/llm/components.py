@@ -21,6 +21,7 @@ from starkiln.sources.scratch import Rounds
 
 EDGES_PER_TASK = 1_000_000
 ROUTED_EDGE = "child bigint, parent bigint, task int"
+SKIPPED_EDGE = "child bigint, parent bigint, root bigint, unsettled boolean"
 
 
 def component_roots(links: DataFrame) -> DataFrame:
@@ -29,12 +30,13 @@ def component_roots(links: DataFrame) -> DataFrame:
     A link has two bigint columns, `child` and a smaller `parent`. Links may repeat.
     """
     rounds = Rounds(links.sparkSession)
-    edges, measured = rounds.stage_and_measure(links.select("child", "parent"), "edges", unsettled=F.count("*"))
+    edges = links.select("child", "parent", F.col("parent").alias("root"))
+    edges, measured = rounds.stage_and_measure(edges, "edges", unsettled=F.count("*"))
     tasks = max(shuffle_partitions(links.sparkSession), measured["unsettled"] // EDGES_PER_TASK)
     while measured["unsettled"]:
         edges, measured = rounds.stage_and_measure(_round(edges, tasks), "edges", unsettled=F.count_if("unsettled"))
         edges = edges.where(F.isnotnull("child"))
-    return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
+    return edges.select(F.col("child").alias("node"), "root")
 
 
 def lowest_connected(children: np.ndarray, parents: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -55,16 +57,17 @@ def _round(edges: DataFrame, tasks: int) -> DataFrame:
             yield batch.append_column("task", pa.array(_home(batch["child"].to_numpy(), tasks)))
 
     def contract(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for children, parents, _ in _whole_partition(batches):
-            yield from _sent_to_both_ends(*_contracted(children, parents, tasks), tasks)
+        for children, parents, task in _whole_partition(batches):
+            yield from _sent_on(*_contracted(children, parents, tasks), task[0], tasks)
 
     def skip(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for children, parents, task in _whole_partition(batches):
-            yield from _skipped(children, parents, _home(children, tasks) == task, _home(parents, tasks) == task)
+        for children, parents, task, carried in _whole_partition(batches):
+            homes = _home(children, tasks) == task, _home(parents, tasks) == task
+            yield from _skipped(children, parents, carried, *homes)
 
     routed = edges.select("child", "parent").mapInArrow(route, ROUTED_EDGE)
-    contracted = routed.repartitionById(tasks, "task").mapInArrow(contract, ROUTED_EDGE)
-    return contracted.repartitionById(tasks, "task").mapInArrow(skip, "child bigint, parent bigint, unsettled boolean")
+    contracted = routed.repartitionById(tasks, "task").mapInArrow(contract, f"{ROUTED_EDGE}, carried boolean")
+    return contracted.repartitionById(tasks, "task").mapInArrow(skip, SKIPPED_EDGE)
 
 
 def _home(nodes: np.ndarray, tasks: int) -> np.ndarray:
@@ -92,33 +95,35 @@ def _contracted(children: np.ndarray, parents: np.ndarray, tasks: int) -> tuple[
     return nodes[nodes != roots], np.where(nodes == heads, roots, heads)[nodes != roots]
 
 
-def _sent_to_both_ends(children: np.ndarray, parents: np.ndarray, tasks: int) -> Iterator[pa.RecordBatch]:
+def _sent_on(children: np.ndarray, parents: np.ndarray, task: int, tasks: int) -> Iterator[pa.RecordBatch]:
+    """Show every edge to its child's partition, and have it `carried` into the next round by one partition.
+
+    That is its parent's only for this task's own children. Other nodes can turn up in every task, and their edges
+    would swamp a common parent before they are contracted.
+    """
     child_homes, parent_homes = _home(children, tasks), _home(parents, tasks)
-    edges = pa.record_batch({"child": children, "parent": parents})
-    yield edges.append_column("task", pa.array(child_homes))
-    yield edges.append_column("task", pa.array(parent_homes)).filter(child_homes != parent_homes)
+    travels = (child_homes == task) & (parent_homes != task)
+    edges = {"child": children, "parent": parents}
+    yield pa.record_batch({**edges, "task": child_homes, "carried": ~travels})
+    yield pa.record_batch({**edges, "task": parent_homes, "carried": travels}).filter(travels)
 
 
 def _skipped(
-    children: np.ndarray, parents: np.ndarray, child_is_here: np.ndarray, parent_is_here: np.ndarray
+    children: np.ndarray, parents: np.ndarray, carried: np.ndarray, child_here: np.ndarray, parent_here: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The edges into this partition, each moved up to its parent's lowest ancestor, and one row with the verdict.
+    """The carried edges with the `root` that their parents lead to as far as is known here, and a row with the verdict.
 
-    The graph is settled once no node has two parents and every edge between partitions ends at a root.
+    An edge from another partition moves up to that root. One within this partition stays, to follow its head later.
+    The graph is settled once no node has two parents and every edge between partitions is seen to end at a root.
     """
     nodes, ends = np.unique(np.concatenate([children, parents]), return_inverse=True)
     children, parents = ends.reshape(2, -1)
     lowest = np.arange(len(nodes))
-    np.minimum.at(lowest, children[child_is_here], parents[child_is_here])
+    np.minimum.at(lowest, children[child_here], parents[child_here])
     ancestors = _follow(lowest)[parents]
-    unsettled = np.where(child_is_here, lowest[children] != parents, ancestors != parents).any()
-    moved = np.unique(children[parent_is_here] * len(nodes) + ancestors[parent_is_here])
-    edges = pa.record_batch(
-        {
-            "child": nodes[moved // len(nodes)],
-            "parent": nodes[moved % len(nodes)],
-            "unsettled": np.zeros(len(moved), bool),
-        }
-    )
+    unsettled = np.where(child_here, lowest[children] != parents, ancestors != parents) | (carried & ~parent_here)
+    moved = np.array([children, np.where(child_here, parents, ancestors), ancestors])
+    columns = dict(zip(("child", "parent", "root"), nodes[np.unique(moved[:, carried], axis=1)]))
+    edges = pa.record_batch({**columns, "unsettled": np.zeros(len(columns["child"]), bool)})
     yield edges
-    yield pa.RecordBatch.from_pylist([{"unsettled": bool(unsettled)}], edges.schema)
+    yield pa.RecordBatch.from_pylist([{"unsettled": bool(unsettled.any())}], edges.schema)

@@ -2,13 +2,13 @@
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
 import xxhash
 
-from starkiln.llm import queries
-from starkiln.llm.components import component_roots
+from starkiln.llm import components, queries
 from starkiln.llm.simhash import Ball, close_links, drop_near_duplicates, near_duplicate_groups, simhash
 from tests.llm.corpus import ODD_TEXTS, documents, in_id_order, prose, rows_of, words_of
 
@@ -69,14 +69,18 @@ def test_the_packed_rows_hold_the_whole_ball():
     assert len({flip for group in groups.values() for flip in group}) == 1 + 64 + 64 * 63 // 2
 
 
-def test_components_of_a_long_chain_a_large_star_and_a_random_graph(spark):
+def test_a_long_chain_large_stars_and_a_random_graph_settle_in_few_rounds(spark, monkeypatch):
+    monkeypatch.setattr(components, "_round", one_round := Mock(wraps=components._round))
     chance = random.Random(0)
     chain = chance.sample(range(-300, 0), 300)
     links = list(zip(chain, chain[1:])) + [(leaf, 5_000) for leaf in range(3_000, 5_000)]
+    links += [(leaf, 7_000) for leaf in range(6_000, 8_000) if leaf != 7_000]
     links += [tuple(chance.sample(range(1_000), 2)) for _ in range(550)] * 2
     table = spark.createDataFrame([(max(link), min(link)) for link in links], "child bigint, parent bigint")
     expected = lowest_by_hand({node for link in links for node in link}, links)
-    assert sorted(component_roots(table).collect()) == sorted(pair for pair in expected.items() if pair[0] != pair[1])
+    found = components.component_roots(table).collect()
+    assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
+    assert one_round.call_count <= 12
 
 
 def test_groups_of_odd_texts_and_of_a_crowd_of_copies(shuffling_spark):
