@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from starkiln.models.scale import NEUTRAL_STARS
 from starkiln.operators.joins import RepeatedLookup, lookup
-from starkiln.sources.scratch import Rounds, stage, stage_and_measure
+from starkiln.sources.scratch import Iteration, stage, stage_and_measure
 from starkiln.warehouse.star import Star
 
 PENALTY = 5.0
@@ -96,7 +96,7 @@ def _solve(state: DataFrame, by_business: RepeatedLookup, by_author: RepeatedLoo
     }
     absorbed = F.sum(F.col("reviews") * F.col("author_offset")).alias("absorbed")
     length = momentum = 0.0
-    target, rounds = None, Rounds(state.sparkSession)
+    target, iteration = None, Iteration(state.sparkSession)
     for _ in range(MAX_STEPS):
         moved = state.withColumns({"offset": offset + length * direction, "residual": residual - length * image})
         turned = moved.withColumn("direction", residual / diagonal + momentum * direction)
@@ -104,7 +104,7 @@ def _solve(state: DataFrame, by_business: RepeatedLookup, by_author: RepeatedLoo
         authors = _best_author_offsets(spread, F.col("reviews") * direction)
         returned = by_author.join(authors).groupBy("business_id").agg(absorbed)
         applied = returned.join(turned, "business_id").withColumn("image", diagonal * direction - F.col("absorbed"))
-        state, found = rounds.stage_and_measure(applied.drop("absorbed"), "offsets", **sums)
+        state, found = iteration.stage_and_measure(applied.drop("absorbed"), "offsets", **sums)
 
         if not found["size"]:
             return state.select("business_id", "reviews", "stars", "offset")

@@ -8,17 +8,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.operators.joins import lookup
-from starkiln.sources.scratch import Rounds
+from starkiln.sources.scratch import Iteration
 
 
 def connected_components(links: DataFrame, left: str, right: str) -> DataFrame:
     """Pair each linked `node` with `root`, the smallest node connected to it. Roots have no row."""
-    rounds = Rounds(links.sparkSession)
+    iteration = Iteration(links.sparkSession)
     edges = links.select(F.greatest(left, right).alias("child"), F.least(left, right).alias("parent"))
-    edges = rounds.stage(edges.where(F.col("child") != F.col("parent")).distinct(), "edges")
+    edges = iteration.stage(edges.where(F.col("child") != F.col("parent")).distinct(), "edges")
     while not _is_forest_of_stars(edges):
-        edges = rounds.stage(_large_star(edges), "edges")
-        edges = rounds.stage(_small_star(edges), "edges")
+        edges = iteration.stage(_large_star(edges), "edges")
+        edges = iteration.stage(_small_star(edges), "edges")
     return edges.select(F.col("child").alias("node"), F.col("parent").alias("root"))
 
 

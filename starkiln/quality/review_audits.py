@@ -29,8 +29,8 @@ def review_load(sources: Sources, target: TableStore) -> DataFrame:
     """
     outcomes = stage(_version_outcomes(sources), "outcomes")
     version = F.struct(*VERSION).alias("version")
-    verdicts = outcomes.where(F.col("outcome") != "kept").select(version, "outcome", "rows")
-    marked = stage(lookup(sources.reviews.select("*", version), verdicts, "version").drop("version"), "dropped")
+    reasons = outcomes.where(F.col("outcome") != "kept").select(version, "outcome", "rows")
+    marked = stage(lookup(sources.reviews.select("*", version), reasons, "version").drop("version"), "dropped")
     # A dropped version goes with all its rows. Only a kept one has its copies folded, to leave out one of them.
     is_copy = F.col("outcome") == "copy"
     copies = repeat_rows(marked.where(is_copy).dropDuplicates(VERSION), "rows")

@@ -79,23 +79,23 @@ def stage_and_measure(rows: DataFrame, purpose: str, **measures: Column) -> tupl
     return stage(observed, purpose), observation.get
 
 
-class Rounds:
+class Iteration:
     """The states of an iteration. Each is staged, and removed again as soon as the next one is written."""
 
     def __init__(self, spark: SparkSession):
-        self._spark, self._parent = spark, scratch_path(spark, "rounds")
+        self._spark, self._parent = spark, scratch_path(spark, "iteration")
         self._latest: TemporaryFolder | None = None
 
     def stage_and_measure(self, rows: DataFrame, purpose: str, **measures: Column) -> tuple[DataFrame, dict]:
-        with self._next_round():
+        with self._next_state():
             return stage_and_measure(rows, purpose, **measures)
 
     def stage(self, rows: DataFrame, purpose: str) -> DataFrame:
-        with self._next_round():
+        with self._next_state():
             return stage(rows, purpose)
 
     @contextlib.contextmanager
-    def _next_round(self) -> Iterator[None]:
+    def _next_state(self) -> Iterator[None]:
         folder = TemporaryFolder(self._spark, self._parent)
         with _staging_into(folder):
             yield
