@@ -1,8 +1,8 @@
 """Connected components of a graph on 64-bit nodes, where one component may hold most of the nodes.
 
 Nodes are dealt to partitions by hash, and an edge points from the larger node, the child, to the smaller. Each
-round contracts the edges within their children's partitions, and then lets every edge skip to its parent's
-lowest known ancestor. Neither step adds edges, and the rounds grow with the logarithm of the longest chain.
+sweep contracts the edges within their children's partitions, and then lets every edge skip to its parent's
+lowest known ancestor. Neither step adds edges, and the sweeps grow with the logarithm of the longest chain.
 The nodes that a component has in one partition point at the lowest of them, and only that one points further,
 so no task receives all edges of a large component (Park et al., "Partition Aware Connected Component
 Computation in Distributed Systems", 2016).
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from starkiln.llm.hashing import scramble
 from starkiln.session import shuffle_partitions
-from starkiln.sources.scratch import Rounds
+from starkiln.sources.scratch import Iteration
 
 EDGES_PER_TASK = 1_000_000
 ROUTED_EDGE = "child bigint, parent bigint, task int"
@@ -29,12 +29,12 @@ def component_roots(links: DataFrame) -> DataFrame:
 
     A link has two bigint columns, `child` and a smaller `parent`. Links may repeat.
     """
-    rounds = Rounds(links.sparkSession)
+    iteration = Iteration(links.sparkSession)
     edges = links.select("child", "parent", F.col("parent").alias("root"))
-    edges, measured = rounds.stage_and_measure(edges, "edges", unsettled=F.count("*"))
+    edges, measured = iteration.stage_and_measure(edges, "edges", unsettled=F.count("*"))
     tasks = max(shuffle_partitions(links.sparkSession), measured["unsettled"] // EDGES_PER_TASK)
     while measured["unsettled"]:
-        edges, measured = rounds.stage_and_measure(_round(edges, tasks), "edges", unsettled=F.count_if("unsettled"))
+        edges, measured = iteration.stage_and_measure(_sweep(edges, tasks), "edges", unsettled=F.count_if("unsettled"))
         edges = edges.where(F.isnotnull("child"))
     return edges.select(F.col("child").alias("node"), "root")
 
@@ -51,7 +51,7 @@ def lowest_connected(children: np.ndarray, parents: np.ndarray) -> tuple[np.ndar
     return nodes, nodes[lowest]
 
 
-def _round(edges: DataFrame, tasks: int) -> DataFrame:
+def _sweep(edges: DataFrame, tasks: int) -> DataFrame:
     def route(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.append_column("task", pa.array(_home(batch["child"].to_numpy(), tasks)))
@@ -96,7 +96,7 @@ def _contracted(children: np.ndarray, parents: np.ndarray, tasks: int) -> tuple[
 
 
 def _sent_on(children: np.ndarray, parents: np.ndarray, task: int, tasks: int) -> Iterator[pa.RecordBatch]:
-    """Show every edge to its child's partition, and have it `carried` into the next round by one partition.
+    """Show every edge to its child's partition, and have it `carried` into the next sweep by one partition.
 
     That is its parent's only for this task's own children. Other nodes can turn up in every task, and their edges
     would swamp a common parent before they are contracted.
@@ -111,7 +111,7 @@ def _sent_on(children: np.ndarray, parents: np.ndarray, task: int, tasks: int) -
 def _skipped(
     children: np.ndarray, parents: np.ndarray, carried: np.ndarray, child_here: np.ndarray, parent_here: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    """The carried edges with the `root` that their parents lead to as far as is known here, and a row with the verdict.
+    """The carried edges with the `root` that their parents lead to as far as is known here, and a row on its state.
 
     An edge from another partition moves up to that root. One within this partition stays, to follow its head later.
     The graph is settled once no node has two parents and every edge between partitions is seen to end at a root.

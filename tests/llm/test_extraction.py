@@ -112,7 +112,8 @@ def test_training_ties_children_to_their_parents(model):
 def test_empty_long_and_deep_pages(spark, model):
     paragraphs = [f"{prose(seed, 40)}." for seed in range(4_000)]
     article = "<article><h1>Title</h1>" + "".join(f"<p>{paragraph}" for paragraph in paragraphs)
-    *empty, long, deep = texts_of(spark, model, [None, "", "<script>x</script>", "</p><", article, "<div>" * 5_000 + "x"])
+    htmls = [None, "", "<script>x</script>", "</p><", article, "<div>" * 5_000 + "x"]
+    *empty, long, deep = texts_of(spark, model, htmls)
     assert empty[:3] == ["", "", ""]
     assert long == " ".join(["Title", *paragraphs])
     assert deep in ("", "x")

@@ -69,8 +69,8 @@ def test_the_packed_rows_hold_the_whole_ball():
     assert len({flip for group in groups.values() for flip in group}) == 1 + 64 + 64 * 63 // 2
 
 
-def test_a_long_chain_large_stars_and_a_random_graph_settle_in_few_rounds(spark, monkeypatch):
-    monkeypatch.setattr(components, "_round", one_round := Mock(wraps=components._round))
+def test_a_long_chain_large_stars_and_a_random_graph_settle_in_few_sweeps(spark, monkeypatch):
+    monkeypatch.setattr(components, "_sweep", sweep := Mock(wraps=components._sweep))
     chance = random.Random(0)
     chain = chance.sample(range(-300, 0), 300)
     links = list(zip(chain, chain[1:])) + [(leaf, 5_000) for leaf in range(3_000, 5_000)]
@@ -80,7 +80,7 @@ def test_a_long_chain_large_stars_and_a_random_graph_settle_in_few_rounds(spark,
     expected = lowest_by_hand({node for link in links for node in link}, links)
     found = components.component_roots(table).collect()
     assert sorted(found) == sorted((node, root) for node, root in expected.items() if node != root)
-    assert one_round.call_count <= 12
+    assert sweep.call_count <= 12
 
 
 def test_groups_of_odd_texts_and_of_a_crowd_of_copies(shuffling_spark):
