@@ -19,7 +19,7 @@ from starkiln.llm.grading import grade_documents
 from starkiln.llm.mixing import mix
 from starkiln.llm.simhash import drop_near_duplicates
 from starkiln.session import session_builder
-from starkiln.sources.scratch import Rounds
+from starkiln.sources.scratch import Iteration
 
 
 def keep_clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
     Each result is written as Parquet to the shared checkpoint folder, and removed once the next one is complete.
     """
-    results = Rounds(spark)
+    results = Iteration(spark)
     docs = production.read_table(spark, sf_dir, "documents")
     for name, apply in STAGES:
         docs = results.stage(apply(spark, docs, sf_dir), name)
