@@ -29,8 +29,8 @@ SHARDS = 40
 ROW_OVERHEAD_BYTES = 16
 
 # The training mixture. Sources that aren't listed under a curated domain count as web.
-CURATED_SOURCES = {"reference": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7")}
-DOMAIN_WEIGHTS = {"web": 5, "reference": 3, "news": 2}
+CURATED_SOURCES = {"books": ("src1", "src2", "src3"), "news": ("src4", "src5", "src6", "src7")}
+DOMAIN_WEIGHTS = {"web": 5, "books": 3, "news": 2}
 LANGUAGE_WEIGHTS = {"en": 5, "de": 2, "fr": 2, "es": 2}
 RECIPE = Recipe(
     weights={
