@@ -44,7 +44,7 @@ NO_TOKEN = -1
 ID_LISTS = pa.list_(pa.int32())
 
 # Texts are encoded this many bytes at a time, and an automaton starts afresh at so many entries, some 70 MB.
-ENCODED_AT_ONCE = 8 << 20
+ENCODED_AT_ONCE = 4 << 20
 AUTOMATON_ENTRIES = 1_000_000
 COMPARED_BYTES = 32
 
@@ -200,6 +200,22 @@ class PrefixEncoder:
         return pa.ListArray.from_arrays(offsets, pa.array(ids, pa.int32()))
 
 
+class Decoder:
+    """One task's decoder, from Arrow lists of ids to bytes."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self._tokens = pa.array([*vocabulary.tokens, b""], pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.BinaryArray:
+        return pa.concat_arrays([self._decode_slice(part) for part in slices_of(lists, lists.value_lengths())])
+
+    def _decode_slice(self, lists: pa.ListArray) -> pa.BinaryArray:
+        ids, nothing = lists.flatten().fill_null(NO_TOKEN).to_numpy(), len(self._tokens) - 1
+        spelled = self._tokens.take(np.where((ids >= 0) & (ids < nothing), ids, nothing))
+        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
+        return pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"")
+
+
 def encode_documents(documents: DataFrame, vocabulary: Vocabulary, pattern: str = SPLIT_PATTERN) -> DataFrame:
     """Add, or replace, the `ids` of `text`. Every row stays, also repeated ones, and an empty table stays empty."""
     return documents.withColumn("ids", encode("text", vocabulary, pattern))
@@ -235,17 +251,10 @@ def reencode(ids: Column | str, text: Column | str, vocabulary: Vocabulary, patt
 
 def decode(ids: Column | str, vocabulary: Vocabulary) -> Column:
     """The bytes that the ids stand for. A null list, and ids that are null or not in the vocabulary, give no bytes."""
-    tokens = pa.array([*vocabulary.tokens, b""], pa.large_binary())
-
-    def decode_slice(lists: pa.ListArray) -> pa.Array:
-        flat = lists.flatten().fill_null(NO_TOKEN).to_numpy()
-        spelled = tokens.take(np.where((flat >= 0) & (flat < len(tokens)), flat, len(tokens) - 1))
-        offsets = np.append(0, np.cumsum(lists.value_lengths().fill_null(0)))
-        return pc.binary_join(pa.LargeListArray.from_arrays(offsets, spelled), tokens[-1]).cast(pa.binary())
 
     @F.arrow_udf("binary")
-    def token_bytes(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([decode_slice(lists) for lists in slices_of(batch, batch.value_lengths())])
+    def token_bytes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        yield from map(Decoder(vocabulary).decode, batches)
 
     return token_bytes(ids)
 

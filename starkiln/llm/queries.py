@@ -5,6 +5,7 @@ The folder holds `documents` (doc_id, text, lang, source, n_chars) and `labels`
 
 import hashlib
 import os
+from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
@@ -87,18 +88,22 @@ def texts_without_boilerplate(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, folder: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Every document's number of tokens, and SHA-256 digests of its ids and of the bytes that they decode to."""
-
-    @F.arrow_udf("string")
-    def ids_sha256(lists: pa.Array) -> pa.Array:
-        return pa.array([hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists], pa.string())
-
     vocabulary = production_vocabulary(tokenizer_dir)
-    return bpe.encode_documents(_texts(spark, folder), vocabulary).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        ids_sha256("ids").alias("ids_sha256"),
-        F.sha2(bpe.decode("ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+
+    # Applied straight to the encoding, this runs in the same process, and the ids never travel to Spark and back.
+    @F.arrow_udf("n_tokens bigint, ids_sha256 string, decoded_sha256 string")
+    def digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        decoder = bpe.Decoder(vocabulary)
+        for lists in batches:
+            columns = {
+                "n_tokens": lists.value_lengths().cast(pa.int64()),
+                "ids_sha256": [hashlib.sha256(np.asarray(ids.values, "<u4")).hexdigest() for ids in lists],
+                "decoded_sha256": [hashlib.sha256(text.as_buffer()).hexdigest() for text in decoder.decode(lists)],
+            }
+            yield pa.record_batch(columns).to_struct_array()
+
+    digested = _texts(spark, folder).select("doc_id", digests(bpe.encode("text", vocabulary)).alias("digests"))
+    return digested.select("doc_id", "digests.*")
 
 
 def training_mixture(spark: SparkSession, folder: str) -> DataFrame:

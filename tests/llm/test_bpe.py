@@ -122,6 +122,7 @@ def test_the_sample_corpus_in_one_scan(spark, sample_dir, expected_ids):
         return doc_id, len(ids), hashlib.sha256(packed).hexdigest(), hashlib.sha256(text.encode()).hexdigest()
 
     result = queries.token_digests(spark, sample_dir)
-    assert "Exchange" not in plan_of(result)
+    assert "Exchange" not in plan_of(result) and plan_of(result).count(") ArrowEvalPython") == 1
+    assert plan_of(result).count("token_ids") == 1
     rows = in_id_order(queries.read_table(spark, sample_dir, "documents"))
     assert in_id_order(result) == [digests(row.doc_id, row.text or "") for row in rows]
