@@ -27,6 +27,7 @@ def erase_accounts(store: VersionedStore, accounts: DataFrame) -> DataFrame:
 
     The folders that held the erased rows are removed if this `store` object wrote them. Those of other runs are
     never deleted by the library: the erasure is complete once the caller has expired `store.unused_parts()`.
+    A quarantine that a publish has left beside the tables is not searched.
     """
     personal = {name: store.read(name) for name in ("review", "elite", MEMBERS) if name in store}
     stored_users = union_all(rows.select("user_id") for rows in personal.values()).distinct()
