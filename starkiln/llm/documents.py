@@ -24,8 +24,12 @@ def keyed(documents: DataFrame) -> DataFrame:
 
 
 def with_decisions(documents: DataFrame, decisions: DataFrame, how: str = "left") -> DataFrame:
-    """`keyed` documents beside the one row that `decisions` has for their `key`; texts are shuffled at most once."""
-    return keyed(documents).join(decisions, "key", how)
+    """`keyed` documents beside the one row that `decisions` has for their `key`.
+
+    Decisions grow with the corpus and so are never broadcast. The texts are shuffled once, and stream unsorted past
+    their partition's share of the narrow decisions.
+    """
+    return keyed(documents).join(decisions.hint("shuffle_hash"), "key", how)
 
 
 def unfolded(rows: DataFrame, **columns: Column) -> DataFrame:
