@@ -5,6 +5,7 @@ into grades: P(grade >= k) = sigmoid(score - threshold k). The model is fitted o
 documents. Scoring is one scan of the whole corpus, to which only the fixed-size weights travel.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -82,14 +83,12 @@ def fit_grades(
     lowest = usable.groupBy("doc_id").agg(F.min("grade").cast("int").alias("grade"))
     chosen = F.broadcast(bounded_sample(lowest, "doc_id", max_examples))
     rated = documents.select("doc_id", "text").join(chosen, "doc_id")
-    described = stage(rated.select("doc_id", "grade", map_texts("text", _feature_lists, FEATURES).alias("x")), "rated")
-    examples = described.where(F.size("x.indices") > 0).select("doc_id", "grade", "x.*")
-    sample = examples.limit(max_examples).toArrow().sort_by("doc_id")
+    described = stage(rated.withColumn("text", map_texts("text", _feature_lists, FEATURES)), "rated")
+    examples = described.select("doc_id", "grade", "text.*").where(F.size("indices") > 0)
+    sample = examples.dropDuplicates(["doc_id"]).toArrow().sort_by("doc_id")
     if not len(sample):
         return GradeModel(np.zeros(1 << FEATURE_BITS, np.float32), np.full(top_grade, -np.inf))
-    indices, values = sample["indices"].combine_chunks(), sample["values"].combine_chunks()
-    features = SparseRows(indices.offsets.to_numpy(), indices.values.to_numpy(), values.values.to_numpy())
-    return _fit(features, sample["grade"].to_numpy(), top_grade, penalty, tolerance)
+    return _fit(sample, top_grade, penalty, tolerance)
 
 
 def grade_documents(documents: DataFrame, model: GradeModel, min_grade: int, min_probability: float = 0.5) -> DataFrame:
@@ -169,11 +168,11 @@ def _feature_lists(texts: Texts) -> pa.StructArray:
     return pa.StructArray.from_arrays(lists, ["indices", "values"])
 
 
-def _fit(features: SparseRows, grades: np.ndarray, top_grade: int, penalty: float, tolerance: float) -> GradeModel:
+def _fit(sample: pa.Table, top_grade: int, penalty: float, tolerance: float) -> GradeModel:
     """The thresholds stay ordered because all but the first are fitted as the logarithms of their gaps."""
-    scales = _relevance(features, grades)
+    grades, scales = sample["grade"].to_numpy(), _relevance(sample, top_grade)
     used = np.flatnonzero(scales)
-    matrix, width = _scaled_columns(features, scales), len(used)
+    matrix, width = _scaled_columns(sample, scales), len(used)
     penalties = np.append(np.full(width, penalty), np.full(top_grade, THRESHOLD_PENALTY))
 
     def gaps(parameters: np.ndarray) -> np.ndarray:
@@ -192,27 +191,33 @@ def _fit(features: SparseRows, grades: np.ndarray, top_grade: int, penalty: floa
     return GradeModel(weights, np.cumsum(gaps(fitted)))
 
 
-def _relevance(features: SparseRows, grades: np.ndarray) -> np.ndarray:
+def _relevance(sample: pa.Table, top_grade: int) -> np.ndarray:
     """How far each feature is over-represented in some grade, as a smoothed log ratio; zero if it hardly is.
 
     Scaling by it spares telling features most of the penalty, so that a few rare words can outweigh the chance
     vocabulary of a small sample (Wang and Manning, "Baselines and Bigrams", 2012).
     """
-    entry_grades = np.repeat(grades, np.diff(features.offsets))
-    texts = np.bincount(features.indices, minlength=1 << FEATURE_BITS)
-    masses = np.where(texts > 0, np.bincount(features.indices, features.values, len(texts)), 1)
-    ratio = np.ones(len(texts))
-    for grade in np.unique(grades):
-        in_grade = entry_grades == grade
-        shares = np.bincount(features.indices[in_grade], features.values[in_grade], len(texts)) / masses
-        ratio = np.maximum(ratio, (texts * shares + 1) / (texts * np.mean(grades == grade) + 1))
+    texts, masses = np.zeros(1 << FEATURE_BITS, np.float32), np.zeros((top_grade + 1, 1 << FEATURE_BITS), np.float32)
+    for grade, indices, values in _examples(sample):
+        texts[indices] += 1
+        masses[grade, indices] += values
+    texts_per_mass, ratio = texts / np.where(texts > 0, masses.sum(axis=0), 1), 1
+    for mass, count in zip(masses, np.bincount(sample["grade"]).tolist()):
+        ratio = np.maximum(ratio, (mass * texts_per_mass + 1) / (texts * count / len(sample) + 1))
     return np.where(ratio >= MIN_EXCESS, np.log(ratio), 0)
 
 
-def _scaled_columns(features: SparseRows, scales: np.ndarray) -> SparseRows:
-    """The columns times their scales. Those of scale zero are left out, and the others move up."""
-    used = scales > 0
-    entries = np.flatnonzero(used[features.indices])
-    indices = features.indices[entries]
-    values = features.values[entries] * scales[indices]
-    return SparseRows(np.searchsorted(entries, features.offsets), (np.cumsum(used) - 1)[indices], values)
+def _scaled_columns(sample: pa.Table, scales: np.ndarray) -> SparseRows:
+    """The sample's features times their scales. Those of scale zero are left out, and the others move up."""
+    columns, indices, values = np.cumsum(scales > 0) - 1, [], []
+    for _, own_indices, own_values in _examples(sample):
+        scaled = own_values * scales[own_indices]
+        indices.append(columns[own_indices[scaled > 0]])
+        values.append(scaled[scaled > 0])
+    return SparseRows(np.cumsum([0, *map(len, indices)]), np.concatenate(indices), np.concatenate(values))
+
+
+def _examples(sample: pa.Table) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """One text's grade and features at a time, so that no step needs a copy of the whole sample."""
+    for grade, indices, values in zip(sample["grade"], sample["indices"], sample["values"]):
+        yield grade.as_py(), indices.values.to_numpy(), values.values.to_numpy()
