@@ -75,7 +75,8 @@ def fit_grades(
 
     It learns from the whole texts of at most `max_examples` rated documents, until the gradient has shrunk by
     `tolerance`. Ratings with a null id or grade, a grade off the scale, or no words behind them are left out, and
-    the lowest of a document's ratings counts. Without any usable rating, every text gets the top grade.
+    the lowest of a document's ratings counts. Of rows that share an id, one is used. Without any usable rating,
+    every text gets the top grade.
     """
     if top_grade < 1:
         raise ValueError("a scale has at least the grades 0 and 1")
