@@ -57,6 +57,8 @@ def node_features(page: Page) -> list[list[str]]:
             f"{kind} places={'/'.join(places.values())}",
             *(f"{kind} {name}={place}" for name, place in places.items()),
         ]
+        if node.chars == nodes[0].chars:
+            own.append(f"{kind} whole_page region={regions[-1]} links={links}")
         if kind == "text":
             own += [
                 f"text in={nodes[node.parent].tag}",
@@ -104,7 +106,8 @@ def _regions(page: Page, hints: list[str], headline: int) -> list[str]:
     for number, node in enumerate(page.nodes[1:], 1):
         hint, inherited = hints[number], regions[node.parent]
         share = node.chars / page.nodes[0].chars
-        if hint == "furniture" and (share == 1 or share > 0.5 and headline in page.subtree(number)):
+        wraps_all = share == 1 and (node.tag == "form" or node.tag not in FURNITURE_TAGS)
+        if hint == "furniture" and (wraps_all or share > 0.5 and headline in page.subtree(number)):
             hint = "none"
         regions.append(inherited if hint == "none" or inherited == "furniture" else hint)
     return regions
@@ -143,12 +146,12 @@ def _core(nodes: list[Node], holders: list[int], furnished: list[bool]) -> int:
 
 
 def _lead(page: Page, headline: int, furnished: list[bool]) -> int:
-    """The first running text after the headline."""
+    """The first running text after the headline, or else the headline, or else the longest text."""
     for number, node in enumerate(page.nodes[headline + 1 :], headline + 1):
         is_prose = node.chars >= LEAD_CHARS or node.text.endswith(SENTENCE_ENDS)
         if node.text and is_prose and 2 * node.link_chars < node.chars and not furnished[number]:
             return number
-    return headline
+    return headline or max(range(len(page.nodes)), key=lambda number: len(page.nodes[number].text))
 
 
 def _common_ancestor(page: Page, first: int, second: int) -> int:
