@@ -159,8 +159,9 @@ def _prefix_ends(narrow: DataFrame, budgets: DataFrame, seed: int) -> DataFrame:
     epochs = stage(epochs, "epochs")
     placed = lookup(narrow, epochs.where(F.col("wanted") > 0), "path").withColumn("place", _place(seed))
     placed = placed.withColumn("range", F.expr("place div range_width"))
-    last_range = placed.drop("wanted").join(_where_tokens_run_out(placed, "range"), ["path", "range"])
-    last_place = _where_tokens_run_out(last_range, "place").toDF("path", "last_place", "last_tokens")
+    last_ranges = stage(_where_tokens_run_out(placed, "range"), "last-ranges")
+    in_last_range = placed.drop("wanted").join(last_ranges, ["path", "range"])
+    last_place = _where_tokens_run_out(in_last_range, "place").toDF("path", "last_place", "last_tokens")
     return stage(epochs.select("path", "full_epochs").join(last_place, "path", "left"), "prefix-ends")
 
 
