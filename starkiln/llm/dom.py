@@ -10,34 +10,37 @@ TEXT = "#text"
 
 # HTML elements that don't interrupt a block, that have no content, and whose content isn't prose on the page.
 INLINE = frozenset(
-    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr q ruby s samp small span strike"
-    " strong sub sup time tt u var".split()
+    "a abbr acronym b bdi bdo big cite code data del dfn em font i ins kbd mark nobr output picture q rb rp rt ruby s"
+    " samp small span strike strong sub sup time tt u var".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 UNSEEN = frozenset("audio canvas iframe noscript object script select style svg template textarea title video".split())
 
-# The open elements that a start tag ends without saying so, innermost first. Any block also ends a paragraph.
+# The open elements that a start tag ends without saying so, and the containers beyond which it doesn't look for them.
 IMPLIED_ENDS = {
-    "li": ("li",),
-    "dt": ("dd", "dt"),
-    "dd": ("dd", "dt"),
-    "td": ("td", "th"),
-    "th": ("td", "th"),
-    "tr": ("td", "th", "tr"),
-    "body": ("head",),
+    "li": (("li",), ("ul", "ol", "menu", "table")),
+    "dt": (("dd", "dt"), ("dl", "table")),
+    "dd": (("dd", "dt"), ("dl", "table")),
+    "td": (("td", "th"), ("table",)),
+    "th": (("td", "th"), ("table",)),
+    "tr": (("td", "th", "tr"), ("table",)),
+    "body": (("head",), ()),
 }
 
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+|(?<=[a-z])[0-9]+")
 # Classes such as `has-sidebar` tell what an element contains, not what it is.
 MODIFIER_CLASS = re.compile(r"(?<![a-z])(?:has|no|with|without)[-_]\S*")
+# Blogs list a post's author and topics among its classes, where `tag-social` names no share bar.
+TOPIC_CLASS = re.compile(r"(?<!\S)(?:author|category|tag)-\S*")
 
 
 @dataclass
 class Node:
     """An element or a block of text. `chars`, `link_chars`, `blocks` and `controls` count its whole subtree.
 
-    `names` are the words in its class, id and role. A block of text has those of an inline element around all of it.
+    `names` are the words in its class, id and role, and in the tag of a custom element such as `<site-footer>`. A
+    block of text has those of an inline element around all of it.
     """
 
     tag: str
@@ -97,15 +100,13 @@ class _TreeBuilder(HTMLParser):
             return
         attributes = dict(attrs)
         if tag not in INLINE and tag not in UNSEEN and tag not in ("button", "label"):
-            for ended in ("p", *IMPLIED_ENDS.get(tag, ())):
-                if self._page.nodes[self._stack[-1].block].tag == ended:
-                    self.handle_endtag(ended)
+            self._end_implied(tag)
         _, block, unseen, inline_names = self._stack[-1]
         if tag in INLINE:
-            inline_names = inline_names or _names(attributes)
+            inline_names = inline_names or _names(tag, attributes)
         elif not unseen and tag not in UNSEEN:
             self._end_block()
-            block, inline_names = self._add(tag, names=_names(attributes)), ()
+            block, inline_names = self._add(tag, names=_names(tag, attributes)), ()
         if tag == "a":
             self._in_link = "href" in attributes
         self._places[tag].append(len(self._stack))
@@ -157,6 +158,18 @@ class _TreeBuilder(HTMLParser):
             nodes[number].parent = renumbered[nodes[number].parent]
         return Page(self._page.title, [nodes[number] for number in with_text])
 
+    def _end_implied(self, block_tag: str) -> None:
+        """Any block ends a paragraph. A cell or an item ends the one before it, whatever was left open in that."""
+        if self._page.nodes[self._stack[-1].block].tag == "p":
+            self.handle_endtag("p")
+        ended_tags, containers = IMPLIED_ENDS.get(block_tag, ((), ()))
+        for ended in ended_tags:
+            if self._innermost(ended) > max(map(self._innermost, containers), default=0):
+                self.handle_endtag(ended)
+
+    def _innermost(self, tag: str) -> int:
+        return self._places[tag][-1] if self._places[tag] else 0
+
     def _end_block(self) -> None:
         if self._piece_names:
             text = " ".join("".join(self._pieces).split())
@@ -171,8 +184,11 @@ class _TreeBuilder(HTMLParser):
         return len(nodes) - 1
 
 
-def _names(attributes: dict[str, str | None]) -> tuple[str, ...]:
-    named = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+def _names(tag: str, attributes: dict[str, str | None]) -> tuple[str, ...]:
+    custom_tag = tag if "-" in tag else None
+    named = " ".join(filter(None, (custom_tag, *map(attributes.get, ("class", "id", "role")))))
+    if tag == "article" or "post" in named.split():
+        named = TOPIC_CLASS.sub("", named)
     return tuple(part.lower() for part in NAME_PART.findall(MODIFIER_CLASS.sub("", named))) if named else ()
 
 

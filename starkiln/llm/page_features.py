@@ -14,10 +14,10 @@ FURNITURE_TAGS = frozenset("aside button dialog footer form header label menu na
 FURNITURE_NAMES = frozenset(
     "ad ads adsbygoogle advert advertisement advertising adverts alert aside author banner breadcrumb breadcrumbs"
     " byline comment commentlist comments complementary consent contentinfo cookie cookies copyright crumbs dialog"
-    " disclaimer discussion disqus foot footer gdpr header legal login masthead menu meta modal nav navbar navigation"
-    " newsletter notice pager pagination popup promo rail recommended related replies reply respond responses search"
-    " share sharing side sidebar signup social sponsor sponsored subscribe tags teaser toolbar topbar trending"
-    " widget widgets".split()
+    " disclaimer discussion disqus feedback foot footer gdpr header legal login masthead menu meta modal nav navbar"
+    " navigation newsletter notice pager pagination popup promo rail recommended related replies reply respond"
+    " responses search share sharing side sidebar signup skip social sponsor sponsored subscribe tags teaser thread"
+    " toolbar topbar trending widget widgets".split()
 )
 ARTICLE_NAMES = frozenset("article body content entry main post story text".split())
 
@@ -38,9 +38,10 @@ def node_features(page: Page) -> list[list[str]]:
     regions = _regions(page, hints, headline)
     furnished = [region == "furniture" for region in regions]
     holders = _holders(nodes)
-    lead = _lead(page, headline, furnished)
+    lead = _lead(page, headline, regions)
     core = _core(nodes, holders, furnished)
     landmarks = {"core": core, "lead": holders[lead], "story": _common_ancestor(page, headline or lead, lead)}
+    in_story = _in_same_article(nodes, lead)
     alike = Counter((node.parent, node.tag, node.names) for node in nodes)
     features = []
     for number, node in enumerate(nodes):
@@ -57,6 +58,8 @@ def node_features(page: Page) -> list[list[str]]:
             f"{kind} places={'/'.join(places.values())}",
             *(f"{kind} {name}={place}" for name, place in places.items()),
         ]
+        if in_story[number] and not furnished[number]:
+            own += [f"{kind} in_story linked={links > 3}", f"{kind} in_story named={bool(node.names)}"]
         if node.chars == nodes[0].chars:
             own.append(f"{kind} whole_page region={regions[-1]} links={links}")
         if kind == "text":
@@ -66,15 +69,20 @@ def node_features(page: Page) -> list[list[str]]:
                 f"text legal={bool(LEGAL_MARK.search(node.text))}",
             ]
         else:
-            own += [f"tag={node.tag}", f"hint={hints[number]} holds_headline={to_headline == 'above'}"]
+            own += [
+                f"tag={node.tag}",
+                f"tag={node.tag} named={bool(node.names)} lead={places['lead']} linked={links > 2}",
+                f"hint={hints[number]} holds_headline={to_headline == 'above'}",
+                *(f"name={name}" for name in dict.fromkeys(node.names)),
+            ]
         if kind == "box":
             own += [
                 f"box share={bisect(SHARES, (node.chars - node.link_chars) / max(nodes[0].chars, 1))}",
                 f"box blocks={min(node.blocks.bit_length(), 4)} links={links}",
                 f"box controls={node.controls > 0} holds_headline={to_headline == 'above'}",
                 f"box alike={min(alike[node.parent, node.tag, node.names], 3)} single={node.blocks == 1}",
+                f"box named={bool(node.names)} region={regions[number]} story={places['story']} titled={headline > 0}",
                 f"box like_lead={_look_alike(node, nodes[nodes[lead].parent])} at={places['lead']}",
-                *(f"name={name}" for name in dict.fromkeys(node.names)),
             ]
         features.append(own)
     return features
@@ -101,38 +109,56 @@ def _hints(page: Page) -> list[str]:
 
 
 def _regions(page: Page, hints: list[str], headline: int) -> list[str]:
-    """The hint that each node falls under. Furniture overrides all below it, unless it only wraps the page."""
+    """The hint that each node falls under. Furniture overrides all below it, unless it only wraps the content."""
     regions = ["none"]
+    main = next((number for number, node in enumerate(page.nodes) if node.tag == "main"), 0)
     for number, node in enumerate(page.nodes[1:], 1):
         hint, inherited = hints[number], regions[node.parent]
-        share = node.chars / page.nodes[0].chars
-        wraps_all = share == 1 and (node.tag == "form" or node.tag not in FURNITURE_TAGS)
-        if hint == "furniture" and (wraps_all or share > 0.5 and headline in page.subtree(number)):
+        if hint == "furniture" and (main in page.subtree(number) or _wraps_content(page, number, headline)):
             hint = "none"
         regions.append(inherited if hint == "none" or inherited == "furniture" else hint)
     return regions
 
 
+def _wraps_content(page: Page, number: int, headline: int) -> bool:
+    """Whether an element has the whole page, most of it with the headline, or an article's name and heading."""
+    node, inside = page.nodes[number], page.subtree(number)
+    share = node.chars / page.nodes[0].chars
+    if share > 0.5 and headline in inside:
+        return True
+    if node.tag in FURNITURE_TAGS:
+        return share == 1 and node.tag == "form"
+    is_titled = headline in inside or any(page.nodes[early].tag == "h1" for early in inside[1:3])
+    return share == 1 or is_titled and not ARTICLE_NAMES.isdisjoint(node.names)
+
+
 def _headline(page: Page, hints: list[str]) -> int:
     """The heading text that most likely titles the article, or 0: best one that the page's title repeats."""
     regions = _regions(page, hints, 0)
     merits = {0: (0, 1.5)}
+    prose_begins = _first_prose(page, 0, [region == "article" for region in regions]) or len(page.nodes)
     for number, node in enumerate(page.nodes):
         if node.text and (tag := page.nodes[node.parent].tag) in HEADINGS:
             shorter, longer = sorted((node.text, page.title), key=len)
             in_title = 4 * len(shorter) > len(longer) and shorter in longer
-            prominence = {"h1": 2, "h2": 0.5}.get(tag, 0) + (regions[number] in ("article", "title")) * 1.25
+            opens_article = regions[number] in ("article", "title") and number <= prose_begins
+            prominence = {"h1": 2, "h2": 0.5}.get(tag, 0) + opens_article * 1.25
             prominence -= (regions[number] == "furniture") + (node.link_chars == node.chars)
             merits[number] = (in_title * node.chars * 2**prominence, prominence)
     return max(merits, key=merits.__getitem__)
 
 
 def _holders(nodes: list[Node]) -> list[int]:
-    """For each node, the nearest element that arranges its text, itself included."""
+    """For each node, the nearest element that arranges its text, itself included.
+
+    A plain section only divides the text around it, unless it is a part of the page as a whole.
+    """
     holders = [0]
     for number, node in enumerate(nodes[1:], 1):
         is_paragraph = node.tag == "div" and node.descendants == 1
-        holders.append(holders[node.parent] if node.tag == TEXT or node.tag in PROSE_TAGS or is_paragraph else number)
+        is_chapter = node.tag == "section" and not node.names and nodes[node.parent].chars < nodes[0].chars
+        is_held = node.tag == TEXT or node.tag in PROSE_TAGS or is_paragraph or is_chapter
+        holders.append(holders[node.parent] if is_held else number)
     return holders
 
 
@@ -145,13 +171,31 @@ def _core(nodes: list[Node], holders: list[int], furnished: list[bool]) -> int:
     return amounts.most_common(1)[0][0]
 
 
-def _lead(page: Page, headline: int, furnished: list[bool]) -> int:
-    """The first running text after the headline, or else the headline, or else the longest text."""
-    for number, node in enumerate(page.nodes[headline + 1 :], headline + 1):
+def _lead(page: Page, headline: int, regions: list[str]) -> int:
+    """The first running text after the headline or, without one, in a marked article. The longest text comes last."""
+    return (
+        (not headline and _first_prose(page, 0, [region == "article" for region in regions]))
+        or _first_prose(page, headline, [region != "furniture" for region in regions])
+        or headline
+        or max(range(len(page.nodes)), key=lambda number: len(page.nodes[number].text))
+    )
+
+
+def _first_prose(page: Page, after: int, eligible: list[bool]) -> int:
+    """The first eligible block of running text after a node, or 0."""
+    for number, node in enumerate(page.nodes[after + 1 :], after + 1):
         is_prose = node.chars >= LEAD_CHARS or node.text.endswith(SENTENCE_ENDS)
-        if node.text and is_prose and 2 * node.link_chars < node.chars and not furnished[number]:
+        if node.text and is_prose and 2 * node.link_chars < node.chars and eligible[number]:
             return number
-    return headline or max(range(len(page.nodes)), key=lambda number: len(page.nodes[number].text))
+    return 0
+
+
+def _in_same_article(nodes: list[Node], landmark: int) -> list[bool]:
+    """Which nodes have the same nearest `<article>` around them as the landmark, if that has one."""
+    articles = [0]
+    for number, node in enumerate(nodes[1:], 1):
+        articles.append(number if node.tag == "article" else articles[node.parent])
+    return [0 < article == articles[landmark] for article in articles]
 
 
 def _common_ancestor(page: Page, first: int, second: int) -> int:

@@ -11,6 +11,7 @@ import pytest
 from starkiln.llm import queries
 from starkiln.llm.dom import parse
 from starkiln.llm.extraction import extract_main_text, fit_content_model, label_by_markup
+from starkiln.llm.page_features import in_furniture
 from starkiln.llm.tree_model import Forest, sum_product
 from tests.llm.corpus import prose
 from tests.support.sessions import plan_of
@@ -68,6 +69,7 @@ def texts_of(spark, model, htmls):
         ("<div><svg><text>no</div>yes<select><option>no</select>", ["yes"]),
         ("<![odd]><p>1 < 2 <![CDATA[x]]>", ["1 < 2"]),
         ("<head><title>name</title><body hidden>text", ["text"]),
+        ("<p>one<picture><source><img></picture>word", ["oneword"]),
     ],
 )
 def test_blocks_of_visible_text(html, blocks):
@@ -79,6 +81,27 @@ def test_missing_end_tags_do_not_nest():
     assert [node.depth for node in nodes if node.text] == [4, 3, 4, 4, 4]
 
 
+def test_a_cell_or_item_ends_what_was_left_open_in_the_last_but_nothing_outside_its_table_or_list():
+    nodes = parse("<table><tr><td><ul><li>a<td>b<table><tr><td>c</table><tr><td>d</table>").nodes
+    assert [node.depth for node in nodes if node.text] == [6, 4, 7, 4]
+    nodes = parse("<ul><li><div>a<ul><li>b</ul><li>c</ul>").nodes
+    assert [node.depth for node in nodes if node.text] == [4, 6, 3]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<article class="post tag-social author-al">story</article><div class="box author-bio">{}</div>',
+        '<div class="sidebar-layout"><main>story</main><div class="sidebar">{}</div></div>',
+        '<div class="post comments-open"><h1>story</h1></div><div class="post-comments">{}</div>',
+        "<news-item>story</news-item><cookie-banner>{}</cookie-banner>",
+    ],
+)
+def test_names_of_furniture_do_not_condemn_the_content_that_they_wrap(html):
+    page = parse(html.format(prose(0, 50)))
+    assert [node.text for node, out in zip(page.nodes, in_furniture(page)) if node.text and not out] == ["story"]
+
+
 def test_a_block_takes_the_names_of_an_inline_element_only_if_that_spans_it():
     nodes = parse('<div class="has-ads topStory"> <span class="ad">buy <b>now</b></span><p><i id="x">a</i> b').nodes
     assert [node.names for node in nodes[1:]] == [("top", "story"), ("ad",), (), ()]
