@@ -27,6 +27,9 @@ THRESHOLD_PENALTY = 1e-3
 # A feature gets a weight only if some grade has it this many times as often as its size alone would explain.
 MIN_EXCESS = 1.25
 
+# The further a sample falls short of this size, the more the fit leans on its few most telling features.
+AMPLE_EXAMPLES = 2_000
+
 # The kinds of byte that make up a word's shape; all others are a further kind.
 BYTE_KINDS = (bytes(range(0x61, 0x7B)), bytes(range(0x41, 0x5B)), b"0123456789", b".,;:", b"!?", bytes(range(128, 256)))
 
@@ -171,7 +174,7 @@ def _feature_lists(texts: Texts) -> pa.StructArray:
 
 def _fit(sample: pa.Table, top_grade: int, penalty: float, tolerance: float) -> GradeModel:
     """The thresholds stay ordered because all but the first are fitted as the logarithms of their gaps."""
-    grades, scales = sample["grade"].to_numpy(), _relevance(sample, top_grade)
+    grades, scales = sample["grade"].to_numpy(), _emphasised(_relevance(sample, top_grade), len(sample))
     used = np.flatnonzero(scales)
     matrix, width = _scaled_columns(sample, scales), len(used)
     penalties = np.append(np.full(width, penalty), np.full(top_grade, THRESHOLD_PENALTY))
@@ -208,6 +211,15 @@ def _relevance(sample: pa.Table, top_grade: int) -> np.ndarray:
     return np.where(ratio >= MIN_EXCESS, np.log(ratio), 0)
 
 
+def _emphasised(relevance: np.ndarray, examples: int) -> np.ndarray:
+    """The relevance itself for an ample sample, and up to three times its cube for a tiny one.
+
+    Few texts can be told apart by their many mildly uneven words alone, which would leave the telling ones unlearned.
+    """
+    scarcity = max(0.0, 1 - examples / AMPLE_EXAMPLES)
+    return relevance * (3 * relevance**2) ** scarcity
+
+
 def _scaled_columns(sample: pa.Table, scales: np.ndarray) -> SparseRows:
     """The sample's features times their scales. Those of scale zero are left out, and the others move up."""
     columns, indices, values = np.cumsum(scales > 0) - 1, [], []

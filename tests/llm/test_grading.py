@@ -90,4 +90,4 @@ def test_held_out_labels_of_the_sample_corpus(spark, sample_dir, tmp_path):
     queries.read_table(spark, sample_dir, "documents").write.parquet(f"{tmp_path}/documents.parquet")
     rows = queries.quality_grades(spark, str(tmp_path)).join(labels.where(F.col("doc_id") % 4 == 0), "doc_id").collect()
     assert np.mean([row.kept for row in rows if row.quality and not row.toxic]) >= 0.97
-    assert np.mean([row.kept for row in rows if row.toxic or not row.quality]) <= 0.25
+    assert np.mean([row.kept for row in rows if row.toxic or not row.quality]) <= 0.15
