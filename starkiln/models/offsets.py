@@ -4,6 +4,7 @@ The model is  stars = mean + business offset + author offset,  fitted by ridge r
 business offsets, the best author offsets have a closed form. Substituting it leaves a positive definite
 system in the business offsets alone, which is solved by conjugate gradients with a diagonal
 preconditioner. Every step is two joins and one written table; only four sums leave the cluster.
+The steps know businesses and authors by number, as their ids would be most of the bytes that are moved.
 """
 
 from dataclasses import dataclass
@@ -12,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.models.scale import NEUTRAL_STARS
-from starkiln.operators.joins import RepeatedLookup, lookup
+from starkiln.operators.joins import RepeatedLookup, lookup, shuffled_join
 from starkiln.sources.scratch import Iteration, stage, stage_and_measure
 from starkiln.warehouse.star import Star
 
@@ -26,17 +27,21 @@ class Offsets:
     """A fitted model.
 
     `pairs` has the number of `reviews` and the sum of their `stars` per business and author;
-    `businesses` has the same per business, and its `offset`.
+    `businesses` has the same per business, and its `offset`. `numbered_pairs` has the numbers `business`
+    and `author` in place of the ids, which `businesses` and `author_numbers` translate.
     """
 
     mean: float
     pairs: DataFrame
     businesses: DataFrame
+    numbered_pairs: DataFrame
+    author_numbers: DataFrame
 
     def authors(self) -> DataFrame:
         """Each `user_id` with its `author_offset`."""
-        with_offsets = lookup(self.pairs, self.businesses.select("business_id", "offset"), "business_id")
-        return _best_author_offsets(with_offsets, F.col("stars") - F.col("reviews") * (self.mean + F.col("offset")))
+        with_offsets = lookup(self.numbered_pairs, self.businesses.select("business", "offset"), "business")
+        best = _best_author_offsets(with_offsets, F.col("stars") - F.col("reviews") * (self.mean + F.col("offset")))
+        return shuffled_join(self.author_numbers, best, "author").drop("author")
 
 
 def adjusted_ratings(star: Star) -> DataFrame:
@@ -56,13 +61,23 @@ def fit_offsets(star: Star, tolerance: float = 1e-10) -> Offsets:
     per_pair = rated.groupBy("business_id", "user_id").agg(F.count("*").alias("reviews"), F.sum("stars").alias("stars"))
     pairs, totals = stage_and_measure(per_pair, "pairs", reviews=F.sum("reviews"), stars=F.sum("stars"))
     mean = totals["stars"] / totals["reviews"] if totals["reviews"] else NEUTRAL_STARS
-    with RepeatedLookup(pairs, "business_id") as by_business, RepeatedLookup(pairs, "user_id") as by_author:
-        businesses = _solve(_starting_state(pairs, mean, by_author), by_business, by_author, tolerance)
-    return Offsets(mean, pairs, businesses)
+    business_numbers, author_numbers = _numbers(pairs, "business_id", "business"), _numbers(pairs, "user_id", "author")
+    with_authors = lookup(pairs, author_numbers, "user_id").drop("user_id")
+    with_both = lookup(with_authors, business_numbers, "business_id", skewed_like=pairs).drop("business_id")
+    numbered = stage(with_both, "numbered-pairs")
+    with RepeatedLookup(numbered, "business") as by_business, RepeatedLookup(numbered, "author") as by_author:
+        solved = _solve(_starting_state(numbered, mean, by_author), by_business, by_author, tolerance)
+    businesses = stage(shuffled_join(business_numbers, solved, "business"), "businesses")
+    return Offsets(mean, pairs, businesses, numbered, author_numbers)
+
+
+def _numbers(pairs: DataFrame, key: str, number: str) -> DataFrame:
+    """Each value of `key` with a number of its own. Staged, since the numbers differ from run to run."""
+    return stage(pairs.select(key).distinct().withColumn(number, F.monotonically_increasing_id()), "numbers")
 
 
 def _best_author_offsets(pairs: DataFrame, unexplained: Column) -> DataFrame:
-    return pairs.groupBy("user_id").agg((F.sum(unexplained) / (F.sum("reviews") + PENALTY)).alias("author_offset"))
+    return pairs.groupBy("author").agg((F.sum(unexplained) / (F.sum("reviews") + PENALTY)).alias("author_offset"))
 
 
 def _starting_state(pairs: DataFrame, mean: float, by_author: RepeatedLookup) -> DataFrame:
@@ -70,7 +85,7 @@ def _starting_state(pairs: DataFrame, mean: float, by_author: RepeatedLookup) ->
     above_mean = F.col("stars") - F.col("reviews") * mean
     state = (
         by_author.join(_best_author_offsets(pairs, above_mean))
-        .groupBy("business_id")
+        .groupBy("business")
         .agg(
             F.sum("reviews").alias("reviews"),
             F.sum("stars").alias("stars"),
@@ -100,18 +115,19 @@ def _solve(state: DataFrame, by_business: RepeatedLookup, by_author: RepeatedLoo
     for _ in range(MAX_STEPS):
         moved = state.withColumns({"offset": offset + length * direction, "residual": residual - length * image})
         turned = moved.withColumn("direction", residual / diagonal + momentum * direction)
-        spread = by_business.join(turned.select("business_id", "direction"))
+        spread = by_business.join(turned.select("business", "direction"))
         authors = _best_author_offsets(spread, F.col("reviews") * direction)
-        returned = by_author.join(authors).groupBy("business_id").agg(absorbed)
-        applied = returned.join(turned, "business_id").withColumn("image", diagonal * direction - F.col("absorbed"))
+        returned = by_author.join(authors).groupBy("business").agg(absorbed)
+        joined = shuffled_join(returned, turned, "business")
+        applied = joined.withColumn("image", diagonal * direction - F.col("absorbed"))
         state, found = iteration.stage_and_measure(applied.drop("absorbed"), "offsets", **sums)
 
         if not found["size"]:
-            return state.select("business_id", "reviews", "stars", "offset")
+            return state.select("business", "reviews", "stars", "offset")
         target = target or found["size"] * tolerance**2
         length = found["size"] / found["curvature"]
         next_size = max(found["size"] - 2 * length * found["overlap"] + length**2 * found["image_size"], 0.0)
         if next_size + found["size"] * ROUNDING_ERROR <= target:
-            return state.select("business_id", "reviews", "stars", (offset + length * direction).alias("offset"))
+            return state.select("business", "reviews", "stars", (offset + length * direction).alias("offset"))
         momentum = next_size / found["size"]
     raise RuntimeError(f"the offsets have not converged after {MAX_STEPS} steps")

@@ -8,8 +8,13 @@ The best scores are found exactly, without scoring every pair. Each business sta
 everything, its state, and its kind in its state. Shelves are sorted by quality and cut into pages. The
 bonus never falls from a shelf to a narrower one, so a member's best businesses are among the first ones
 new to them on the widest shelf and on the shelves that they have visited.
+
+Few of those are moved. A first page with enough new businesses shows a score that the member's last place
+is sure to reach. The highest such score is their *bar*, and shelves and businesses below it are passed over.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,6 +23,7 @@ from starkiln.functions.means import in_units
 from starkiln.models.offsets import Offsets, fit_offsets
 from starkiln.models.scale import within_scale
 from starkiln.operators.joins import lookup
+from starkiln.operators.narrowing import matching
 from starkiln.operators.ordered import with_position
 from starkiln.operators.summaries import union_all
 from starkiln.sources.scratch import stage
@@ -47,11 +53,14 @@ def recommend(star: LiveStar, per_member: int = 10) -> DataFrame:
     members = elite_members(star.sources.elite_years).select("user_id")
     shelves = stage(_shelves(star, model, page_size=2 * per_member), "shelves")
     history = stage(_history(star.sources.reviews, members, model), "history")
+    tastes = stage(_tastes(history, shelves, members), "tastes")
+    promising = stage(_promising_shelves(tastes, shelves, per_member), "promising")
+    pages = stage(_pages_to_read(promising, history, shelves, per_member), "pages")
 
-    pages = _pages_to_read(lookup(history, shelves, "business_id"), members, per_member)
     on_offer = shelves.where("is_open").select(_key("shelf", "page").alias("page_key"), "business_id", "quality")
     candidates = (
         lookup(pages, on_offer, "page_key")
+        .where(F.col("quality") + F.col("bonus") >= F.col("bar"))
         .groupBy("user_id", "business_id")
         .agg(F.max("quality").alias("quality"), F.max("bonus").alias("bonus"))
         .join(history, ["user_id", "business_id"], "left_anti")
@@ -87,7 +96,7 @@ def _shelves(star: Star, model: Offsets, page_size: int) -> DataFrame:
     businesses = (
         star.businesses("state", "is_open")
         .join(business_kinds(star), "business_id", "left")
-        .join(model.businesses, "business_id", "left")
+        .join(model.businesses.select("business_id", "offset"), "business_id", "left")
     )
     shelves = F.array(F.lit(WIDEST_SHELF), _key("state"), _key("state", "kind"))
     shelved = businesses.select(
@@ -110,32 +119,64 @@ def _history(source_reviews: DataFrame, members: DataFrame, model: Offsets) -> D
     return history.fillna({"liking": 0.0})
 
 
-def _pages_to_read(visits: DataFrame, members: DataFrame, per_member: int) -> DataFrame:
-    """Per member, each `page_key` that can hold one of their best businesses, with its shelf's `bonus`.
-
-    That is the first page of each of their shelves, and the page after any page of which they know more
-    than half. Every other page follows one that has enough new businesses by itself.
-    """
-    shelf = ["user_id", "level", "state", "shelf"]
+def _tastes(history: DataFrame, shelves: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member and shelf of theirs: their `liking` for it, and how much of its first page is `known` to them."""
     unvisited = members.select(
         "user_id", F.lit(EVERYTHING).alias("level"), F.lit(WIDEST_SHELF).alias("shelf"), F.lit(0.0).alias("liking")
     )
-    tastes = union_all([visits, unvisited]).groupBy(*shelf).agg(F.sum("liking").alias("liking"))
+    return (
+        union_all([lookup(history, shelves, "business_id"), unvisited])
+        .groupBy("user_id", "level", "state", "shelf")
+        .agg(F.sum("liking").alias("liking"), F.count_if(F.col("page") == 0).cast("int").alias("known"))
+    )
+
+
+def _shelf_fronts(shelves: DataFrame) -> DataFrame:
+    """Of each shelf's open businesses: the `qualities` on the first page, best first, and the `last_page`."""
+    first_page = F.collect_set(F.when(F.col("page") == 0, F.struct("quality", "business_id")))
+    qualities = F.sort_array(first_page, asc=False)["quality"].alias("qualities")
+    return shelves.where("is_open").groupBy("shelf").agg(qualities, F.max("page").alias("last_page"))
+
+
+def _promising_shelves(tastes: DataFrame, shelves: DataFrame, per_member: int) -> DataFrame:
+    """Per member, each shelf whose best business reaches their `bar`, with its `bonus`.
+
+    `reads_on` is true if the first page may hold too few new businesses, and others follow it.
+    """
 
     def liking_of(level: int, *group: str) -> Column:
         own = F.when(F.col("level") == level, F.col("liking")).otherwise(0.0)
         return F.max(own).over(Window.partitionBy("user_id", *group))
 
+    surveyed = lookup(tastes, stage(_shelf_fronts(shelves), "fronts"), "shelf", "left").withColumns(
+        {"best": F.get("qualities", 0), "assured": F.get("qualities", F.col("known") + per_member - 1)}
+    )
+
     # These windows hold one row per shelf, not per review.
     total = liking_of(EVERYTHING) + in_units(F.lit(PRIOR_STARS))
     state_bonus = STATE_BONUS * liking_of(STATE, "state") / total
     kind_bonus = KIND_BONUS * F.col("liking") / total
     bonus = F.array(F.lit(0.0), state_bonus, state_bonus + kind_bonus)[F.col("level")]
-    bonuses = stage(tastes.select("user_id", "shelf", bonus.alias("bonus")), "tastes")
+    bar = F.max(F.col("assured") + F.col("bonus")).over(Window.partitionBy("user_id"))
+    return (
+        surveyed.withColumn("bonus", bonus)
+        .withColumn("bar", F.coalesce(bar, F.lit(-math.inf)))
+        .where(F.col("best") + F.col("bonus") >= F.col("bar"))
+        .select("user_id", "shelf", "bonus", "bar", (F.isnull("assured") & (F.col("last_page") > 0)).alias("reads_on"))
+    )
 
-    well_known = visits.groupBy("user_id", "shelf", "page").count().where(F.col("count") > per_member)
+
+def _pages_to_read(promising: DataFrame, history: DataFrame, shelves: DataFrame, per_member: int) -> DataFrame:
+    """Per member, each `page_key` that can hold one of their best businesses, with the `bonus` and their `bar`.
+
+    That is the first page of each promising shelf and, where they read on, the page after any page of which
+    they know more than half. Every other page follows one that has enough new businesses by itself.
+    """
     taste_key = _key("user_id", "shelf").alias("taste_key")
-    following = well_known.select(taste_key, (F.col("page") + 1).alias("page"))
-    later_pages = lookup(following, bonuses.select("*", taste_key), "taste_key")
-    pages = union_all([bonuses.withColumn("page", F.lit(0)), later_pages])
-    return pages.select("user_id", _key("shelf", "page").alias("page_key"), "bonus")
+    reading_on = promising.where("reads_on").select("*", taste_key)
+    their_history = stage(matching(history, reading_on, "user_id", skewed=True), "history")
+    visits = lookup(their_history, shelves, "business_id")
+    well_known = visits.groupBy("user_id", "shelf", "page").count().where(F.col("count") > per_member)
+    following = stage(well_known.select(taste_key, (F.col("page") + 1).alias("page")), "following")
+    pages = union_all([promising.withColumn("page", F.lit(0)), lookup(following, reading_on, "taste_key")])
+    return pages.select("user_id", _key("shelf", "page").alias("page_key"), "bonus", "bar")

@@ -14,11 +14,18 @@ from starkiln.sources.scratch import stage
 
 LOOKUP_KINDS = ("inner", "left", "left_semi", "left_anti")
 
+# How much of a stored table one task of a `RepeatedLookup` takes, once every core has a task.
+STORED_BYTES_PER_TASK = 16 << 20
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table's estimated size is within the session's `spark.sql.autoBroadcastJoinThreshold`."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return limit >= 0 and table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
+    return limit >= 0 and _estimated_bytes(table) <= limit
 
 
 def with_known_size(table: DataFrame) -> DataFrame:
@@ -27,6 +34,15 @@ def with_known_size(table: DataFrame) -> DataFrame:
     return stage(table, "sized") if explodes else table
 
 
+def shuffled_join(left: DataFrame, right: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """`left.join(right, key, how)` for tables that grow alike and have only a few rows per key.
+
+    Neither is broadcast, which would gather it whole on one machine each time. Tables that are bucketed
+    by the key still meet without a shuffle.
+    """
+    return left.join(right.hint("merge"), key, how)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, key: str, how: str = "inner", *, skewed_like: DataFrame | None = None
 ) -> DataFrame:
@@ -79,15 +95,17 @@ class Salting:
 class RepeatedLookup:
     """`lookup` of many per-key tables against the same stored rows, which are shuffled and sorted once.
 
-    Meant for iterations: each table must be an aggregate of the rows, and so no larger than they are.
+    Meant for iterations, so the tables are never broadcast. The rows lie in as few partitions as keep the
+    cluster busy: the more of them a task holds, the more it can add up before the next shuffle.
     """
 
     def __init__(self, rows: DataFrame, key: str):
-        self._rows, self._key, self._salting = rows, key, None
-        if not fits_broadcast(rows):
-            self._salting = Salting(rows, key)
-            columns = self._salting.columns
-            self._rows = self._salting.spread(rows).repartition(*columns).sortWithinPartitions(*columns).persist()
+        spark = rows.sparkSession
+        tasks = max(spark.sparkContext.defaultParallelism, _estimated_bytes(rows) // STORED_BYTES_PER_TASK)
+        self._salting = Salting(rows, key)
+        columns = self._salting.columns
+        placed = self._salting.spread(rows).repartition(min(tasks, shuffle_partitions(spark)), *columns)
+        self._rows = placed.sortWithinPartitions(*columns).persist()
 
     def __enter__(self) -> "RepeatedLookup":
         return self
@@ -96,6 +114,4 @@ class RepeatedLookup:
         self._rows.unpersist()
 
     def join(self, table: DataFrame) -> DataFrame:
-        if self._salting is None:
-            return self._rows.join(F.broadcast(table), self._key)
-        return self._salting.join(self._rows, table)
+        return self._salting.join(self._rows.hint("merge"), table)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from starkiln.merges import reviews as merges
+from starkiln.models import offsets, recommend
 from starkiln.operators.joins import lookup
 from starkiln.operators.overlaps import overlap_groups
 from starkiln.quality import queries as quality
@@ -20,7 +21,7 @@ from starkiln.warehouse.checkins import checkin
 from starkiln.warehouse.star import LiveStar
 from tests.support.compare import rows_of
 from tests.support.sessions import plan_of, without_coalescing
-from tests.support.tables import clean_tables, frame, review, write_sources
+from tests.support.tables import clean_tables, elite, frame, listing, review, write_sources
 
 REVIEWS, TEXT = 600, "tea " * 900
 TEXT_BYTES = REVIEWS * len(TEXT)
@@ -155,3 +156,24 @@ def test_equally_wide_baskets_are_paired_in_many_tasks(spark):
         groups = overlap_groups(frame(session, "basket int, items array<string>", baskets), "basket", "items", 2, 0.5)
     assert rows_of(groups.groupBy("group").count().drop("group")) == [(250,)]
     assert [step.rows for step in steps if "start" in step.description] == [40 * 7]
+
+
+def test_recommending_does_not_move_a_page_of_candidates_for_every_visited_kind(shuffling_spark, tmp_path):
+    members, kinds = [f"member {number}" for number in range(20)], [f"Kind {number}" for number in range(12)]
+    businesses = [listing(f"{kind} {number}", categories=kind) for kind in kinds for number in range(25)]
+    visited = [f"{kind} 0" for kind in kinds] + ["Kind 0 1"]
+    reviews = [review(f"{member} {name}", user_id=member, business_id=name) for member in members for name in visited]
+    years = [row for member in members for row in elite(member, 2020)]
+    folder = write_sources(tmp_path, businesses=businesses, reviews=reviews, elite_years=years)
+
+    steps = all_steps(lambda: recommend.recommend(LiveStar.from_folder(shuffling_spark, folder)))
+    assert 0 < max(step.rows for step in steps if "user_id" in step.description) <= 2 * len(reviews)
+
+
+def test_the_steps_of_the_offset_fit_move_no_ids(shuffling_spark, clean_dir):
+    steps = []
+    with on_every_write(lambda rows, path: steps.extend(steps_of(rows) if "/iteration-" in path else [])):
+        offsets.fit_offsets(LiveStar.from_folder(shuffling_spark, clean_dir))
+    shuffles = [step.description for step in steps if step.rows]
+    assert shuffles
+    assert not [keys for keys in shuffles if "business_id" in keys or "user_id" in keys]

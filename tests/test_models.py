@@ -11,7 +11,7 @@ from starkiln.models import amenities, offsets, queries, recommend, text
 from starkiln.warehouse.star import LiveStar
 from tests.support.awkward import awkward_tables
 from tests.support.compare import assert_same_rows, expected_rows, rows_of
-from tests.support.tables import elite, review
+from tests.support.tables import elite, listing, review
 
 FEATURES = """
     SELECT business_id, stars, {features}
@@ -143,6 +143,18 @@ def test_recommendations_are_the_converged_models_best_of_all_pairs(spark, awkwa
     assert not reviewed & {(row.user_id, row.business_id) for row in found}
 
 
+@pytest.mark.parametrize("copies", [1, 2])
+def test_members_who_know_the_best_businesses_get_the_next_ones(star_of, copies):
+    names, known = [f"cafe {number:02}" for number in range(30)], {"ann": 0, "bob": 3, "cy": 20, "dee": 29}
+    star = star_of(
+        businesses=[listing(name) for name in names] * copies,
+        reviews=[review(who + name, user_id=who, business_id=name) for who in known for name in names[: known[who]]],
+        elite_years=[row for who in known for row in elite(who, 2020)],
+    )
+    expected = [(who, place, name) for who in known for place, name in enumerate(names[known[who] :][:3], 1)]
+    assert_same_rows(recommend.recommend(star, 3).select("user_id", "place", "business_id"), expected)
+
+
 def test_estimated_reach_is_close_to_the_exact_cube(spark, sample_dir):
     statement = """
         SELECT if(grouping(state), 'Total', state), if(grouping(category_name), 'All Categories', category_name),
