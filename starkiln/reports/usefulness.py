@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.means import weighted_mean
+from starkiln.operators.joins import shuffled_join
 from starkiln.warehouse.fact import VOTE_KINDS
 from starkiln.warehouse.star import Star
 from starkiln.warehouse.views import SUMMARY_VIEW
@@ -55,4 +56,4 @@ def review_summary_view(star: Star) -> DataFrame:
 
 
 def _business_totals(star: Star) -> DataFrame:
-    return star.businesses("state", "review_count").join(star.vote_totals(), "business_id", "left")
+    return shuffled_join(star.businesses("state", "review_count"), star.vote_totals(), "business_id", "left")

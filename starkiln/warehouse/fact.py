@@ -5,13 +5,13 @@ business. Building that join would multiply the largest table many times over, s
 first, with weights standing in for the elite years and a factor for the categories.
 """
 
-import functools
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starkiln.functions.means import as_stored, weighted_mean, weighted_stars
+from starkiln.operators.joins import shuffled_join
 from starkiln.operators.surrogate import with_surrogate_id
 from starkiln.warehouse import listings
 from starkiln.warehouse.layout import AMENITY_IDS, TABLES
@@ -54,8 +54,9 @@ def spine_from_dimensions(table: Callable[[str], DataFrame]) -> DataFrame:
     """The same columns from built dimensions, with whatever ids those hold."""
     ids = [table(name).select("business_id", id_column) for name, id_column in AMENITY_IDS.items()]
     links = table("business_category").groupBy("business_id").agg(F.count("*").alias("category_count"))
-    declared = table("business").select(*_declared_columns())
-    spine = functools.reduce(lambda rows, more: rows.join(more, "business_id", "left"), [*ids, links], declared)
+    spine = table("business").select(*_declared_columns())
+    for more in (*ids, links):
+        spine = shuffled_join(spine, more, "business_id", "left")
     return spine.fillna({"category_count": 0})
 
 
@@ -67,7 +68,7 @@ def tendency(spine: DataFrame, weighted_reviews: DataFrame) -> DataFrame:
         weighted_mean(F.col("author_stars"), F.col("weight")).alias("elite_average_stars"),
         elite_count().alias("elite_count"),
     )
-    joined = spine.drop(*measures.columns[1:]).join(measures, "business_id", "left")
+    joined = shuffled_join(spine.drop(*measures.columns[1:]), measures, "business_id", "left")
     once_per_category = F.col("useful_reviews") * F.greatest("category_count", F.lit(1))
     finished = joined.withColumn("useful_reviews", once_per_category).fillna({"elite_count": 0})
     return finished.select(*TABLES["tendency"].names)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starkiln.functions.means import as_stored
-from starkiln.operators.joins import lookup
+from starkiln.operators.joins import lookup, shuffled_join
 from starkiln.operators.narrowing import narrowed
 from starkiln.sources.raw import Sources
 from starkiln.sources.scratch import stage
@@ -203,22 +203,22 @@ class StoredStar(Star):
             facts = self.table("tendency").withColumn("rating", as_stored("average_stars"))
             parts.append(facts.select("business_id", *measures))
         parts = parts or [self.table("business").select("business_id")]
-        rows = functools.reduce(lambda left, right: left.join(right, "business_id"), parts)
+        rows = functools.reduce(lambda left, right: shuffled_join(left, right, "business_id"), parts)
         if "category_names" in columns:
             # A business has no more names than the one listing field that they were split from.
             names = self._named_links().groupBy("business_id").agg(F.collect_list("category_name").alias("names"))
-            rows = rows.join(names, "business_id", "left")
+            rows = shuffled_join(rows, names, "business_id", "left")
             rows = rows.withColumn("category_names", F.coalesce("names", F.array())).drop("names")
         return rows
 
     def categories(self, *columns: str) -> DataFrame:
-        return self._named_links().join(self.businesses(*columns), "business_id")
+        return shuffled_join(self._named_links(), self.businesses(*columns), "business_id")
 
     def reviews_around(self, businesses: DataFrame) -> DataFrame:
         return narrowed(self.reviews(), businesses, "business_id")
 
     def with_measure(self, businesses: DataFrame, measure: str) -> DataFrame:
-        return businesses.join(self.businesses(measure), "business_id")
+        return shuffled_join(businesses, self.businesses(measure), "business_id")
 
     def weighted_reviews(self) -> DataFrame:
         return reviews.with_weights(self.reviews(), self.table("elite"))

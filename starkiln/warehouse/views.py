@@ -10,7 +10,8 @@ from starkiln.warehouse.layout import TABLES
 SUMMARY_VIEW = "business_review_summary"
 
 # A review counts once per elite row of its author, and once if there is none. Reviews are counted per business and
-# author before they are joined; the hint gives the authors a shuffle of their own, so that Spark can split a hot one.
+# author before they are joined; one hint gives the authors a shuffle of their own, so that Spark can split a hot one.
+# The other keeps the totals, which grow with the businesses, from being broadcast.
 REVIEW_SUMMARY = """
 WITH authors AS (
     SELECT /*+ REBALANCE */ user_id, count(*) AS elite_rows FROM {elite} GROUP BY user_id
@@ -27,7 +28,7 @@ WITH authors AS (
     FROM pairs LEFT JOIN authors USING (user_id)
     GROUP BY business_id
 )
-SELECT
+SELECT /*+ MERGE(totals) */
     state,
     coalesce(sum(coalesce(reviews, 1)) FILTER (WHERE review_count IS NOT NULL), 0) AS business_review_rows,
     coalesce(sum(useful), 0) AS elite_useful_reviews,

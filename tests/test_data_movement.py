@@ -2,6 +2,7 @@
 
 import contextlib
 import random
+import re
 from typing import NamedTuple
 
 import pytest
@@ -12,6 +13,7 @@ from starkiln.merges import reviews as merges
 from starkiln.models import offsets, recommend
 from starkiln.operators.joins import lookup
 from starkiln.operators.overlaps import overlap_groups
+from starkiln.plans import queries as plans
 from starkiln.quality import queries as quality
 from starkiln.reports import categories, states, trends
 from starkiln.sources.raw import Sources
@@ -177,3 +179,16 @@ def test_the_steps_of_the_offset_fit_move_no_ids(shuffling_spark, clean_dir):
     shuffles = [step.description for step in steps if step.rows]
     assert shuffles
     assert not [keys for keys in shuffles if "business_id" in keys or "user_id" in keys]
+
+
+def test_a_dashboard_refresh_broadcasts_no_table_of_all_businesses(spark, clean_dir, tmp_path):
+    written = {}
+
+    def note_plan(rows, path):
+        written[path.rpartition("/")[2]] = rows._jdf.queryExecution().sparkPlan().toString()
+
+    with on_every_write(note_plan):
+        plans.dashboard_refresh(spark, clean_dir, str(tmp_path))
+    by_business = re.compile(r"BroadcastHashJoin \[business_id#\d+\], \[business_id#\d+\], (Inner|LeftOuter)")
+    assert sum(name.startswith("report_") for name in written) == 20
+    assert [name for name, plan in written.items() if by_business.search(plan)] == []
